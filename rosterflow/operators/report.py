@@ -35,6 +35,9 @@ def project_columns(df: DataFrame, columns: Sequence[str] | Mapping[str, str | C
 
 
 def _steps(df: DataFrame, floor: str, factor: int | float) -> Column:
+    if floor not in df.columns:
+        # let Spark report the missing column as an AnalysisException
+        return scale_column(floor, factor)
     dtype = df.schema[floor].dataType
     if isinstance(dtype, (DoubleType, FloatType, DecimalType)):
         return scale_column(floor, factor, as_long=False)

@@ -3,14 +3,180 @@
 Each statement states what a query returns over the tables registered as
 views under their own names.  Tests run the query on Spark and the SQL on
 DuckDB and compare the results as multisets.  Queries whose result depends
-on decoding workbook bytes or on files they write have no entry here.
+on decoding workbook bytes have no entry here; they are tested against
+workbooks built in the tests.
 """
 
-# The report: id, name and steps to desk at 21 steps per floor.
+# The steps-to-desk report at a factor of 21 and of 20.
 REPORT_21 = """
 SELECT id, concat_ws(' ', first_name, second_name) AS name,
        CAST(floor AS BIGINT) * 21 AS steps_to_desk
 FROM staff
 """
+REPORT_20 = REPORT_21.replace("* 21", "* 20")
 
-ORACLE_SQL: dict[str, str] = {}
+# The snapshot with the largest id.
+LATEST_SNAPSHOT = """
+SELECT id, name, steps_to_desk FROM report_snapshots
+WHERE snapshot_id = (SELECT max(snapshot_id) FROM report_snapshots)
+"""
+
+# Check rows of an actual and an expected report (names and counts of columns are fixed at 3).
+CHECKS = """
+WITH a AS (SELECT count(*) AS n, avg(steps_to_desk) AS m FROM ({actual})),
+     e AS (SELECT count(*) AS n, avg(steps_to_desk) AS m FROM ({expected}))
+SELECT 'column_count' AS check_name, 3.0::DOUBLE AS actual, 3.0::DOUBLE AS expected, true AS passed
+UNION ALL
+SELECT 'row_count', a.n::DOUBLE, e.n::DOUBLE, a.n = e.n FROM a, e
+UNION ALL
+SELECT 'mean:steps_to_desk', a.m::DOUBLE, e.m::DOUBLE,
+       (a.m IS NULL AND e.m IS NULL) OR coalesce(abs(a.m - e.m) <= 1e-9 * greatest(abs(a.m), abs(e.m)), false)
+FROM a, e
+UNION ALL
+SELECT 'unexpected_columns', 0.0::DOUBLE, 0.0::DOUBLE, true
+"""
+
+# Starter records whose payload binds to the employee schema, with bound values.
+SEED_BOUND = """
+SELECT record_id,
+       CAST(json_extract(payload, '$.id') AS BIGINT) AS id,
+       json_extract_string(payload, '$.first_name') AS first_name,
+       json_extract_string(payload, '$.second_name') AS second_name,
+       CAST(json_extract(payload, '$.floor') AS BIGINT) AS floor
+FROM starter_records
+WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+  AND coalesce(json_type(payload, '$.id'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+  AND coalesce(json_type(payload, '$.floor'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+  AND coalesce(json_type(payload, '$.first_name'), 'NULL') IN ('NULL', 'VARCHAR')
+  AND coalesce(json_type(payload, '$.second_name'), 'NULL') IN ('NULL', 'VARCHAR')
+"""
+
+SEED_TABLE = f"""
+WITH kept AS ({SEED_BOUND}), n AS (SELECT count(*) AS n FROM kept)
+SELECT record_id, c::INTEGER AS copy, id + c * n AS id, first_name, second_name, floor
+FROM kept, n, range(3) t(c)
+"""
+
+# Full-match forms of the candidate types of landed text.
+FORMS = {
+    "boolean": "(?i)(true|false)",
+    "bigint": "-?(0|[1-9][0-9]*)",
+    "double": "-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?",
+    "timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?",
+}
+SHEET_COLUMNS = ("id", "first_name", "second_name", "floor", "start_date", "active", "badge", "rating")
+
+
+def _profile_branch(col: str) -> str:
+    v = f"nullif({col}, '')"
+    fits = {t: f"bool_and({v} IS NULL OR regexp_full_match({v}, '{f}'))" for t, f in FORMS.items()}
+    fits["bigint"] = f"bool_and({v} IS NULL OR (regexp_full_match({v}, '{FORMS['bigint']}') " \
+                     f"AND TRY_CAST({v} AS BIGINT) IS NOT NULL))"
+    return f"""
+SELECT '{col}' AS column_name,
+       CASE WHEN count({v}) = 0 THEN 'string'
+            WHEN {fits['boolean']} THEN 'boolean'
+            WHEN {fits['bigint']} THEN 'bigint'
+            WHEN {fits['double']} THEN 'double'
+            WHEN {fits['timestamp']} THEN 'timestamp'
+            ELSE 'string' END AS inferred_type,
+       count(*) FILTER (WHERE length({col}) > 0) AS filled,
+       count(*) FILTER (WHERE {col} = '') AS empty,
+       count(*) FILTER (WHERE {col} IS NULL) AS nulls
+FROM staff_sheets"""
+
+
+COLUMN_TYPE_PROFILE = "\nUNION ALL\n".join(_profile_branch(c) for c in SHEET_COLUMNS)
+
+ORACLE_SQL: dict[str, str] = {
+    "row_count": "SELECT count(*) AS row_count FROM staff",
+    "column_mean": f"SELECT avg(steps_to_desk)::DOUBLE AS avg_steps_to_desk FROM ({REPORT_21})",
+    "reconcile_tables": CHECKS.format(actual=REPORT_20, expected=REPORT_21),
+    "snapshot_summary": """
+        SELECT snapshot_id, max(published_at) AS published_at, count(*) AS row_count,
+               avg(steps_to_desk)::DOUBLE AS avg_steps_to_desk
+        FROM report_snapshots GROUP BY snapshot_id""",
+    "snapshot_reconcile": f"""
+        WITH a AS (SELECT count(*) AS n, avg(steps_to_desk) AS m FROM ({REPORT_21})),
+             e AS (SELECT snapshot_id, count(*) AS n, avg(steps_to_desk) AS m
+                   FROM report_snapshots GROUP BY snapshot_id)
+        SELECT snapshot_id, 'column_count' AS check_name, 3.0::DOUBLE AS actual, 3.0::DOUBLE AS expected,
+               true AS passed FROM e
+        UNION ALL
+        SELECT snapshot_id, 'row_count', a.n::DOUBLE, e.n::DOUBLE, a.n = e.n FROM a, e
+        UNION ALL
+        SELECT snapshot_id, 'mean:steps_to_desk', a.m::DOUBLE, e.m::DOUBLE,
+               (a.m IS NULL AND e.m IS NULL)
+               OR coalesce(abs(a.m - e.m) <= 1e-9 * greatest(abs(a.m), abs(e.m)), false)
+        FROM a, e
+        UNION ALL
+        SELECT snapshot_id, 'unexpected_columns', 0.0::DOUBLE, 0.0::DOUBLE, true FROM e""",
+    "report_row_diff": f"""
+        WITH t AS (SELECT id, name, steps_to_desk, 1 AS a, 0 AS e FROM ({REPORT_21})
+                   UNION ALL SELECT id, name, steps_to_desk, 0, 1 FROM ({LATEST_SNAPSHOT}))
+        SELECT id, name, steps_to_desk, sum(a)::BIGINT AS actual_count, sum(e)::BIGINT AS expected_count
+        FROM t GROUP BY id, name, steps_to_desk HAVING sum(a) <> sum(e)""",
+    "csv_roundtrip_audit": """
+        SELECT count(*) AS rows_in, count(*) AS rows_back, 0::BIGINT AS only_in_input,
+               0::BIGINT AS only_in_output FROM staff""",
+    "column_type_profile": COLUMN_TYPE_PROFILE,
+    "job_config_check": """
+        WITH c AS (SELECT *, count(DISTINCT job_name) OVER (PARTITION BY lower(trim(job_name))) AS spellings
+                   FROM job_config),
+             i AS (SELECT job_name, 'missing_factor' AS issue FROM c
+                   WHERE steps_per_floor IS NULL AND sheet_name IS NULL
+                   UNION ALL SELECT job_name, 'missing_input' FROM c WHERE input_path IS NULL
+                   UNION ALL SELECT job_name, 'input_is_output' FROM c WHERE input_path = output_path
+                   UNION ALL SELECT job_name, 'name_not_trimmed' FROM c WHERE job_name <> trim(job_name)
+                   UNION ALL SELECT job_name, 'name_clash' FROM c WHERE spellings > 1)
+        SELECT * FROM i""",
+    "seed_fanout_report": f"""
+        SELECT record_id, copy, id, concat_ws(' ', first_name, second_name) AS name,
+               floor * 21 AS steps_to_desk
+        FROM ({SEED_TABLE})""",
+    "seed_record_quarantine": f"""
+        SELECT record_id,
+               CASE WHEN NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'not_json_object'
+                    ELSE 'wrong_type' END AS reason
+        FROM starter_records WHERE record_id NOT IN (SELECT record_id FROM ({SEED_BOUND}))""",
+    "demo_job_run": f"""
+        SELECT id, concat_ws(' ', first_name, second_name) AS name, floor * 21 AS steps_to_desk
+        FROM ({SEED_BOUND})""",
+    "fixture_tables_write": f"""
+        SELECT id, concat_ws(' ', first_name, second_name) AS name, floor * 21 AS steps_to_desk
+        FROM ({SEED_BOUND})""",
+    "seed_table": SEED_TABLE,
+    "etl_job": REPORT_21,
+    "report_test_job": CHECKS.format(actual=REPORT_21, expected=LATEST_SNAPSHOT),
+    "job_restart_plan": """
+        WITH r AS (SELECT DISTINCT * FROM job_runs),
+             l AS (SELECT *, row_number() OVER (PARTITION BY job_name ORDER BY started_at DESC, run_id DESC) AS k
+                   FROM r)
+        SELECT job_name, run_id, started_at, status, attempt, attempt + 1 AS next_attempt
+        FROM l WHERE k = 1 AND (status IS DISTINCT FROM 'succeeded' OR ended_at IS NULL)""",
+    "job_elapsed_report": """
+        SELECT DISTINCT run_id, job_name, attempt, status, started_at, ended_at,
+               (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS elapsed_seconds
+        FROM job_runs""",
+    "scan_parquet": "SELECT * FROM staff",
+    "empty_to_null": """
+        SELECT sheet_path, row_number, nullif(id, '') AS id, nullif(first_name, '') AS first_name,
+               nullif(second_name, '') AS second_name, nullif(floor, '') AS floor,
+               nullif(start_date, '') AS start_date, nullif(active, '') AS active,
+               nullif(badge, '') AS badge, nullif(rating, '') AS rating
+        FROM staff_sheets""",
+    "infer_types": """
+        SELECT sheet_path, row_number, CAST(nullif(id, '') AS BIGINT) AS id,
+               nullif(first_name, '') AS first_name, nullif(second_name, '') AS second_name,
+               CAST(nullif(floor, '') AS DOUBLE) AS floor,
+               CAST(nullif(start_date, '') AS TIMESTAMP) AS start_date,
+               lower(nullif(active, '')) = 'true' AS active, nullif(badge, '') AS badge,
+               CAST(nullif(rating, '') AS DOUBLE) AS rating
+        FROM staff_sheets""",
+    "sink_csv": "SELECT * FROM staff",
+    "project_columns": "SELECT id, first_name, second_name, floor FROM staff",
+    "concat_columns": "SELECT id, concat_ws(' ', first_name, second_name) AS name FROM staff",
+    "scale_column": "SELECT id, floor, floor * 21 AS scaled FROM staff",
+    "employee_report": REPORT_21,
+    "staff_stream_report": REPORT_21,
+}
