@@ -249,3 +249,25 @@ def report_from_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _ = jobs.report_from_workbooks(spark, table(spark, tables_dir, "workbooks"),
                                          fresh_dir(spark, "workbook_report"), FACTOR)
     return rows
+
+
+# --- streaming ---------------------------------------------------------------------
+
+def staff_stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staff export streamed through the incremental report job."""
+    from rosterflow.streaming import jobs as streams
+
+    work = fresh_dir(spark, "staff_stream")
+    source = streams.single_file_glob(f"{tables_dir.rstrip('/')}/staff.parquet")
+    return streams.staff_stream_report(spark, source, f"{work}/report", f"{work}/checkpoint", FACTOR)
+
+
+def workbook_stream_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The workbook listing streamed through the incremental import job."""
+    from rosterflow.streaming import jobs as streams
+
+    work = fresh_dir(spark, "workbook_stream")
+    files = streams.landed_listing(spark, streams.single_file_glob(f"{tables_dir.rstrip('/')}/workbooks.parquet"))
+    rows, _ = streams.workbook_stream_import(spark, files, f"{work}/rows", f"{work}/rejected",
+                                             f"{work}/checkpoint")
+    return rows
