@@ -19,6 +19,7 @@ from rosterflow.functions.text import empty_to_null as blank_to_null
 from rosterflow.functions.typing import column_type_profile as type_profile
 from rosterflow.functions.typing import infer_types as infer
 from rosterflow.operators import checks, config, runs
+from rosterflow.operators.layout import spread_rows
 from rosterflow.operators.report import EMPLOYEE_COLUMNS, REPORT_COLUMNS
 from rosterflow.operators.report import employee_report as report
 from rosterflow.operators.report import project_columns as project
@@ -31,9 +32,14 @@ FACTOR = 21
 SHEET_COLUMNS = list(workbooks.IMPORT_HEADER)
 
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of the folder, read with its stored schema."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One table of the folder, read with its stored schema.
+
+    ``spread`` is for CPU-heavy queries: it spreads a scan that yields fewer
+    partitions than task slots (see ``spread_rows``).
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_rows(df) if spread else df
 
 
 def _latest_snapshot(snapshots: DataFrame) -> DataFrame:
@@ -55,12 +61,12 @@ def empty_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed sheet rows with each text column converted to its narrowest type."""
-    return infer(table(spark, tables_dir, "staff_sheets"), SHEET_COLUMNS)
+    return infer(table(spark, tables_dir, "staff_sheets", spread=True), SHEET_COLUMNS)
 
 
 def column_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chosen type and filled / empty / NULL counts of each landed sheet column."""
-    return type_profile(table(spark, tables_dir, "staff_sheets"), SHEET_COLUMNS)
+    return type_profile(table(spark, tables_dir, "staff_sheets", spread=True), SHEET_COLUMNS)
 
 
 # --- seed records -------------------------------------------------------------
@@ -158,21 +164,21 @@ def report_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staff export written as lossless CSV and read back."""
-    staff = table(spark, tables_dir, "staff")
+    staff = table(spark, tables_dir, "staff", spread=True)
     out = write_csv(staff, fresh_dir(spark, "sink_csv"), lossless=True)
     return read_csv(spark, out, staff.schema, lossless=True)
 
 
 def sink_csv_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written with Spark's plain CSV defaults, read back by a plain reader."""
-    rep = report(table(spark, tables_dir, "staff"), FACTOR)
+    rep = report(table(spark, tables_dir, "staff", spread=True), FACTOR)
     out = write_csv(rep, fresh_dir(spark, "sink_csv_plain"))
     return read_csv(spark, out, rep.schema)
 
 
 def csv_roundtrip_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in, rows back and rows lost either way for a lossless CSV round trip."""
-    staff = table(spark, tables_dir, "staff")
+    staff = table(spark, tables_dir, "staff", spread=True)
     out = write_csv(staff, fresh_dir(spark, "csv_roundtrip"), lossless=True)
     back = read_csv(spark, out, staff.schema, lossless=True)
     return checks.multiset_audit(staff, back)
@@ -198,7 +204,7 @@ def job_elapsed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The configured ``staff_report`` job, run into a sandbox folder."""
     return jobs.etl_job(spark, table(spark, tables_dir, "job_config"), "staff_report",
-                        table(spark, tables_dir, "staff"), output_root=fresh_dir(spark, "etl_job"))
+                        table(spark, tables_dir, "staff", spread=True), output_root=fresh_dir(spark, "etl_job"))
 
 
 def demo_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:

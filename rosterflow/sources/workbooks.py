@@ -59,16 +59,21 @@ def list_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xls*",
 
 
 def balance_files(files: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
-    """Spread files over partitions of about ``target_bytes`` each.
+    """Spread files over partitions of about ``target_bytes`` each, if they are not already.
 
     Only the ``length`` column is aggregated to size the layout (one number
-    reaches the driver); at least one partition per default task slot keeps
-    every core busy on small folders.
+    reaches the driver).  A ``binaryFile`` listing is already packed into
+    partitions of bounded size and is left as it is; a listing stored as a
+    table (a few row groups of file contents) is hash-partitioned on the
+    path, with at least one partition per task slot.
     """
     total = files.agg(F.sum("length")).first()[0] or 0
     spark = files.sparkSession
-    n = max(int(math.ceil(total / target_bytes)), spark.sparkContext.defaultParallelism, 1)
-    return files.select("path", "content").repartition(n, "path")
+    needed = max(int(math.ceil(total / target_bytes)), spark.sparkContext.defaultParallelism, 1)
+    slim = files.select("path", "content")
+    if slim.rdd.getNumPartitions() >= needed:
+        return slim
+    return slim.repartition(needed, "path")
 
 
 def decode_sheet(files: DataFrame, sheet: str = "Import",
