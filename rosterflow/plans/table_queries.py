@@ -242,6 +242,11 @@ def scan_excel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.scan_excel(table(spark, tables_dir, "workbooks")).rows
 
 
+def scan_excel_connector_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import-sheet rows typed by stored cell kind, as a cell-typed Excel reader gives them."""
+    return workbooks.scan_excel_cell_types(table(spark, tables_dir, "workbooks")).rows
+
+
 def workbook_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The configured ``workbook_import`` job, run into a sandbox folder."""
     rows, _ = jobs.workbook_import_job(spark, table(spark, tables_dir, "job_config"), "workbook_import",

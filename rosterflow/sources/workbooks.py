@@ -39,6 +39,9 @@ IMPORT_TYPES = {
     "start_date": "timestamp", "active": "string", "badge": "string", "rating": "double",
 }
 ROWS_SCHEMA = "path string, row_number bigint, cells array<string>, is_header boolean, reason string"
+KINDS_SCHEMA = ROWS_SCHEMA + ", kinds array<string>"
+# Column type for cells of one stored kind: number, date-styled number, boolean, text.
+KIND_TYPES = {"n": "double", "d": "timestamp", "b": "boolean", "s": "string"}
 SHEETS_SCHEMA = "path string, sheet_position int, sheet_name string, row_count bigint"
 DEFAULT_TARGET_BYTES = 64 * 1024 * 1024
 
@@ -78,22 +81,23 @@ def balance_files(files: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) ->
 
 def decode_sheet(files: DataFrame, sheet: str = "Import",
                  expected_header: Sequence[str] | None = IMPORT_HEADER, with_rows: bool = True,
-                 balance: bool = True) -> DataFrame:
+                 balance: bool = True, with_kinds: bool = False) -> DataFrame:
     """Decode one sheet of every file into ``path, row_number, cells, is_header, reason``.
 
     Per file: an unreadable file gives one row with ``reason`` ``legacy_xls``,
     ``corrupt`` or ``no_import_sheet``; a readable one gives its row-1 header
     (``is_header``, with ``reason`` ``header_mismatch`` if it is not
     ``expected_header`` once trimmed and lower-cased) and, when accepted and
-    ``with_rows``, one row per later non-empty sheet row.
+    ``with_rows``, one row per later non-empty sheet row.  ``with_kinds``
+    adds ``kinds``, the stored kind of each cell (see ``KIND_TYPES``).
     """
     src = balance_files(files) if balance else files.select("path", "content")
     expected = list(expected_header) if expected_header is not None else None
 
     def decode(batches):
-        return xlsx.sheet_row_batches(batches, sheet, expected, with_rows)
+        return xlsx.sheet_row_batches(batches, sheet, expected, with_rows, with_kinds)
 
-    return src.mapInArrow(decode, ROWS_SCHEMA)
+    return src.mapInArrow(decode, KINDS_SCHEMA if with_kinds else ROWS_SCHEMA)
 
 
 def sheet_inventory(files: DataFrame, balance: bool = True) -> DataFrame:
@@ -174,3 +178,47 @@ def scan_excel(files: DataFrame, sheet: str = "Import",
     data = _cells_to_columns(decoded.where(~F.col("is_header") & F.col("reason").isNull()), names)
     decided = dict(types) if types is not None else decide_types(data, names)
     return SheetScan(rows=apply_types(data, decided), rejected=rejected, types=decided)
+
+
+def scan_excel_cell_types(files: DataFrame, sheet: str = "Import",
+                          expected_header: Sequence[str] = IMPORT_HEADER,
+                          checkpoint: bool = True) -> SheetScan:
+    """Read the named sheet typing columns by stored cell kind, as cell-typed Excel readers do.
+
+    Unlike ``scan_excel``, which types columns by the form of their text,
+    this follows what the workbook stores: a column whose cells are all
+    numbers is DOUBLE (ids included), all date-styled numbers TIMESTAMP, all
+    booleans BOOLEAN, all text STRING.  A column holding more than one kind
+    is STRING, with numbers as stored and booleans as ``TRUE`` / ``FALSE``.
+    Empty and error cells are NULL and do not count.  Files are accepted or
+    rejected exactly as by ``scan_excel``.  Output: ``path, row_number`` and
+    the sheet's columns.  Choosing the types takes one aggregate of at most
+    four kinds per column.
+    """
+    names = list(expected_header)
+    decoded = decode_sheet(files, sheet, names, with_rows=True, with_kinds=True)
+    if checkpoint:
+        decoded = decoded.checkpoint(eager=True)
+    rejected = quarantine(files, sheet, names, decoded=decoded)
+    data = decoded.where(~F.col("is_header") & F.col("reason").isNull()).select(
+        "path", "row_number",
+        *[F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names)],
+        *[F.get(F.col("kinds"), i).alias(f"_kind{i}") for i in range(len(names))])
+    seen = data.agg(*[F.collect_set(f"_kind{i}").alias(f"k{i}") for i in range(len(names))]).first()
+    types = {}
+    for i, n in enumerate(names):
+        kinds = set(seen[f"k{i}"] or [])
+        types[n] = KIND_TYPES[kinds.pop()] if len(kinds) == 1 else "string"
+    out = []
+    for i, n in enumerate(names):
+        text, kind = F.col(f"`{n}`"), F.col(f"_kind{i}")
+        t = types[n]
+        if t == "double":
+            out.append(text.try_cast("double").alias(n))
+        elif t == "timestamp":
+            out.append(text.try_cast("timestamp_ntz").alias(n))
+        elif t == "boolean":
+            out.append((text == F.lit("true")).alias(n))
+        else:
+            out.append(F.when(kind == F.lit("b"), F.upper(text)).otherwise(text).alias(n))
+    return SheetScan(rows=data.select("path", "row_number", *out), rejected=rejected, types=types)

@@ -204,34 +204,44 @@ class Workbook:
         raise WorkbookError("no_import_sheet", f"no sheet named {name!r}")
 
     def _cell_text(self, cell) -> str | None:
+        return self.cell_value(cell)[0]
+
+    def cell_value(self, cell) -> tuple[str | None, str | None]:
+        """Text of a cell and its stored kind.
+
+        Kinds: ``'s'`` text, ``'n'`` number, ``'d'`` date-styled number,
+        ``'b'`` boolean; ``None`` for empty, missing and error cells.  A
+        formula cell has the kind of its cached value.
+        """
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             inline = cell.find(_M + "is")
-            text = _text_of(inline) if inline is not None else None
+            text, out = (_text_of(inline) if inline is not None else None), "s"
         else:
             v = cell.find(_M + "v")
             raw = v.text if v is not None else None
             if raw is None:
-                text = None
+                text, out = None, None
             elif kind == "s":
-                text = self.shared[int(raw)]
+                text, out = self.shared[int(raw)], "s"
             elif kind == "b":
-                text = "true" if raw.strip() in ("1", "true") else "false"
+                text, out = ("true" if raw.strip() in ("1", "true") else "false"), "b"
             elif kind == "e":
-                text = None
+                text, out = None, None
             elif kind in ("str", "d"):
-                text = raw
+                text, out = raw, "s"
             elif int(cell.get("s", "0")) in self.date_styles:
-                text = serial_to_timestamp(raw, self.date1904)
+                text, out = serial_to_timestamp(raw, self.date1904), "d"
             else:
-                text = raw
-        return text if text else None
+                text, out = raw, "n"
+        return (text, out) if text else (None, None)
 
-    def rows(self, name: str) -> Iterator[tuple[int, list[str | None], int]]:
+    def rows(self, name: str, with_kinds: bool = False) -> Iterator[tuple]:
         """Stream ``(row_number, cells, cell_count)`` of a sheet, in sheet order.
 
         ``cells`` runs from column A to the row's last cell; omitted cells
-        are ``None``.  ``cell_count`` is the number of cell elements.
+        are ``None``.  ``cell_count`` is the number of cell elements.  With
+        ``with_kinds`` a fourth item lists the kind of each cell.
         """
         part = self.sheet_part(name)
         try:
@@ -243,6 +253,7 @@ class Workbook:
                 number = int(r) if r else last_row + 1
                 last_row = number
                 cells: list[str | None] = []
+                kinds: list[str | None] = []
                 count = 0
                 for cell in elem.iter(_M + "c"):
                     ref = cell.get("r")
@@ -250,10 +261,13 @@ class Workbook:
                     if col < len(cells):
                         col = len(cells)
                     cells.extend([None] * (col - len(cells)))
-                    cells.append(self._cell_text(cell))
+                    kinds.extend([None] * (col - len(kinds)))
+                    text, kind = self.cell_value(cell)
+                    cells.append(text)
+                    kinds.append(kind)
                     count += 1
                 elem.clear()
-                yield number, cells, count
+                yield (number, cells, count, kinds) if with_kinds else (number, cells, count)
         except (zipfile.BadZipFile, ParseError, OSError, EOFError, ValueError, IndexError) as exc:
             raise WorkbookError("corrupt", str(exc)) from exc
 
@@ -276,30 +290,32 @@ def normalise_header(cells: list[str | None]) -> list[str]:
 
 
 def _file_rows(path: str, content: bytes, sheet: str, expected: list[str] | None,
-               with_rows: bool) -> list[tuple]:
+               with_rows: bool, with_kinds: bool = False) -> list[tuple]:
     """All output rows of one file: a status row, its header row and data rows.
 
-    Rows are ``(path, row_number, cells, is_header, reason)``.  The whole
-    file is decoded before anything is returned, so a file that turns out
-    corrupt half-way contributes only its rejection.
+    Rows are ``(path, row_number, cells, is_header, reason)``, plus the cell
+    kinds with ``with_kinds``.  The whole file is decoded before anything is
+    returned, so a file that turns out corrupt half-way contributes only its
+    rejection.
     """
+    tail = (None,) if with_kinds else ()
     try:
         book = open_workbook(path, content)
         header: list[str | None] = []
         data: list[tuple] = []
         # read the sheet to its end even when rows are not wanted, so that a
         # part corrupt half-way is rejected the same way by every caller
-        for number, cells, count in book.rows(sheet):
+        for number, cells, count, kinds in book.rows(sheet, with_kinds=True):
             if number == 1:
                 header = cells
             elif number > 1 and with_rows and count:
-                data.append((path, number, cells, False, None))
+                data.append((path, number, cells, False, None) + ((kinds,) if with_kinds else ()))
     except WorkbookError as err:
-        return [(path, None, None, False, err.reason)]
+        return [(path, None, None, False, err.reason) + tail]
     reason = None
     if expected is not None and normalise_header(header) != expected:
         reason, data = "header_mismatch", []
-    return [(path, 1, header, True, reason)] + data
+    return [(path, 1, header, True, reason) + tail] + data
 
 
 def _arrow_batches(rows_iter, schema, batch_rows):
@@ -318,20 +334,22 @@ def _arrow_batches(rows_iter, schema, batch_rows):
 
 
 def sheet_row_batches(batches, sheet: str, expected: list[str] | None, with_rows: bool = True,
-                      batch_rows: int = 2000):
+                      with_kinds: bool = False, batch_rows: int = 2000):
     """Decode the named sheet of every file in the incoming batches."""
     import pyarrow as pa
 
-    schema = pa.schema([("path", pa.string()), ("row_number", pa.int64()),
-                        ("cells", pa.list_(pa.string())), ("is_header", pa.bool_()),
-                        ("reason", pa.string())])
+    fields = [("path", pa.string()), ("row_number", pa.int64()), ("cells", pa.list_(pa.string())),
+              ("is_header", pa.bool_()), ("reason", pa.string())]
+    if with_kinds:
+        fields.append(("kinds", pa.list_(pa.string())))
+    schema = pa.schema(fields)
 
     def rows():
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                yield from _file_rows(path, contents[i].as_py(), sheet, expected, with_rows)
+                yield from _file_rows(path, contents[i].as_py(), sheet, expected, with_rows, with_kinds)
 
     yield from _arrow_batches(rows(), schema, batch_rows)
 
@@ -352,7 +370,7 @@ def sheet_list_batches(batches, batch_rows: int = 2000):
                     book = open_workbook(path, contents[i].as_py())
                     found = []
                     for pos, name in enumerate(book.sheet_names(), start=1):
-                        n = sum(1 for _, _, count in book.rows(name) if count)
+                        n = sum(1 for row in book.rows(name) if row[2])
                         found.append((path, pos, name, n))
                 except WorkbookError:
                     continue

@@ -142,3 +142,25 @@ def test_staged_supplier_rows_come_back(spark):
     got = scan.rows.select("key", "name", "nation", "balance").collect()
     assert as_multiset(got) == as_multiset([tuple(r) for r in rows])
     assert scan.types == {"key": "bigint", "name": "string", "nation": "bigint", "balance": "double"}
+
+
+def test_scan_by_cell_kind(spark):
+    books = {k: v for k, v in _books().items() if k in ("in/a.xlsx", "in/b.xlsx", "in/cut.xlsx")}
+    scan = wb.scan_excel_cell_types(_files(spark, books))
+    assert scan.types == {"id": "string", "first_name": "string", "second_name": "string", "floor": "double",
+                          "start_date": "timestamp", "active": "string", "badge": "string", "rating": "double"}
+    got = {(r.path, r.row_number): r for r in scan.rows.collect()}
+    r = got[("in/a.xlsx", 2)]
+    assert (r.id, r.floor, r.active, r.rating) == ("10000000001", 3.0, "TRUE", 4.5)
+    assert got[("in/a.xlsx", 4)].active == "yes" and got[("in/b.xlsx", 2)].rating == 2.0
+    assert scan.rejected.count() == 1
+
+
+def test_scan_by_cell_kind_keeps_single_kinds(spark):
+    books = {"x.xlsx": make_xlsx([("Import", [HEADER, [1, "a", "b", 2, ("date", "45292", 1), True, "07", 1.5],
+                                              [2, "c", "d", 3, ("date", "45293", 1), False, "08", 2]])])}
+    scan = wb.scan_excel_cell_types(_files(spark, books))
+    assert scan.rows.schema.simpleString() == (
+        "struct<path:string,row_number:bigint,id:double,first_name:string,second_name:string,floor:double,"
+        "start_date:timestamp_ntz,active:boolean,badge:string,rating:double>")
+    assert [r.active for r in scan.rows.orderBy("row_number").collect()] == [True, False]
