@@ -179,4 +179,13 @@ ORACLE_SQL: dict[str, str] = {
     "scale_column": "SELECT id, floor, floor * 21 AS scaled FROM staff",
     "employee_report": REPORT_21,
     "staff_stream_report": REPORT_21,
+    "current_roster": """
+        SELECT id, first_name, second_name, floor, desk, dept, exported_at, source_file
+        FROM (SELECT *, row_number() OVER (
+                  PARTITION BY id
+                  ORDER BY exported_at DESC, source_file DESC, first_name DESC NULLS LAST,
+                           second_name DESC NULLS LAST, floor DESC NULLS LAST, desk DESC NULLS LAST,
+                           dept DESC NULLS LAST) AS k
+              FROM staff WHERE id IS NOT NULL)
+        WHERE k = 1""",
 }

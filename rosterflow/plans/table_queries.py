@@ -18,7 +18,7 @@ from rosterflow.functions.text import concat_columns as concat
 from rosterflow.functions.text import empty_to_null as blank_to_null
 from rosterflow.functions.typing import column_type_profile as type_profile
 from rosterflow.functions.typing import infer_types as infer
-from rosterflow.operators import checks, config, runs
+from rosterflow.operators import checks, config, roster, runs
 from rosterflow.operators.layout import spread_rows
 from rosterflow.operators.report import EMPLOYEE_COLUMNS, REPORT_COLUMNS
 from rosterflow.operators.report import employee_report as report
@@ -111,6 +111,11 @@ def employee_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report(table(spark, tables_dir, "staff"), FACTOR)
 
 
+def current_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest staff row of each employee across all daily exports."""
+    return roster.current_roster(table(spark, tables_dir, "staff"))
+
+
 # --- validation ---------------------------------------------------------------
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
