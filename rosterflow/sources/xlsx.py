@@ -289,33 +289,54 @@ def normalise_header(cells: list[str | None]) -> list[str]:
     return [(c or "").strip().lower() for c in cells]
 
 
+# Rows of one sheet kept in memory while the sheet is checked; a larger sheet
+# is read twice (check, then emit) so memory stays bounded.
+BUFFER_ROWS = 50_000
+
+
 def _file_rows(path: str, content: bytes, sheet: str, expected: list[str] | None,
-               with_rows: bool, with_kinds: bool = False) -> list[tuple]:
-    """All output rows of one file: a status row, its header row and data rows.
+               with_rows: bool, with_kinds: bool = False, buffer_rows: int = BUFFER_ROWS):
+    """Output rows of one file: its header row, then data rows; or one rejection row.
 
     Rows are ``(path, row_number, cells, is_header, reason)``, plus the cell
-    kinds with ``with_kinds``.  The whole file is decoded before anything is
-    returned, so a file that turns out corrupt half-way contributes only its
-    rejection.
+    kinds with ``with_kinds``.  Nothing is emitted before the whole sheet has
+    been read, so a file that turns out corrupt half-way contributes only its
+    rejection.  Up to ``buffer_rows`` data rows are held while reading; a
+    larger sheet is read to its end first and then streamed in a second
+    pass, trading one extra parse for bounded memory.
     """
     tail = (None,) if with_kinds else ()
+
+    def data_row(number, cells, kinds):
+        return (path, number, cells, False, None) + ((kinds,) if with_kinds else ())
+
+    header: list[str | None] = []
+    held: list[tuple] = []
+    overflow = False
     try:
         book = open_workbook(path, content)
-        header: list[str | None] = []
-        data: list[tuple] = []
         # read the sheet to its end even when rows are not wanted, so that a
         # part corrupt half-way is rejected the same way by every caller
         for number, cells, count, kinds in book.rows(sheet, with_kinds=True):
             if number == 1:
                 header = cells
-            elif number > 1 and with_rows and count:
-                data.append((path, number, cells, False, None) + ((kinds,) if with_kinds else ()))
+            elif number > 1 and with_rows and count and not overflow:
+                held.append(data_row(number, cells, kinds))
+                if len(held) > buffer_rows:
+                    overflow, held = True, []
     except WorkbookError as err:
-        return [(path, None, None, False, err.reason) + tail]
-    reason = None
+        yield (path, None, None, False, err.reason) + tail
+        return
     if expected is not None and normalise_header(header) != expected:
-        reason, data = "header_mismatch", []
-    return [(path, 1, header, True, reason) + tail] + data
+        yield (path, 1, header, True, "header_mismatch") + tail
+        return
+    yield (path, 1, header, True, None) + tail
+    if not overflow:
+        yield from held
+        return
+    for number, cells, count, kinds in book.rows(sheet, with_kinds=True):
+        if number > 1 and count:
+            yield data_row(number, cells, kinds)
 
 
 def _arrow_batches(rows_iter, schema, batch_rows):

@@ -76,7 +76,7 @@ def test_reject_reasons():
     books = _books()
     reasons = {}
     for path, content in books.items():
-        reasons[path] = xlsx._file_rows(path, content, "Import", HEADER, True)[0][4]
+        reasons[path] = list(xlsx._file_rows(path, content, "Import", HEADER, True))[0][4]
     assert reasons == {
         "in/a.xlsx": None, "in/b.xlsx": None, "in/header_only.xlsx": None, "in/drift.xlsx": "header_mismatch",
         "in/case.xlsx": None, "in/staff.xlsx": "no_import_sheet", "in/lower.xlsx": "no_import_sheet",
@@ -164,3 +164,13 @@ def test_scan_by_cell_kind_keeps_single_kinds(spark):
         "struct<path:string,row_number:bigint,id:double,first_name:string,second_name:string,floor:double,"
         "start_date:timestamp_ntz,active:boolean,badge:string,rating:double>")
     assert [r.active for r in scan.rows.orderBy("row_number").collect()] == [True, False]
+
+
+def test_large_sheet_is_read_twice_with_the_same_rows():
+    content = _books()["in/a.xlsx"]
+    small = list(xlsx._file_rows("a.xlsx", content, "Import", HEADER, True))
+    bounded = list(xlsx._file_rows("a.xlsx", content, "Import", HEADER, True, buffer_rows=1))
+    assert bounded == small and len(small) == 5
+    corrupt = _books()["in/cut.xlsx"]
+    assert list(xlsx._file_rows("c.xlsx", corrupt, "Import", HEADER, True, buffer_rows=1)) == [
+        ("c.xlsx", None, None, False, "corrupt")]
