@@ -187,6 +187,25 @@ def report_test_job(spark: SparkSession, staff: DataFrame, snapshots: DataFrame,
         return checks
 
 
+def validation_job(spark: SparkSession, config: DataFrame, job_name: str, source: tuple[DataFrame, DataFrame],
+                   output_root: str | None = None, snapshot_id: int | None = None) -> DataFrame:
+    """Configured validation: check the staff report against a published snapshot.
+
+    ``source`` is ``(staff, snapshots)``.  The check rows are written to the
+    configured output path, then the run fails with ``ChecksFailed`` if any
+    check did not pass.
+    """
+    staff, snapshots = source
+    with timed(job_name):
+        settings = job_settings(config, job_name)
+        checks = snapshot_checks(staff, snapshots, snapshot_id, require_factor(settings))
+        written = write_table(checks, rebase(settings.output_path, output_root), settings.output_format)
+        failed = [r["check_name"] for r in written.where(~F.col("passed")).collect()]
+        if failed:
+            raise ChecksFailed(f"checks failed: {', '.join(sorted(failed))}")
+        return written
+
+
 # Jobs runnable by exact name, with the kind of input each one reads.
 JobRunner = Callable[..., object]
 JOBS: dict[str, JobRunner] = {
@@ -200,6 +219,13 @@ JOBS: dict[str, JobRunner] = {
     "workbook_import": workbook_import_job,
     "annex_report": workbook_import_job,
     "fixture_refresh": fixture_job,
+    "snapshot_check": validation_job,
+}
+# What each job reads: staff exports, seed records, a workbook folder, or staff plus snapshots.
+JOB_INPUTS = {
+    "demo_job": "seed_records", "fixture_refresh": "seed_records",
+    "workbook_import": "workbooks", "annex_report": "workbooks",
+    "snapshot_check": "staff_and_snapshots",
 }
 
 
@@ -214,5 +240,5 @@ def run_job(spark: SparkSession, config: DataFrame, job_name: str, source, outpu
 __all__ = [
     "ChecksFailed", "JobSettings", "JOBS", "REPORT_SCHEMA", "demo_job", "etl_job", "fixture_job",
     "fixture_tables_write", "report_from_workbooks", "report_test_job", "run_job", "snapshot_checks",
-    "workbook_import_job", "write_table",
+    "validation_job", "workbook_import_job", "write_table",
 ]

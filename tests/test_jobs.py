@@ -116,3 +116,26 @@ def test_report_test_job_fails_when_a_check_fails(spark):
     drifted = jobs.employee_report(staff, 20).withColumn("snapshot_id", F.lit(8))
     with pytest.raises(jobs.ChecksFailed, match="mean:steps_to_desk"):
         jobs.report_test_job(spark, staff, snap.unionByName(drifted))
+
+
+def test_validation_job_writes_checks_then_fails(spark, scratch):
+    staff = _staff(spark)
+    config = spark.createDataFrame([("snapshot_check", None, "s3a://lake/checks", 21, None, "csv")], CONFIG_SCHEMA)
+    good = jobs.employee_report(staff, 21).withColumn("snapshot_id", F.lit(1))
+    assert jobs.run_job(spark, config, "snapshot_check", (staff, good), output_root=scratch).count() == 4
+    bad = good.unionByName(jobs.employee_report(staff, 20).withColumn("snapshot_id", F.lit(2)))
+    with pytest.raises(jobs.ChecksFailed):
+        jobs.run_job(spark, config, "snapshot_check", (staff, bad), output_root=scratch)
+    assert spark.read.option("header", True).csv(f"{scratch}/lake/checks").count() == 4
+
+
+def test_command_line_runs_a_job_and_fails_on_unknown_names(spark, scratch):
+    from rosterflow.cli import main
+
+    _config(spark, scratch).write.parquet(f"{scratch}/config")
+    _staff(spark).write.parquet(f"{scratch}/staff")
+    main(["--job-name", "staff_report", "--config", f"{scratch}/config", "--input", f"{scratch}/staff",
+          "--output-root", f"{scratch}/out"])
+    assert spark.read.option("header", True).csv(f"{scratch}/out/lake/staff/out").count() == 3
+    with pytest.raises(KeyError):
+        main(["--job-name", "Staff_Report", "--config", f"{scratch}/config", "--input", f"{scratch}/staff"])
