@@ -22,40 +22,60 @@ EMPLOYEE_SCHEMA = "id bigint, first_name string, second_name string, floor bigin
 KEY_KINDS = {"id": "BIGINT", "first_name": "STRING", "second_name": "STRING", "floor": "BIGINT"}
 
 
-def _kind(doc: Column, key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{key}", "variant"))
-
-
 def bind_seed_records(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the bound employee columns and a ``reason`` to every record.
 
     ``reason`` is NULL for records that bind, ``'not_json_object'`` when the
     payload is not a JSON object and ``'wrong_type'`` when a known key holds
     a value of the wrong kind.  The employee columns are NULL unless the
-    record binds.  A narrow projection of one row per record, no shuffle.
+    record binds.  One row per record, no shuffle.
+
+    The payload is parsed once: the parsed document and the kind of each
+    key are separate projections, which Catalyst keeps apart rather than
+    copying the parse into every expression that reads it.
     """
-    doc = F.try_parse_json(F.col(payload))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
+    parsed = records.select("*", F.try_parse_json(F.col(payload)).alias("_doc"))
+    doc = F.col("_doc")
+    probed = parsed.select(
+        "*",
+        F.schema_of_variant(doc).alias("_shape"),
+        *[F.schema_of_variant(F.try_variant_get(doc, f"$.{key}", "variant")).alias(f"_kind_{key}")
+          for key in KEY_KINDS],
+    )
+    is_object = F.coalesce(F.col("_shape").startswith("OBJECT<"), F.lit(False))
     kinds_ok = F.lit(True)
     for key, kind in KEY_KINDS.items():
-        k = _kind(doc, key)
+        k = F.col(f"_kind_{key}")
         kinds_ok = kinds_ok & (k.isNull() | k.isin(kind, "VOID"))
-    reason = (F.when(~is_object, F.lit("not_json_object"))
-              .when(~kinds_ok, F.lit("wrong_type")))
-    bound = [F.when(reason.isNull(), F.try_variant_get(doc, f"$.{key}", "bigint" if kind == "BIGINT" else "string"))
-             .alias(key) for key, kind in KEY_KINDS.items()]
-    return records.select("*", *bound, reason.alias("reason"))
+    reason = F.when(~is_object, F.lit("not_json_object")).when(~kinds_ok, F.lit("wrong_type"))
+    judged = probed.select(*records.columns, "_doc", reason.alias("reason"))
+    bound = [F.when(F.col("reason").isNull(),
+                    F.try_variant_get(doc, f"$.{key}", "bigint" if kind == "BIGINT" else "string")).alias(key)
+             for key, kind in KEY_KINDS.items()]
+    return judged.select(*records.columns, *bound, "reason")
+
+
+def _rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``.
+
+    Emitted by a generator instead of a filter: Catalyst pushes a filter
+    below the projections it reads and would repeat the JSON parse inside
+    the predicate, while a generator keeps the parse single.
+    """
+    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(kept))
 
 
 def seed_quarantine(records: DataFrame, payload: str = "payload", key: str = "record_id") -> DataFrame:
     """Records whose payload does not bind, with ``key`` and ``reason``."""
-    return bind_seed_records(records, payload).where(F.col("reason").isNotNull()).select(key, "reason")
+    bound = bind_seed_records(records, payload)
+    return _rows_where(bound, F.col("reason").isNotNull(), [key, "reason"])
 
 
 def seed_employees(records: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ()) -> DataFrame:
     """Employee rows (``id, first_name, second_name, floor``) of the records that bind."""
-    bound = bind_seed_records(records, payload).where(F.col("reason").isNull())
-    return bound.select(*keep, "id", "first_name", "second_name", "floor")
+    bound = bind_seed_records(records, payload)
+    return _rows_where(bound, F.col("reason").isNull(), [*keep, "id", "first_name", "second_name", "floor"])
 
 
 def seed_table(records: DataFrame, copies: int = 1, payload: str = "payload",

@@ -59,3 +59,10 @@ def test_single_copy_needs_no_count(spark):
     out = seed_table(_records(spark), copies=1)
     assert "Subquery" not in out._jdf.queryExecution().executedPlan().toString()
     assert out.count() == 6
+
+
+def test_payload_is_parsed_once(spark):
+    from rosterflow.sources.seed import seed_employees
+
+    plan = seed_employees(_records(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
