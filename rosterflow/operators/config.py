@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 class UnknownJob(KeyError):
@@ -58,8 +57,11 @@ def job_config_check(config: DataFrame) -> DataFrame:
     Jobs without issues do not appear.
     """
     norm = F.lower(F.regexp_replace(F.col("job_name"), r"^\s+|\s+$", ""))
-    # names sharing a normalised form; the configuration is a small static table
-    spelled = config.withColumn("_spellings", F.size(F.collect_set("job_name").over(Window.partitionBy(norm))))
+    # spellings per normalised name: a partial aggregate joined back, so no
+    # name's rows are ever gathered into one window partition
+    spellings = (config.groupBy(norm.alias("_norm"))
+                 .agg(F.count_distinct("job_name").alias("_spellings")))
+    spelled = config.withColumn("_norm", norm).join(spellings, "_norm")
     clash = F.col("_spellings") > 1
     issues = F.array(
         F.when(F.col("steps_per_floor").isNull() & F.col("sheet_name").isNull(), F.lit("missing_factor")),
