@@ -38,7 +38,8 @@ IMPORT_TYPES = {
     "id": "bigint", "first_name": "string", "second_name": "string", "floor": "bigint",
     "start_date": "timestamp", "active": "string", "badge": "string", "rating": "double",
 }
-ROWS_SCHEMA = "path string, row_number bigint, cells array<string>, is_header boolean, reason string"
+ROWS_SCHEMA = ("path string, length bigint, row_number bigint, cells array<string>, is_header boolean, "
+               "reason string")
 KINDS_SCHEMA = ROWS_SCHEMA + ", kinds array<string>"
 # Column type for cells of one stored kind: number, date-styled number, boolean, text.
 KIND_TYPES = {"n": "double", "d": "timestamp", "b": "boolean", "s": "string"}
@@ -73,7 +74,7 @@ def balance_files(files: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) ->
     total = files.agg(F.sum("length")).first()[0] or 0
     spark = files.sparkSession
     needed = max(int(math.ceil(total / target_bytes)), spark.sparkContext.defaultParallelism, 1)
-    slim = files.select("path", "content")
+    slim = files.select("path", "length", "content")
     if slim.rdd.getNumPartitions() >= needed:
         return slim
     return slim.repartition(needed, "path")
@@ -82,7 +83,7 @@ def balance_files(files: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) ->
 def decode_sheet(files: DataFrame, sheet: str = "Import",
                  expected_header: Sequence[str] | None = IMPORT_HEADER, with_rows: bool = True,
                  balance: bool = True, with_kinds: bool = False) -> DataFrame:
-    """Decode one sheet of every file into ``path, row_number, cells, is_header, reason``.
+    """Decode one sheet of every file into ``path, length, row_number, cells, is_header, reason``.
 
     Per file: an unreadable file gives one row with ``reason`` ``legacy_xls``,
     ``corrupt`` or ``no_import_sheet``; a readable one gives its row-1 header
@@ -91,7 +92,7 @@ def decode_sheet(files: DataFrame, sheet: str = "Import",
     ``with_rows``, one row per later non-empty sheet row.  ``with_kinds``
     adds ``kinds``, the stored kind of each cell (see ``KIND_TYPES``).
     """
-    src = balance_files(files) if balance else files.select("path", "content")
+    src = balance_files(files) if balance else files.select("path", "length", "content")
     expected = list(expected_header) if expected_header is not None else None
 
     def decode(batches):
@@ -107,7 +108,7 @@ def sheet_inventory(files: DataFrame, balance: bool = True) -> DataFrame:
     order of the sheet parts in the zip); ``row_count`` counts rows holding
     at least one cell, the header included.  Unreadable files are left out.
     """
-    src = balance_files(files) if balance else files.select("path", "content")
+    src = balance_files(files) if balance else files.select("path", "length", "content")
     return src.mapInArrow(xlsx.sheet_list_batches, SHEETS_SCHEMA)
 
 
@@ -129,9 +130,8 @@ def quarantine(files: DataFrame, sheet: str = "Import",
     """
     if decoded is None:
         decoded = decode_sheet(files, sheet, expected_header, with_rows=False)
-    rejected = decoded.where(F.col("reason").isNotNull()).select("path", "reason")
-    # one row per rejected file on one side, one per file on the other: a plain equi-join
-    return rejected.join(files.select("path", "length"), "path").select("path", "length", "reason")
+    # the decode carries each file's length, so the listing is not read again
+    return decoded.where(F.col("reason").isNotNull()).select("path", "length", "reason")
 
 
 def _cells_to_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -359,8 +359,8 @@ def sheet_row_batches(batches, sheet: str, expected: list[str] | None, with_rows
     """Decode the named sheet of every file in the incoming batches."""
     import pyarrow as pa
 
-    fields = [("path", pa.string()), ("row_number", pa.int64()), ("cells", pa.list_(pa.string())),
-              ("is_header", pa.bool_()), ("reason", pa.string())]
+    fields = [("path", pa.string()), ("length", pa.int64()), ("row_number", pa.int64()),
+              ("cells", pa.list_(pa.string())), ("is_header", pa.bool_()), ("reason", pa.string())]
     if with_kinds:
         fields.append(("kinds", pa.list_(pa.string())))
     schema = pa.schema(fields)
@@ -368,9 +368,11 @@ def sheet_row_batches(batches, sheet: str, expected: list[str] | None, with_rows
     def rows():
         for batch in batches:
             paths = batch.column("path").to_pylist()
+            lengths = batch.column("length").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                yield from _file_rows(path, contents[i].as_py(), sheet, expected, with_rows, with_kinds)
+                for row in _file_rows(path, contents[i].as_py(), sheet, expected, with_rows, with_kinds):
+                    yield (row[0], lengths[i]) + row[1:]
 
     yield from _arrow_batches(rows(), schema, batch_rows)
 

@@ -71,3 +71,14 @@ def test_refuses_to_overwrite_its_own_input(spark, scratch):
     with pytest.raises(OutputOverlapsInput):
         sink_csv(df, scratch)
     assert read_csv(spark, src, "k bigint, v string").count() == 1
+
+
+def test_plain_output_is_byte_identical_to_a_default_writer(spark, scratch):
+    # made-up names with the characters plain CSV treats specially
+    df = spark.createDataFrame([(1, ' a "q" ', 3), (2, "x,y", None), (3, "", 0), (4, "two\nlines", 1)],
+                               "id bigint, name string, steps_to_desk bigint").coalesce(1)
+    sink_csv(df, f"{scratch}/ours")
+    df.write.csv(f"{scratch}/theirs", mode="overwrite", header=True)
+    ours = [open(p, "rb").read() for p in _parts(f"{scratch}/ours")]
+    theirs = [open(p, "rb").read() for p in _parts(f"{scratch}/theirs")]
+    assert ours == theirs
