@@ -176,7 +176,7 @@ def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_csv_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written with Spark's plain CSV defaults, read back by a plain reader."""
-    # no spreading: one file per input partition, as the original job wrote them
+    # no spreading: one file per input partition, as a plain Spark write gives
     rep = report(table(spark, tables_dir, "staff"), FACTOR)
     out = write_csv(rep, fresh_dir(spark, "sink_csv_plain"))
     return read_csv(spark, out, rep.schema)

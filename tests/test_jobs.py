@@ -27,6 +27,7 @@ SEED_PAYLOADS = [
 
 
 def _config(spark, root):
+    # made-up job configuration; the object-store paths are rebased under a local folder
     rows = [
         ("demo_job", f"{root}/shared", f"{root}/shared", 21, None, "csv"),
         ("staff_report", None, "s3a://lake/staff/out", 21, None, "csv"),

@@ -32,6 +32,7 @@ def _files(spark, books: dict[str, bytes]):
 
 
 def _books():
+    """A made-up landing folder; the truncated zip and the OLE-signature files are deliberately broken."""
     good = make_xlsx([("Summary", SUMMARY), ("Import", ROWS_A)])
     return {
         "in/a.xlsx": good,
