@@ -21,6 +21,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -128,7 +129,7 @@ class Workbook:
             self.date_styles = self._date_styles(rels)
         except WorkbookError:
             raise
-        except (zipfile.BadZipFile, KeyError, ParseError, OSError, EOFError, ValueError,
+        except (zipfile.BadZipFile, zlib.error, KeyError, ParseError, OSError, EOFError, ValueError,
                 NotImplementedError, RuntimeError) as exc:
             raise WorkbookError("corrupt", str(exc)) from exc
 
@@ -268,7 +269,8 @@ class Workbook:
                     count += 1
                 elem.clear()
                 yield (number, cells, count, kinds) if with_kinds else (number, cells, count)
-        except (zipfile.BadZipFile, ParseError, OSError, EOFError, ValueError, IndexError) as exc:
+        except (zipfile.BadZipFile, zlib.error, ParseError, OSError, EOFError, ValueError, IndexError,
+                NotImplementedError, RuntimeError) as exc:
             raise WorkbookError("corrupt", str(exc)) from exc
 
 

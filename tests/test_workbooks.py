@@ -175,3 +175,26 @@ def test_large_sheet_is_read_twice_with_the_same_rows():
     corrupt = _books()["in/cut.xlsx"]
     assert list(xlsx._file_rows("c.xlsx", corrupt, "Import", HEADER, True, buffer_rows=1)) == [
         ("c.xlsx", None, None, False, "corrupt")]
+
+
+def _damage_member(content: bytes, member: str) -> bytes:
+    """Flip bytes inside one compressed member, leaving the zip directory intact (made up for the test)."""
+    import io
+    import zipfile
+
+    info = zipfile.ZipFile(io.BytesIO(content)).getinfo(member)
+    start = info.header_offset + 30 + len(info.filename.encode()) + len(info.extra)
+    middle = start + info.compress_size // 2
+    broken = bytearray(content)
+    for i in range(middle, min(middle + 16, start + info.compress_size)):
+        broken[i] ^= 0x5A
+    return bytes(broken)
+
+
+def test_damaged_sheet_data_is_rejected_as_corrupt(spark):
+    good = make_xlsx([("Summary", SUMMARY), ("Import", ROWS_A * 40)])
+    damaged = _damage_member(good, "xl/worksheets/sheet1.xml")
+    assert list(xlsx._file_rows("d.xlsx", damaged, "Import", HEADER, True)) == [
+        ("d.xlsx", None, None, False, "corrupt")]
+    q = wb.quarantine(_files(spark, {"d.xlsx": damaged, "g.xlsx": good}))
+    assert [(r.path, r.reason) for r in q.collect()] == [("d.xlsx", "corrupt")]
