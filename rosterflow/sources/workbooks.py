@@ -80,7 +80,7 @@ def balance_files(files: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) ->
     return slim.repartition(needed, "path")
 
 
-def decode_sheet(files: DataFrame, sheet: str = "Import",
+def decode_sheet(files: DataFrame, sheet: str | None = "Import",
                  expected_header: Sequence[str] | None = IMPORT_HEADER, with_rows: bool = True,
                  balance: bool = True, with_kinds: bool = False) -> DataFrame:
     """Decode one sheet of every file into ``path, length, row_number, cells, is_header, reason``.
@@ -120,8 +120,8 @@ def header_audit(files: DataFrame, sheet: str = "Import",
         "path", F.col("cells").alias("header"), F.col("reason").isNull().alias("matches"))
 
 
-def quarantine(files: DataFrame, sheet: str = "Import",
-               expected_header: Sequence[str] = IMPORT_HEADER, decoded: DataFrame | None = None) -> DataFrame:
+def quarantine(files: DataFrame, sheet: str | None = "Import",
+               expected_header: Sequence[str] | None = IMPORT_HEADER, decoded: DataFrame | None = None) -> DataFrame:
     """Files the sheet import rejects: ``path, length, reason``.
 
     The first reason that applies wins: ``legacy_xls``, ``corrupt``,
@@ -149,37 +149,78 @@ class SheetScan:
     types: dict[str, str]
 
 
-def scan_excel(files: DataFrame, sheet: str = "Import",
-               expected_header: Sequence[str] = IMPORT_HEADER,
+def _header_names(decoded: DataFrame) -> list[str]:
+    """Column names from the header rows of accepted files, which must all agree.
+
+    Headers are compared trimmed and lower-cased; blank names become
+    ``_c<i>`` and repeated names get their position appended.  At most two
+    distinct headers reach the driver.
+    """
+    normal = F.transform(F.col("cells"), lambda c: F.lower(F.trim(F.coalesce(c, F.lit("")))))
+    headers = (decoded.where(F.col("is_header") & F.col("reason").isNull())
+               .select(normal.alias("h")).distinct().limit(2).collect())
+    if len(headers) > 1:
+        raise RejectedWorkbook(f"workbooks disagree on the header: {headers[0]['h']} and {headers[1]['h']}")
+    raw = headers[0]["h"] if headers else []
+    names: list[str] = []
+    for i, name in enumerate(raw):
+        name = name or f"_c{i}"
+        names.append(f"{name}{i}" if name in names else name)
+    return names
+
+
+def scan_excel(files: DataFrame, sheet: str | None = "Import", header: bool = True,
+               expected_header: Sequence[str] | None = IMPORT_HEADER,
                types: dict[str, str] | None = None, strict: bool = False,
                checkpoint: bool = True) -> SheetScan:
-    """Read the named sheet of every workbook into one typed table.
-
-    Column names come from the header row (``expected_header``; files whose
-    header differs are rejected).  Zero-length cells become NULL, then each
-    column takes the first of boolean, bigint, double, timestamp that all
-    its values fit, else string; ``types`` fixes types in advance, and then
-    a value that does not fit becomes NULL.  Output: ``path, row_number``
-    and the sheet's columns.  ``strict`` fails the read on the first
-    rejected file instead of listing it.
+    """Read one sheet of every workbook into one typed table.
+
+    ``sheet`` names the sheet (exact match); ``None`` takes each workbook's
+    first sheet.  With ``header`` the first row names the columns: files
+    whose header differs from ``expected_header`` (trimmed, lower-cased) are
+    rejected, and without an expected header all accepted files must agree.
+    Without ``header`` every row is data and columns are ``_c0, _c1, ...``.
+    Zero-length cells become NULL, then each column takes the first of
+    boolean, bigint, double, timestamp that all its values fit, else string;
+    ``types`` fixes types in advance, and then a value that does not fit
+    becomes NULL.  Output: ``path, row_number`` and the sheet's columns.
+    ``strict`` fails the read on the first rejected file instead of listing
+    it.
 
     The decoded cell rows are checkpointed (reliably, to the shared
-    checkpoint folder) because inference and conversion both read them.
+    checkpoint folder) because naming, inference and conversion all read
+    them.
     """
-    names = list(expected_header)
-    decoded = decode_sheet(files, sheet, names, with_rows=True)
+    expected = list(expected_header) if (header and expected_header is not None) else None
+    decoded = decode_sheet(files, sheet, expected, with_rows=True)
     if checkpoint:
         decoded = decoded.checkpoint(eager=True)
-    rejected = quarantine(files, sheet, names, decoded=decoded)
+    rejected = quarantine(files, sheet, expected, decoded=decoded)
     if strict:
         first = rejected.orderBy("path").first()
         if first is not None:
             raise RejectedWorkbook(f"{first['path']}: {first['reason']}")
-    data = _cells_to_columns(decoded.where(~F.col("is_header") & F.col("reason").isNull()), names)
+    accepted = decoded.where(F.col("reason").isNull())
+    if header:
+        names = expected if expected is not None else _header_names(decoded)
+        rows = accepted.where(~F.col("is_header"))
+    else:
+        rows = accepted.where(~F.col("is_header") | (F.size(F.col("cells")) > 0))
+        width = rows.agg(F.max(F.size(F.col("cells")))).first()[0] or 0
+        names = [f"_c{i}" for i in range(width)]
+    data = _cells_to_columns(rows, names)
     decided = dict(types) if types is not None else decide_types(data, names)
     return SheetScan(rows=apply_types(data, decided), rejected=rejected, types=decided)
 
 
+def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = "Import", header: bool = True,
+                   expected_header: Sequence[str] | None = IMPORT_HEADER, pattern: str = "*.xls*",
+                   **options) -> SheetScan:
+    """``scan_excel`` over the workbooks of a folder (see ``list_workbooks``)."""
+    return scan_excel(list_workbooks(spark, folder, pattern), sheet=sheet, header=header,
+                      expected_header=expected_header, **options)
+
+
 def scan_excel_cell_types(files: DataFrame, sheet: str = "Import",
                           expected_header: Sequence[str] = IMPORT_HEADER,
                           checkpoint: bool = True) -> SheetScan:

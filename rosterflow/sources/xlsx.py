@@ -196,9 +196,10 @@ class Workbook:
     def sheet_names(self) -> list[str]:
         return [name for name, _ in self.sheets]
 
-    def sheet_part(self, name: str) -> str:
+    def sheet_part(self, name: str | None) -> str:
+        """Zip part of the sheet called ``name`` (exact match), or of the first sheet for ``None``."""
         for sheet_name, target in self.sheets:
-            if sheet_name == name:
+            if name is None or sheet_name == name:
                 if not target or target not in self.names:
                     raise WorkbookError("corrupt", f"sheet {name!r} has no part")
                 return target
@@ -237,7 +238,7 @@ class Workbook:
                 text, out = raw, "n"
         return (text, out) if text else (None, None)
 
-    def rows(self, name: str, with_kinds: bool = False) -> Iterator[tuple]:
+    def rows(self, name: str | None, with_kinds: bool = False) -> Iterator[tuple]:
         """Stream ``(row_number, cells, cell_count)`` of a sheet, in sheet order.
 
         ``cells`` runs from column A to the row's last cell; omitted cells
@@ -296,7 +297,7 @@ def normalise_header(cells: list[str | None]) -> list[str]:
 BUFFER_ROWS = 50_000
 
 
-def _file_rows(path: str, content: bytes, sheet: str, expected: list[str] | None,
+def _file_rows(path: str, content: bytes, sheet: str | None, expected: list[str] | None,
                with_rows: bool, with_kinds: bool = False, buffer_rows: int = BUFFER_ROWS):
     """Output rows of one file: its header row, then data rows; or one rejection row.
 
@@ -356,7 +357,7 @@ def _arrow_batches(rows_iter, schema, batch_rows):
                                          schema=schema)
 
 
-def sheet_row_batches(batches, sheet: str, expected: list[str] | None, with_rows: bool = True,
+def sheet_row_batches(batches, sheet: str | None, expected: list[str] | None, with_rows: bool = True,
                       with_kinds: bool = False, batch_rows: int = 2000):
     """Decode the named sheet of every file in the incoming batches."""
     import pyarrow as pa

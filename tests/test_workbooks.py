@@ -198,3 +198,27 @@ def test_damaged_sheet_data_is_rejected_as_corrupt(spark):
         ("d.xlsx", None, None, False, "corrupt")]
     q = wb.quarantine(_files(spark, {"d.xlsx": damaged, "g.xlsx": good}))
     assert [(r.path, r.reason) for r in q.collect()] == [("d.xlsx", "corrupt")]
+
+
+def test_first_sheet_and_headers_taken_from_the_files(spark):
+    books = {"p.xlsx": make_xlsx([("Data", [["Key", " Name "], [1, "a"], [2, "b"]]), ("Other", SUMMARY)]),
+             "q.xlsx": make_xlsx([("Sheet1", [["key", "name"], [3, None]])])}
+    scan = wb.scan_excel(_files(spark, books), sheet=None, expected_header=None)
+    assert scan.rows.columns == ["path", "row_number", "key", "name"]
+    assert as_multiset(scan.rows.select("key", "name").collect()) == as_multiset([(1, "a"), (2, "b"), (3, None)])
+    assert scan.rejected.count() == 0
+
+
+def test_disagreeing_headers_fail_without_an_expected_header(spark):
+    books = {"p.xlsx": make_xlsx([("Import", [["a", "b"], [1, 2]])]),
+             "q.xlsx": make_xlsx([("Import", [["a", "c"], [1, 2]])])}
+    with pytest.raises(wb.RejectedWorkbook, match="disagree"):
+        wb.scan_excel(_files(spark, books), expected_header=None)
+
+
+def test_without_header_every_row_is_data(spark):
+    books = {"p.xlsx": make_xlsx([("Import", [["x", 1], ["y", 2, True]])])}
+    scan = wb.scan_excel(_files(spark, books), header=False)
+    assert scan.rows.columns == ["path", "row_number", "_c0", "_c1", "_c2"]
+    assert [tuple(r)[1:] for r in scan.rows.orderBy("row_number").collect()] == [(1, "x", 1, None),
+                                                                                  (2, "y", 2, True)]
