@@ -2,7 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Number of tasks the session runs at once (shuffle partitions where that is unknown)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        # sessions without a SparkContext (Spark Connect) expose only the SQL settings
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def partition_count(df: DataFrame) -> int | None:
+    """Partitions of a plan without shuffles, or ``None`` where the session cannot tell."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
 
 
 def spread_rows(scan: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -19,7 +36,8 @@ def spread_rows(scan: DataFrame, min_partitions: int | None = None) -> DataFrame
     Call it on a scan or a plan without shuffles: counting the partitions of
     a plan with a shuffle would run that shuffle.
     """
-    target = min_partitions or scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= target:
+    target = min_partitions or task_slots(scan.sparkSession)
+    current = partition_count(scan)
+    if current is None or current >= target:
         return scan
     return scan.repartition(target)

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.typing import apply_types, decide_types
+from rosterflow.operators.layout import partition_count, task_slots
 from rosterflow.sources import xlsx
 
 # Header row every Import sheet must carry (trimmed, lower-cased), in order.
@@ -72,10 +73,10 @@ def balance_files(files: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) ->
     path, with at least one partition per task slot.
     """
     total = files.agg(F.sum("length")).first()[0] or 0
-    spark = files.sparkSession
-    needed = max(int(math.ceil(total / target_bytes)), spark.sparkContext.defaultParallelism, 1)
+    needed = max(int(math.ceil(total / target_bytes)), task_slots(files.sparkSession), 1)
     slim = files.select("path", "length", "content")
-    if slim.rdd.getNumPartitions() >= needed:
+    current = partition_count(slim)
+    if current is not None and current >= needed:
         return slim
     return slim.repartition(needed, "path")
 

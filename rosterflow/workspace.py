@@ -22,12 +22,17 @@ _CONF_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for intermediate files of this session."""
     configured = spark.conf.get(_CONF_KEY, None)
-    if configured:
+    try:
         sc = spark.sparkContext
+    except Exception:
+        # a session without a SparkContext (Spark Connect) must name the folder
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError(f"{_CONF_KEY} is not set: name a folder shared by all executors") from None
+    if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
