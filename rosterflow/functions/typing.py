@@ -66,36 +66,57 @@ def _string_columns(df: DataFrame, columns: Iterable[str] | None) -> list[str]:
     return wanted
 
 
-def _fit_flags(df: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Aggregates per column: has any value, and every value fits each type."""
-    aggs = []
-    for i, name in enumerate(columns):
-        v = F.nullif(F.col(f"`{name}`"), F.lit(""))
-        aggs.append(F.max(v.isNotNull()).alias(f"c{i}_any"))
-        for t in TYPE_ORDER:
-            aggs.append(F.bool_and(v.isNull() | value_fits(v, t)).alias(f"c{i}_{t}"))
-    return aggs
-
-
-def _chosen_type(i: int) -> Column:
-    """Spark expression picking the type name from the flag columns of column ``i``."""
-    expr = F.when(~F.coalesce(F.col(f"c{i}_any"), F.lit(False)), F.lit("string"))
+# Bits of a value's type mask: the forms it matches.  A bigint-form value
+# also has the double form; NULL matches everything and sets the "no value"
+# bit, so AND-ing the masks of a column leaves exactly the forms that every
+# value matches, plus "no value" when the column holds none.
+BITS = {"boolean": 1, "bigint": 2, "double": 4, "timestamp": 8}
+NO_VALUE = 16
+
+
+def type_mask(value: Column) -> Column:
+    """Mask of the type forms a text value matches; ``''`` counts as NULL.
+
+    A CASE chain tests the forms lazily, most values stopping after one or
+    two regular expressions.
+    """
+    v = F.nullif(value, F.lit(""))
+    return (F.when(v.isNull(), F.lit(NO_VALUE | sum(BITS.values())))
+            .when(value_fits(v, "boolean"), F.lit(BITS["boolean"]))
+            .when(value_fits(v, "bigint"), F.lit(BITS["bigint"] | BITS["double"]))
+            .when(value_fits(v, "double"), F.lit(BITS["double"]))
+            .when(value_fits(v, "timestamp"), F.lit(BITS["timestamp"]))
+            .otherwise(F.lit(0)))
+
+
+def type_from_mask(mask: Column) -> Column:
+    """Type name from the AND of a column's masks: the first form all values match."""
+    expr = F.when(mask.bitwiseAND(F.lit(NO_VALUE)) != 0, F.lit("string"))
     for t in TYPE_ORDER:
-        expr = expr.when(F.col(f"c{i}_{t}"), F.lit(t))
+        expr = expr.when(mask.bitwiseAND(F.lit(BITS[t])) != 0, F.lit(t))
     return expr.otherwise(F.lit("string"))
 
 
+def _long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per (row, column): ``column_name, value``."""
+    return df.unpivot([], [F.col(f"`{c}`").alias(c) for c in columns], "column_name", "value")
+
+
 def decide_types(df: DataFrame, columns: Iterable[str] | None = None) -> dict[str, str]:
     """Return ``{column: type name}`` for text columns, from one aggregate pass.
 
-    Zero-length strings count as NULL.  A column with no values stays string.
+    The columns are unpivoted and grouped by name, each group AND-ing the
+    type masks of its values; partial aggregation keeps one small state per
+    column and task, and one row per column reaches the driver.  Zero-length
+    strings count as NULL; a column with no values stays string.
     """
     cols = _string_columns(df, columns)
     if not cols:
         return {}
-    summary = df.agg(*_fit_flags(df, cols))
-    row = summary.select(*[_chosen_type(i).alias(f"t{i}") for i in range(len(cols))]).first()
-    return {name: row[f"t{i}"] for i, name in enumerate(cols)}
+    decided = (_long_form(df, cols).groupBy("column_name")
+               .agg(type_from_mask(F.bit_and(type_mask(F.col("value")))).alias("t")).collect())
+    found = {r["column_name"]: r["t"] for r in decided}
+    return {c: found.get(c, "string") for c in cols}
 
 
 def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -130,28 +151,21 @@ def infer_types(df: DataFrame, columns: Iterable[str] | None = None,
 def column_type_profile(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Profile text columns: chosen type and counts of filled, empty and NULL values.
 
-    One output row per column: ``column_name, inferred_type, filled, empty,
-    nulls``.  Everything is computed by one aggregate and an unpivot inside
-    Spark.
+    One output row per column, also for an empty table: ``column_name,
+    inferred_type, filled, empty, nulls``.  The columns are unpivoted and
+    grouped by name inside Spark, one aggregate with a partial step per
+    task.  One marker row per column (a NULL that is not counted) makes
+    every column appear.
     """
     cols = _string_columns(df, columns)
-    aggs = _fit_flags(df, cols)
-    for i, name in enumerate(cols):
-        c = F.col(f"`{name}`")
-        aggs += [
-            F.count_if(c.isNotNull() & (F.length(c) > 0)).alias(f"c{i}_filled"),
-            F.count_if(c == F.lit("")).alias(f"c{i}_empty"),
-            F.count_if(c.isNull()).alias(f"c{i}_nulls"),
-        ]
-    summary = df.agg(*aggs)
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            _chosen_type(i).alias("inferred_type"),
-            F.col(f"c{i}_filled").cast("bigint").alias("filled"),
-            F.col(f"c{i}_empty").cast("bigint").alias("empty"),
-            F.col(f"c{i}_nulls").cast("bigint").alias("nulls"),
-        )
-        for i, name in enumerate(cols)
-    ]
-    return summary.select(F.inline(F.array(*per_column)))
+    rows = _long_form(df, cols).withColumn("_counted", F.lit(True))
+    markers = (df.sparkSession.range(1)
+               .select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+               .select("column_name", F.lit(None).cast("string").alias("value"), F.lit(False).alias("_counted")))
+    v, counted = F.col("value"), F.col("_counted")
+    return rows.unionByName(markers).groupBy("column_name").agg(
+        type_from_mask(F.bit_and(type_mask(v))).alias("inferred_type"),
+        F.count_if(counted & v.isNotNull() & (F.length(v) > 0)).cast("bigint").alias("filled"),
+        F.count_if(counted & (v == F.lit(""))).cast("bigint").alias("empty"),
+        F.count_if(counted & v.isNull()).cast("bigint").alias("nulls"),
+    )
