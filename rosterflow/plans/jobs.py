@@ -24,7 +24,7 @@ from rosterflow.sinks.csv import overlapping_inputs, read_csv, sink_csv
 from rosterflow.sinks.parquet import sink_parquet
 from rosterflow.sources.seed import seed_employees
 from rosterflow.sources.workbooks import IMPORT_HEADER, scan_excel
-from rosterflow.workspace import rebase
+from rosterflow.workspace import checkpointed, rebase
 
 log = logging.getLogger("rosterflow.jobs")
 
@@ -56,7 +56,7 @@ def write_table(df: DataFrame, path: str, output_format: str, *, stage_overlap:
     write is refused.
     """
     if stage_overlap and overlapping_inputs(df, path):
-        df = df.checkpoint(eager=True)
+        df = checkpointed(df)
     spark = df.sparkSession
     if output_format == "csv":
         sink_csv(df, path, lossless=True)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.typing import apply_types, decide_types
 from rosterflow.operators.layout import partition_count, task_slots
 from rosterflow.sources import xlsx
+from rosterflow.workspace import checkpointed
 
 # Header row every Import sheet must carry (trimmed, lower-cased), in order.
 IMPORT_HEADER = ("id", "first_name", "second_name", "floor", "start_date", "active", "badge", "rating")
@@ -195,7 +196,7 @@ def scan_excel(files: DataFrame, sheet: str | None = "Import", header: bool = Tr
     expected = list(expected_header) if (header and expected_header is not None) else None
     decoded = decode_sheet(files, sheet, expected, with_rows=True)
     if checkpoint:
-        decoded = decoded.checkpoint(eager=True)
+        decoded = checkpointed(decoded)
     rejected = quarantine(files, sheet, expected, decoded=decoded)
     if strict:
         first = rejected.orderBy("path").first()
@@ -240,7 +241,7 @@ def scan_excel_cell_types(files: DataFrame, sheet: str = "Import",
     names = list(expected_header)
     decoded = decode_sheet(files, sheet, names, with_rows=True, with_kinds=True)
     if checkpoint:
-        decoded = decoded.checkpoint(eager=True)
+        decoded = checkpointed(decoded)
     rejected = quarantine(files, sheet, names, decoded=decoded)
     data = decoded.where(~F.col("is_header") & F.col("reason").isNull()).select(
         "path", "row_number",

@@ -19,6 +19,7 @@ from rosterflow.sinks.csv import LOSSLESS_WRITE, read_csv
 from rosterflow.sources.workbooks import IMPORT_HEADER, IMPORT_TYPES, decode_sheet, quarantine
 from rosterflow.sources.workbooks import _cells_to_columns
 from rosterflow.functions.typing import apply_types
+from rosterflow.workspace import checkpointed
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -72,7 +73,7 @@ def import_workbook_batch(batch: DataFrame, batch_id: int, rows_dir: str, reject
     not fit becomes NULL), so batches never disagree on the schema.
     """
     files = batch.select("path", "length", "content")
-    decoded = decode_sheet(files, sheet, IMPORT_HEADER, with_rows=True).checkpoint(eager=True)
+    decoded = checkpointed(decode_sheet(files, sheet, IMPORT_HEADER, with_rows=True))
     data = _cells_to_columns(decoded.where(~F.col("is_header") & F.col("reason").isNull()), list(IMPORT_HEADER))
     rows = apply_types(data, IMPORT_TYPES)
     rejected = quarantine(files, sheet, IMPORT_HEADER, decoded=decoded)

@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -46,6 +46,16 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised with a reliable checkpoint in the shared folder.
+
+    Cuts the lineage so later actions read the saved rows instead of
+    recomputing them, and survives the loss of the executors that made them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """Return a new, unused folder path under the shared folder."""
     return f"{shared_dir(spark)}/rosterflow/{label}/{uuid.uuid4().hex}"
