@@ -136,7 +136,8 @@ def quarantine(files: DataFrame, sheet: str | None = "Import",
     return decoded.where(F.col("reason").isNotNull()).select("path", "length", "reason")
 
 
-def _cells_to_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def cells_to_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``path, row_number`` and one column per name from the decoded cell arrays."""
     # F.get returns NULL past the end of a short row instead of failing
     return rows.select("path", "row_number",
                        *[F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names)])
@@ -210,7 +211,7 @@ def scan_excel(files: DataFrame, sheet: str | None = "Import", header: bool = Tr
         rows = accepted.where(~F.col("is_header") | (F.size(F.col("cells")) > 0))
         width = rows.agg(F.max(F.size(F.col("cells")))).first()[0] or 0
         names = [f"_c{i}" for i in range(width)]
-    data = _cells_to_columns(rows, names)
+    data = cells_to_columns(rows, names)
     decided = dict(types) if types is not None else decide_types(data, names)
     return SheetScan(rows=apply_types(data, decided), rejected=rejected, types=decided)
 

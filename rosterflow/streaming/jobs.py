@@ -11,15 +11,14 @@ a continuously running query.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.typing import apply_types
 from rosterflow.operators.report import employee_report
 from rosterflow.sinks.csv import LOSSLESS_WRITE, read_csv
-from rosterflow.sources.workbooks import IMPORT_HEADER, IMPORT_TYPES, decode_sheet, quarantine
-from rosterflow.sources.workbooks import _cells_to_columns
-from rosterflow.functions.typing import apply_types
-from rosterflow.workspace import checkpointed
+from rosterflow.sources.workbooks import IMPORT_HEADER, IMPORT_TYPES, cells_to_columns, decode_sheet, quarantine
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -70,15 +69,22 @@ def import_workbook_batch(batch: DataFrame, batch_id: int, rows_dir: str, reject
     Rows and rejections are written to ``batch_id=<n>`` folders with
     overwrite, so a batch replayed after a failure replaces its own output
     instead of adding to it.  Types are fixed in advance (a value that does
-    not fit becomes NULL), so batches never disagree on the schema.
+    not fit becomes NULL), so batches never disagree on the schema.  The
+    decoded cells are kept for the two writes of the batch and released
+    after it; lost blocks are recomputed from the batch's files, since
+    decoding is deterministic, and nothing accumulates as the stream runs.
     """
     files = batch.select("path", "length", "content")
-    decoded = checkpointed(decode_sheet(files, sheet, IMPORT_HEADER, with_rows=True))
-    data = _cells_to_columns(decoded.where(~F.col("is_header") & F.col("reason").isNull()), list(IMPORT_HEADER))
-    rows = apply_types(data, IMPORT_TYPES)
-    rejected = quarantine(files, sheet, IMPORT_HEADER, decoded=decoded)
-    rows.write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
-    rejected.write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}")
+    decoded = decode_sheet(files, sheet, IMPORT_HEADER, with_rows=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        data = cells_to_columns(decoded.where(~F.col("is_header") & F.col("reason").isNull()),
+                                 list(IMPORT_HEADER))
+        rows = apply_types(data, IMPORT_TYPES)
+        rejected = quarantine(files, sheet, IMPORT_HEADER, decoded=decoded)
+        rows.write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
+        rejected.write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}")
+    finally:
+        decoded.unpersist()
 
 
 def workbook_stream_import(spark: SparkSession, files: DataFrame, rows_dir: str, rejected_dir: str,
