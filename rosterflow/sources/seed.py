@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.layout import task_slots
+
 EMPLOYEE_SCHEMA = "id bigint, first_name string, second_name string, floor bigint"
 # JSON kind each known key may hold besides null
 KEY_KINDS = {"id": "BIGINT", "first_name": "STRING", "second_name": "STRING", "floor": "BIGINT"}
@@ -78,6 +80,29 @@ def seed_employees(records: DataFrame, payload: str = "payload", keep: tuple[str
     return _rows_where(bound, F.col("reason").isNull(), [*keep, "id", "first_name", "second_name", "floor"])
 
 
+# Copies generated from one (record, chunk) row; larger fan-outs are spread as chunks first.
+FANOUT_CHUNK = 1024
+
+
+def _fan_out(kept: DataFrame, copies: int) -> DataFrame:
+    """``kept`` with a ``copy`` column 0..copies-1, generated inside the tasks.
+
+    Up to ``FANOUT_CHUNK`` copies come from one ``explode``.  A larger
+    fan-out first explodes each record into chunks, spreads those small
+    (record, chunk) rows round-robin over the task slots and then generates
+    each chunk's copies where it landed, so the output is written by every
+    task instead of the few that read the seed records.
+    """
+    if copies <= FANOUT_CHUNK:
+        return kept.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    chunks = -(-copies // FANOUT_CHUNK)
+    pieces = (kept.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+              .repartition(task_slots(kept.sparkSession)))
+    first = F.col("_chunk") * F.lit(FANOUT_CHUNK)
+    last = F.least(first + F.lit(FANOUT_CHUNK), F.lit(copies)) - F.lit(1)
+    return pieces.withColumn("copy", F.explode(F.sequence(first, last))).drop("_chunk")
+
+
 def seed_table(records: DataFrame, copies: int = 1, payload: str = "payload",
                key: str = "record_id") -> DataFrame:
     """Typed employee table from seed records, fanned out to ``copies`` copies.
@@ -85,13 +110,14 @@ def seed_table(records: DataFrame, copies: int = 1, payload: str = "payload",
     With N binding records, copy ``c`` of a record gets ``id + c * N`` (NULL
     stays NULL), so copies never collide with the originals.  Output:
     ``key, copy, id, first_name, second_name, floor``.  Copies are generated
-    inside each task with ``explode(sequence(...))``: no join and no shuffle.
-    N comes from a scalar subquery that Spark runs as one small aggregate.
+    inside the tasks (see ``_fan_out``): no join, and a large fan-out is
+    spread over all task slots.  N comes from a scalar subquery that Spark
+    runs as one small aggregate.
     """
     if copies < 1:
         raise ValueError("copies must be at least 1")
     kept = seed_employees(records, payload, keep=(key,))
-    fanned = kept.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    fanned = _fan_out(kept, copies)
     if copies > 1:
         n = kept.select(F.count(F.lit(1))).scalar()
         new_id = F.col("id") + F.col("copy").cast("bigint") * n

@@ -66,3 +66,15 @@ def test_payload_is_parsed_once(spark):
 
     plan = seed_employees(_records(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_large_fan_out_is_complete_and_spread(spark):
+    from pyspark.sql import functions as F
+
+    out = seed_table(_records(spark), copies=5000)
+    stats = out.agg(F.count("*").alias("n"), F.count_distinct("record_id", "copy").alias("pairs"),
+                    F.min("copy").alias("lo"), F.max("copy").alias("hi")).first()
+    assert (stats.n, stats.pairs, stats.lo, stats.hi) == (6 * 5000, 6 * 5000, 0, 4999)
+    ids = out.where(F.col("record_id") == 1).agg(F.min("id"), F.max("id")).first()
+    assert tuple(ids) == (5, 5 + 4999 * 6)
+    assert out.rdd.getNumPartitions() > 1
