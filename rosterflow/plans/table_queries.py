@@ -72,8 +72,12 @@ def column_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- seed records -------------------------------------------------------------
 
 def seed_table(spark: SparkSession, tables_dir: str, copies: int = 3) -> DataFrame:
-    """Employee table bound from the starter records, fanned out to ``copies`` copies."""
-    return seed.seed_table(table(spark, tables_dir, "starter_records"), copies)
+    """Employee table bound from the starter records, fanned out to ``copies`` copies.
+
+    The records left out are written, with their reason, to a fresh folder.
+    """
+    return seed.seed_table(table(spark, tables_dir, "starter_records"), copies,
+                           rejected_path=fresh_dir(spark, "seed_rejected"))
 
 
 def seed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

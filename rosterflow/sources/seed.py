@@ -104,7 +104,7 @@ def _fan_out(kept: DataFrame, copies: int) -> DataFrame:
 
 
 def seed_table(records: DataFrame, copies: int = 1, payload: str = "payload",
-               key: str = "record_id") -> DataFrame:
+               key: str = "record_id", rejected_path: str | None = None) -> DataFrame:
     """Typed employee table from seed records, fanned out to ``copies`` copies.
 
     With N binding records, copy ``c`` of a record gets ``id + c * N`` (NULL
@@ -112,10 +112,14 @@ def seed_table(records: DataFrame, copies: int = 1, payload: str = "payload",
     ``key, copy, id, first_name, second_name, floor``.  Copies are generated
     inside the tasks (see ``_fan_out``): no join, and a large fan-out is
     spread over all task slots.  N comes from a scalar subquery that Spark
-    runs as one small aggregate.
+    runs as one small aggregate.  With ``rejected_path`` the records left
+    out are written there as Parquet (``key, reason``), replacing what was
+    there, so none disappears unnoticed.
     """
     if copies < 1:
         raise ValueError("copies must be at least 1")
+    if rejected_path is not None:
+        seed_quarantine(records, payload, key).write.mode("overwrite").parquet(rejected_path)
     kept = seed_employees(records, payload, keep=(key,))
     fanned = _fan_out(kept, copies)
     if copies > 1:

@@ -78,3 +78,11 @@ def test_large_fan_out_is_complete_and_spread(spark):
     ids = out.where(F.col("record_id") == 1).agg(F.min("id"), F.max("id")).first()
     assert tuple(ids) == (5, 5 + 4999 * 6)
     assert out.rdd.getNumPartitions() > 1
+
+
+def test_left_out_records_are_listed(spark, scratch):
+    out = seed_table(_records(spark), copies=2, rejected_path=f"{scratch}/rejected")
+    assert out.count() == 12
+    listed = {r.record_id: r.reason for r in spark.read.parquet(f"{scratch}/rejected").collect()}
+    assert listed == {6: "wrong_type", 7: "wrong_type", 8: "wrong_type", 9: "not_json_object",
+                      10: "not_json_object", 11: "not_json_object", 12: "wrong_type", 14: "wrong_type"}
