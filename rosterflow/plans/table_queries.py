@@ -248,8 +248,13 @@ def workbook_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_excel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the Import sheets of all accepted workbooks."""
-    return workbooks.scan_excel(table(spark, tables_dir, "workbooks")).rows
+    """Typed rows of the Import sheets of all accepted workbooks.
+
+    The rejected files are written, with path, length and reason, to a fresh folder.
+    """
+    scan = workbooks.scan_excel(table(spark, tables_dir, "workbooks"))
+    scan.rejected.write.mode("overwrite").parquet(fresh_dir(spark, "scan_excel_rejected"))
+    return scan.rows
 
 
 def scan_excel_connector_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
