@@ -28,9 +28,6 @@ from rosterflow.workspace import checkpointed, rebase
 
 log = logging.getLogger("rosterflow.jobs")
 
-REPORT_SCHEMA = "id bigint, name string, steps_to_desk bigint"
-
-
 class ChecksFailed(AssertionError):
     """A validation job found checks that did not pass."""
 
@@ -238,7 +235,7 @@ def run_job(spark: SparkSession, config: DataFrame, job_name: str, source, outpu
 
 
 __all__ = [
-    "ChecksFailed", "JobSettings", "JOBS", "REPORT_SCHEMA", "demo_job", "etl_job", "fixture_job",
+    "ChecksFailed", "JobSettings", "JOBS", "demo_job", "etl_job", "fixture_job",
     "fixture_tables_write", "report_from_workbooks", "report_test_job", "run_job", "snapshot_checks",
     "validation_job", "workbook_import_job", "write_table",
 ]
