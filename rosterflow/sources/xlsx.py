@@ -28,7 +28,6 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from xml.etree.ElementTree import ParseError, iterparse
 
 NS_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-NS_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 NS_PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
 OLE_MAGIC = bytes.fromhex("D0CF11E0A1B11AE1")
 
@@ -65,15 +64,15 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _text_of(elem) -> str:
+def _text_of(elem, m: str = _M) -> str:
     """Text of a string item: plain ``<t>`` or rich runs, without phonetic runs."""
     parts = []
     for child in elem:
         tag = child.tag
-        if tag == _M + "t":
+        if tag == m + "t":
             parts.append(child.text or "")
-        elif tag == _M + "r":
-            for t in child.iter(_M + "t"):
+        elif tag == m + "r":
+            for t in child.iter(m + "t"):
                 parts.append(t.text or "")
     return "".join(parts)
 
@@ -119,12 +118,18 @@ class Workbook:
             rels = self._relationships(self.book_part)
             self.date1904 = False
             self.sheets: list[tuple[str, str]] = []
-            for event, elem in iterparse(self.zip.open(self.book_part), events=("end",)):
-                if elem.tag == _M + "workbookPr":
+            # the main namespace differs between transitional and strict files
+            self.m = _M
+            for event, elem in iterparse(self.zip.open(self.book_part), events=("start", "end")):
+                if event == "start":
+                    if elem.tag.endswith("}workbook"):
+                        self.m = elem.tag[: elem.tag.index("}") + 1]
+                    continue
+                if elem.tag == self.m + "workbookPr":
                     self.date1904 = elem.get("date1904", "0").lower() in ("1", "true")
-                elif elem.tag == _M + "sheet":
-                    target = rels.get(elem.get("{%s}id" % NS_REL))
-                    self.sheets.append((elem.get("name"), target))
+                elif elem.tag == self.m + "sheet":
+                    rid = next((v for k, v in elem.attrib.items() if k.endswith("}id")), None)
+                    self.sheets.append((elem.get("name"), rels.get(rid)))
             self.shared = self._shared_strings(rels)
             self.date_styles = self._date_styles(rels)
         except WorkbookError:
@@ -165,8 +170,8 @@ class Workbook:
             return []
         out = []
         for _, elem in iterparse(self.zip.open(part), events=("end",)):
-            if elem.tag == _M + "si":
-                out.append(_text_of(elem))
+            if elem.tag == self.m + "si":
+                out.append(_text_of(elem, self.m))
                 elem.clear()
         return out
 
@@ -178,11 +183,11 @@ class Workbook:
         xf_formats: list[int] = []
         in_cell_xfs = False
         for event, elem in iterparse(self.zip.open(part), events=("start", "end")):
-            if elem.tag == _M + "cellXfs":
+            if elem.tag == self.m + "cellXfs":
                 in_cell_xfs = event == "start"
-            elif event == "end" and elem.tag == _M + "numFmt":
+            elif event == "end" and elem.tag == self.m + "numFmt":
                 custom[int(elem.get("numFmtId", "0"))] = elem.get("formatCode", "")
-            elif event == "end" and elem.tag == _M + "xf" and in_cell_xfs:
+            elif event == "end" and elem.tag == self.m + "xf" and in_cell_xfs:
                 xf_formats.append(int(elem.get("numFmtId", "0")))
         dates = set()
         for i, fmt in enumerate(xf_formats):
@@ -217,10 +222,10 @@ class Workbook:
         """
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            inline = cell.find(_M + "is")
-            text, out = (_text_of(inline) if inline is not None else None), "s"
+            inline = cell.find(self.m + "is")
+            text, out = (_text_of(inline, self.m) if inline is not None else None), "s"
         else:
-            v = cell.find(_M + "v")
+            v = cell.find(self.m + "v")
             raw = v.text if v is not None else None
             if raw is None:
                 text, out = None, None
@@ -249,7 +254,7 @@ class Workbook:
         try:
             last_row = 0
             for _, elem in iterparse(self.zip.open(part), events=("end",)):
-                if elem.tag != _M + "row":
+                if elem.tag != self.m + "row":
                     continue
                 r = elem.get("r")
                 number = int(r) if r else last_row + 1
@@ -257,7 +262,7 @@ class Workbook:
                 cells: list[str | None] = []
                 kinds: list[str | None] = []
                 count = 0
-                for cell in elem.iter(_M + "c"):
+                for cell in elem.iter(self.m + "c"):
                     ref = cell.get("r")
                     col = _column_index(ref) if ref else len(cells)
                     if col < len(cells):

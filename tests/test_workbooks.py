@@ -222,3 +222,12 @@ def test_without_header_every_row_is_data(spark):
     assert scan.rows.columns == ["path", "row_number", "_c0", "_c1", "_c2"]
     assert [tuple(r)[1:] for r in scan.rows.orderBy("row_number").collect()] == [(1, "x", 1, None),
                                                                                   (2, "y", 2, True)]
+
+
+def test_strict_namespace_workbooks_decode_the_same(spark):
+    rows = [HEADER, [1, "a", "b", 2, ("date", "45292.25", 2), True, ("inline", "007"), 1.5]]
+    plain = list(xlsx._file_rows("p.xlsx", make_xlsx([("Summary", SUMMARY), ("Import", rows)]), "Import",
+                                 HEADER, True))
+    strict = list(xlsx._file_rows("p.xlsx", make_xlsx([("Summary", SUMMARY), ("Import", rows)], strict=True),
+                                  "Import", HEADER, True))
+    assert strict == plain and plain[1][2][4] == "2024-01-01 06:00:00"

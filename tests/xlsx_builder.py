@@ -63,8 +63,26 @@ def _cell(ref: str, spec, shared: list[str]) -> str:
     raise ValueError(kind)
 
 
-def make_xlsx(sheets: list[tuple[str, list[list]]], date1904: bool = False) -> bytes:
-    """A workbook with the given sheets; each row is a list of cell specs (``None`` = omitted)."""
+STRICT_MAIN = "http://purl.oclc.org/ooxml/spreadsheetml/main"
+STRICT_REL = "http://purl.oclc.org/ooxml/officeDocument/relationships"
+
+
+def make_xlsx(sheets: list[tuple[str, list[list]]], date1904: bool = False, strict: bool = False) -> bytes:
+    """A workbook with the given sheets; each row is a list of cell specs (``None`` = omitted).
+
+    ``strict`` writes the namespaces of the strict variant of the format.
+    """
+    if strict:
+        transitional = make_xlsx(sheets, date1904)
+        src = zipfile.ZipFile(io.BytesIO(transitional))
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+            for name in src.namelist():
+                text = src.read(name).decode()
+                text = text.replace("http://schemas.openxmlformats.org/spreadsheetml/2006/main", STRICT_MAIN)
+                text = text.replace(REL, STRICT_REL)
+                z.writestr(name, text)
+        return buf.getvalue()
     shared: list[str] = []
     parts = {}
     n = len(sheets)
