@@ -102,7 +102,8 @@ def serial_to_timestamp(text: str, date1904: bool) -> str | None:
         base = datetime(1899, 12, 30)
     seconds = int((days * 86400).quantize(Decimal(1), rounding=ROUND_HALF_UP))
     try:
-        return (base + timedelta(seconds=seconds)).strftime("%Y-%m-%d %H:%M:%S")
+        # isoformat pads the year to four digits, which strftime does not do everywhere
+        return (base + timedelta(seconds=seconds)).isoformat(sep=" ")
     except OverflowError:
         return None
 
