@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -231,3 +232,20 @@ def test_strict_namespace_workbooks_decode_the_same(spark):
     strict = list(xlsx._file_rows("p.xlsx", make_xlsx([("Summary", SUMMARY), ("Import", rows)], strict=True),
                                   "Import", HEADER, True))
     assert strict == plain and plain[1][2][4] == "2024-01-01 06:00:00"
+
+
+def test_read_workbooks_from_a_folder(spark, scratch):
+    books = _books()
+    os.makedirs(f"{scratch}/landing/sub")
+    for i, (name, content) in enumerate(sorted(books.items())):
+        folder = f"{scratch}/landing/sub" if i % 2 else f"{scratch}/landing"
+        open(f"{folder}/{name.split('/')[-1]}", "wb").write(content)
+    open(f"{scratch}/landing/readme.txt", "w").write("not a workbook")
+    listing = wb.list_workbooks(spark, f"{scratch}/landing")
+    assert listing.columns == ["path", "modification_time", "length", "content"]
+    assert listing.count() == len(books)
+    scan = wb.read_workbooks(spark, f"{scratch}/landing")
+    assert scan.rows.count() == 6
+    reasons = sorted(r.reason for r in scan.rejected.collect())
+    assert reasons == sorted(["header_mismatch", "no_import_sheet", "no_import_sheet", "corrupt", "legacy_xls",
+                              "legacy_xls"])
