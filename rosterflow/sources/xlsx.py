@@ -1,8 +1,10 @@
 """Decode one .xlsx workbook (ECMA-376 SpreadsheetML) into rows of cell text.
 
 This is the per-file step of the workbook scan: it runs inside Spark tasks,
-one workbook at a time, and streams sheet XML with ``iterparse`` so a large
-sheet is never held whole.  It needs only the standard library.
+one workbook at a time, and streams sheet XML with ``iterparse``; at most
+``BUFFER_ROWS`` decoded rows are held at once (a larger sheet is read twice
+instead).  Both the transitional and the strict namespaces of the format are
+understood.  It needs only the standard library.
 
 Cell text rules:
 
