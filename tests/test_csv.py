@@ -82,3 +82,12 @@ def test_plain_output_is_byte_identical_to_a_default_writer(spark, scratch):
     ours = [open(p, "rb").read() for p in _parts(f"{scratch}/ours")]
     theirs = [open(p, "rb").read() for p in _parts(f"{scratch}/theirs")]
     assert ours == theirs
+
+
+def test_relative_output_path_is_resolved_before_the_check(spark, scratch):
+    src = sink_csv(spark.createDataFrame([(1, "a")], "k bigint, v string"), f"{scratch}/rel/data")
+    df = read_csv(spark, src, "k bigint, v string")
+    # Spark resolves relative paths against the JVM's working directory
+    jvm_cwd = spark._jvm.java.lang.System.getProperty("user.dir")
+    with pytest.raises(OutputOverlapsInput):
+        sink_csv(df, os.path.relpath(f"{scratch}/rel", jvm_cwd))
