@@ -185,8 +185,9 @@ def scan_excel(files: DataFrame, sheet: str | None = "Import", header: bool = Tr
     Without ``header`` every row is data and columns are ``_c0, _c1, ...``.
     Zero-length cells become NULL, then each column takes the first of
     boolean, bigint, double, timestamp that all its values fit, else string;
-    ``types`` fixes types in advance, and then a value that does not fit
-    becomes NULL.  Output: ``path, row_number`` and the sheet's columns.
+    ``types`` fixes the types of some or all columns in advance (a value
+    that does not fit its fixed type becomes NULL), and only the others are
+    inferred.  Output: ``path, row_number`` and the sheet's columns.
     ``strict`` fails the read on the first rejected file instead of listing
     it.
 
@@ -212,8 +213,12 @@ def scan_excel(files: DataFrame, sheet: str | None = "Import", header: bool = Tr
         width = rows.agg(F.max(F.size(F.col("cells")))).first()[0] or 0
         names = [f"_c{i}" for i in range(width)]
     data = cells_to_columns(rows, names)
-    decided = dict(types) if types is not None else decide_types(data, names)
-    return SheetScan(rows=apply_types(data, decided), rejected=rejected, types=decided)
+    decided = {n: t for n, t in (types or {}).items() if n in names}
+    todo = [n for n in names if n not in decided]
+    if todo:
+        decided.update(decide_types(data, todo))
+    return SheetScan(rows=apply_types(data, decided), rejected=rejected,
+                     types={n: decided[n] for n in names})
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = "Import", header: bool = True,

@@ -249,3 +249,12 @@ def test_read_workbooks_from_a_folder(spark, scratch):
     reasons = sorted(r.reason for r in scan.rejected.collect())
     assert reasons == sorted(["header_mismatch", "no_import_sheet", "no_import_sheet", "corrupt", "legacy_xls",
                               "legacy_xls"])
+
+
+def test_some_types_fixed_the_rest_inferred(spark):
+    books = {"x.xlsx": make_xlsx([("Import", [HEADER, [1, "a", "b", 2, ("date", "45292", 1), True, "07", 1.5]])])}
+    scan = wb.scan_excel(_files(spark, books), types={"id": "string", "rating": "string"})
+    assert scan.types == {"id": "string", "first_name": "string", "second_name": "string", "floor": "bigint",
+                          "start_date": "timestamp", "active": "boolean", "badge": "string", "rating": "string"}
+    r = scan.rows.first()
+    assert (r.id, r.rating, r.floor, r.active) == ("1", "1.5", 2, True)
