@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.checks import reconcile_tables
-from rosterflow.operators.config import JobSettings, job_settings, require_factor
+from rosterflow.operators.config import JobSettings, MisconfiguredJob, job_settings, require_factor
 from rosterflow.operators.report import REPORT_COLUMNS, employee_report
 from rosterflow.sinks.csv import overlapping_inputs, read_csv, sink_csv
 from rosterflow.sinks.parquet import sink_parquet
@@ -157,6 +157,17 @@ def report_from_workbooks(spark: SparkSession, files: DataFrame, output_dir: str
     return written, rejected
 
 
+def workbook_report_job(spark: SparkSession, config: DataFrame, job_name: str, files: DataFrame,
+                        output_root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Configured form of ``report_from_workbooks``: sheet, factor and output from the job's row."""
+    with timed(job_name):
+        settings = job_settings(config, job_name)
+        if not settings.sheet_name:
+            raise MisconfiguredJob(f"job {job_name!r} has no sheet_name")
+        return report_from_workbooks(spark, files, rebase(settings.output_path, output_root),
+                                     require_factor(settings), sheet=settings.sheet_name)
+
+
 def snapshot_checks(staff: DataFrame, snapshots: DataFrame, snapshot_id: int | None = None,
                     steps_per_floor: int = 21) -> DataFrame:
     """Checks of the current report against one published snapshot (default: the latest)."""
@@ -214,7 +225,7 @@ JOBS: dict[str, JobRunner] = {
     "nightly_report": etl_job,
     "legacy_export": etl_job,
     "workbook_import": workbook_import_job,
-    "annex_report": workbook_import_job,
+    "annex_report": workbook_report_job,
     "fixture_refresh": fixture_job,
     "snapshot_check": validation_job,
 }
@@ -237,5 +248,5 @@ def run_job(spark: SparkSession, config: DataFrame, job_name: str, source, outpu
 __all__ = [
     "ChecksFailed", "JobSettings", "JOBS", "demo_job", "etl_job", "fixture_job",
     "fixture_tables_write", "report_from_workbooks", "report_test_job", "run_job", "snapshot_checks",
-    "validation_job", "workbook_import_job", "write_table",
+    "validation_job", "workbook_import_job", "workbook_report_job", "write_table",
 ]

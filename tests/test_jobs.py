@@ -140,3 +140,10 @@ def test_command_line_runs_a_job_and_fails_on_unknown_names(spark, scratch):
     assert spark.read.option("header", True).csv(f"{scratch}/out/lake/staff/out").count() == 3
     with pytest.raises(KeyError):
         main(["--job-name", "Staff_Report", "--config", f"{scratch}/config", "--input", f"{scratch}/staff"])
+
+
+def test_workbook_report_job_uses_the_configured_sheet_and_factor(spark, scratch):
+    config = spark.createDataFrame([("annex_report", None, "s3a://lake/annex", 19, "Import", "csv")], CONFIG_SCHEMA)
+    written, rejected = jobs.run_job(spark, config, "annex_report", _files(spark, _books()), output_root=scratch)
+    got = {(r.path, r.row_number): r.steps_to_desk for r in written.collect()}
+    assert got[("in/a.xlsx", 2)] == 3 * 19 and rejected.count() == 6
