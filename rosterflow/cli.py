@@ -21,7 +21,7 @@ from rosterflow.sources.workbooks import list_workbooks
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Run a configured rosterflow job.")
+    parser = argparse.ArgumentParser(prog="rosterflow", description="Run a configured rosterflow job.")
     parser.add_argument("--job-name", required=True, help="exact job name in the configuration table")
     parser.add_argument("--config", required=True, help="Parquet job-configuration table")
     parser.add_argument("--input", required=True,
