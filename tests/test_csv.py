@@ -91,3 +91,11 @@ def test_relative_output_path_is_resolved_before_the_check(spark, scratch):
     jvm_cwd = spark._jvm.java.lang.System.getProperty("user.dir")
     with pytest.raises(OutputOverlapsInput):
         sink_csv(df, os.path.relpath(f"{scratch}/rel", jvm_cwd))
+
+
+def test_empty_table_round_trips(spark, scratch):
+    df = spark.createDataFrame([], SCHEMA)
+    sink_csv(df, f"{scratch}/o", lossless=True)
+    texts = [open(p, encoding="utf-8").read() for p in _parts(f"{scratch}/o")]
+    assert texts == ["k,v,t\n"]
+    assert read_csv(spark, f"{scratch}/o", df.schema, lossless=True).count() == 0
