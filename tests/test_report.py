@@ -106,3 +106,11 @@ def test_report_plan_is_one_stage_over_four_columns(spark):
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<id:bigint,first_name:string,second_name:string,floor:bigint>" in plan
+
+
+def test_golden_report_with_schema(spark):
+    from pyspark.testing import assertDataFrameEqual
+
+    expected = spark.createDataFrame(GOLDEN, "id bigint, name string, steps_to_desk bigint")
+    actual = employee_report(seed_rows(spark, SEED), 21)
+    assertDataFrameEqual(actual, expected, checkRowOrder=False)
