@@ -42,7 +42,8 @@ def _books():
         "in/header_only.xlsx": make_xlsx([("Summary", SUMMARY), ("Import", [HEADER])]),
         "in/drift.xlsx": make_xlsx([("Import", [HEADER[:3] + ["notes"] + HEADER[3:], [1] * 9])]),
         "in/case.xlsx": make_xlsx([("Import", [[" ID", "First_Name", " Second_Name", "floor", "start_date",
-                                                 "active", "badge", "rating "], [7, "c", "d", 2, None, None, None, 1]])]),
+                                                 "active", "badge", "rating "],
+                                                [7, "c", "d", 2, None, None, None, 1]])]),
         "in/staff.xlsx": make_xlsx([("Summary", SUMMARY), ("Staff", ROWS_A)]),
         "in/lower.xlsx": make_xlsx([("import", ROWS_A)]),
         "in/cut.xlsx": good[: len(good) // 2],

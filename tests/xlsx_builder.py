@@ -104,7 +104,8 @@ def make_xlsx(sheets: list[tuple[str, list[list]]], date1904: bool = False, stri
     sheet_list = "".join(f'<sheet name="{escape(name)}" sheetId="{i + 1}" r:id="rId{i + 1}"/>'
                          for i, (name, _) in enumerate(sheets))
     pr = '<workbookPr date1904="1"/>' if date1904 else "<workbookPr/>"
-    workbook = f'<?xml version="1.0" encoding="UTF-8"?><workbook {NS} {NSR}>{pr}<sheets>{sheet_list}</sheets></workbook>'
+    workbook = (f'<?xml version="1.0" encoding="UTF-8"?><workbook {NS} {NSR}>{pr}'
+                f"<sheets>{sheet_list}</sheets></workbook>")
     rels = "".join(f'<Relationship Id="rId{i + 1}" Type="{REL}/worksheet" Target="worksheets/sheet{n - i}.xml"/>'
                    for i in range(n))
     rels += (f'<Relationship Id="rId{n + 1}" Type="{REL}/styles" Target="styles.xml"/>'
