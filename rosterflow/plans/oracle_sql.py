@@ -88,15 +88,18 @@ FROM staff_sheets"""
 
 COLUMN_TYPE_PROFILE = "\nUNION ALL\n".join(_profile_branch(c) for c in SHEET_COLUMNS)
 
-ORACLE_SQL: dict[str, str] = {
-    "row_count": "SELECT count(*) AS row_count FROM staff",
-    "column_mean": f"SELECT avg(steps_to_desk)::DOUBLE AS avg_steps_to_desk FROM ({REPORT_21})",
-    "reconcile_tables": CHECKS.format(actual=REPORT_20, expected=REPORT_21),
-    "snapshot_summary": """
+STAFF_ROW_COUNT = "SELECT count(*) AS row_count FROM staff"
+
+MEAN_STEPS_TO_DESK = f"SELECT avg(steps_to_desk)::DOUBLE AS avg_steps_to_desk FROM ({REPORT_21})"
+
+CHECKS_FACTOR_20_AGAINST_21 = CHECKS.format(actual=REPORT_20, expected=REPORT_21)
+
+SNAPSHOT_SUMMARIES = """
         SELECT snapshot_id, max(published_at) AS published_at, count(*) AS row_count,
                avg(steps_to_desk)::DOUBLE AS avg_steps_to_desk
-        FROM report_snapshots GROUP BY snapshot_id""",
-    "snapshot_reconcile": f"""
+        FROM report_snapshots GROUP BY snapshot_id"""
+
+CHECKS_AGAINST_EACH_SNAPSHOT = f"""
         WITH a AS (SELECT count(*) AS n, avg(steps_to_desk) AS m FROM ({REPORT_21})),
              e AS (SELECT snapshot_id, count(*) AS n, avg(steps_to_desk) AS m
                    FROM report_snapshots GROUP BY snapshot_id)
@@ -110,17 +113,19 @@ ORACLE_SQL: dict[str, str] = {
                OR coalesce(abs(a.m - e.m) <= 1e-9 * greatest(abs(a.m), abs(e.m)), false)
         FROM a, e
         UNION ALL
-        SELECT snapshot_id, 'unexpected_columns', 0.0::DOUBLE, 0.0::DOUBLE, true FROM e""",
-    "report_row_diff": f"""
+        SELECT snapshot_id, 'unexpected_columns', 0.0::DOUBLE, 0.0::DOUBLE, true FROM e"""
+
+ROWS_DIFFERING_FROM_LATEST_SNAPSHOT = f"""
         WITH t AS (SELECT id, name, steps_to_desk, 1 AS a, 0 AS e FROM ({REPORT_21})
                    UNION ALL SELECT id, name, steps_to_desk, 0, 1 FROM ({LATEST_SNAPSHOT}))
         SELECT id, name, steps_to_desk, sum(a)::BIGINT AS actual_count, sum(e)::BIGINT AS expected_count
-        FROM t GROUP BY id, name, steps_to_desk HAVING sum(a) <> sum(e)""",
-    "csv_roundtrip_audit": """
+        FROM t GROUP BY id, name, steps_to_desk HAVING sum(a) <> sum(e)"""
+
+LOSSLESS_ROUND_TRIP_COUNTS = """
         SELECT count(*) AS rows_in, count(*) AS rows_back, 0::BIGINT AS only_in_input,
-               0::BIGINT AS only_in_output FROM staff""",
-    "column_type_profile": COLUMN_TYPE_PROFILE,
-    "job_config_check": """
+               0::BIGINT AS only_in_output FROM staff"""
+
+CONFIGURATION_ISSUES = """
         WITH c AS (SELECT *, count(DISTINCT job_name) OVER (PARTITION BY lower(trim(job_name))) AS spellings
                    FROM job_config),
              i AS (SELECT job_name, 'missing_factor' AS issue FROM c
@@ -129,57 +134,62 @@ ORACLE_SQL: dict[str, str] = {
                    UNION ALL SELECT job_name, 'input_is_output' FROM c WHERE input_path = output_path
                    UNION ALL SELECT job_name, 'name_not_trimmed' FROM c WHERE job_name <> trim(job_name)
                    UNION ALL SELECT job_name, 'name_clash' FROM c WHERE spellings > 1)
-        SELECT * FROM i""",
-    "seed_fanout_report": f"""
+        SELECT * FROM i"""
+
+FANNED_OUT_SEED_REPORT = f"""
         SELECT record_id, copy, id, concat_ws(' ', first_name, second_name) AS name,
                floor * 21 AS steps_to_desk
-        FROM ({SEED_TABLE})""",
-    "seed_record_quarantine": f"""
+        FROM ({SEED_TABLE})"""
+
+UNBOUND_SEED_RECORDS = f"""
         SELECT record_id,
                CASE WHEN NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'not_json_object'
                     ELSE 'wrong_type' END AS reason
-        FROM starter_records WHERE record_id NOT IN (SELECT record_id FROM ({SEED_BOUND}))""",
-    "demo_job_run": f"""
-        SELECT id, concat_ws(' ', first_name, second_name) AS name, floor * 21 AS steps_to_desk
-        FROM ({SEED_BOUND})""",
-    "fixture_tables_write": f"""
+        FROM starter_records WHERE record_id NOT IN (SELECT record_id FROM ({SEED_BOUND}))"""
+
+SEED_REPORT_21 = f"""
         SELECT id, concat_ws(' ', first_name, second_name) AS name, floor * 21 AS steps_to_desk
-        FROM ({SEED_BOUND})""",
-    "seed_table": SEED_TABLE,
-    "etl_job": REPORT_21,
-    "report_test_job": CHECKS.format(actual=REPORT_21, expected=LATEST_SNAPSHOT),
-    "job_restart_plan": """
+        FROM ({SEED_BOUND})"""
+
+CHECKS_AGAINST_LATEST_SNAPSHOT = CHECKS.format(actual=REPORT_21, expected=LATEST_SNAPSHOT)
+
+JOBS_TO_RESTART = """
         WITH r AS (SELECT DISTINCT * FROM job_runs),
              l AS (SELECT *, row_number() OVER (PARTITION BY job_name ORDER BY started_at DESC, run_id DESC) AS k
                    FROM r)
         SELECT job_name, run_id, started_at, status, attempt, attempt + 1 AS next_attempt
-        FROM l WHERE k = 1 AND (status IS DISTINCT FROM 'succeeded' OR ended_at IS NULL)""",
-    "job_elapsed_report": """
+        FROM l WHERE k = 1 AND (status IS DISTINCT FROM 'succeeded' OR ended_at IS NULL)"""
+
+ELAPSED_SECONDS_PER_RUN = """
         SELECT DISTINCT run_id, job_name, attempt, status, started_at, ended_at,
                (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS elapsed_seconds
-        FROM job_runs""",
-    "scan_parquet": "SELECT * FROM staff",
-    "empty_to_null": """
+        FROM job_runs"""
+
+STAFF_AS_STORED = "SELECT * FROM staff"
+
+SHEET_ROWS_EMPTY_AS_NULL = """
         SELECT sheet_path, row_number, nullif(id, '') AS id, nullif(first_name, '') AS first_name,
                nullif(second_name, '') AS second_name, nullif(floor, '') AS floor,
                nullif(start_date, '') AS start_date, nullif(active, '') AS active,
                nullif(badge, '') AS badge, nullif(rating, '') AS rating
-        FROM staff_sheets""",
-    "infer_types": """
+        FROM staff_sheets"""
+
+SHEET_ROWS_TYPED = """
         SELECT sheet_path, row_number, CAST(nullif(id, '') AS BIGINT) AS id,
                nullif(first_name, '') AS first_name, nullif(second_name, '') AS second_name,
                CAST(nullif(floor, '') AS DOUBLE) AS floor,
                CAST(nullif(start_date, '') AS TIMESTAMP) AS start_date,
                lower(nullif(active, '')) = 'true' AS active, nullif(badge, '') AS badge,
                CAST(nullif(rating, '') AS DOUBLE) AS rating
-        FROM staff_sheets""",
-    "sink_csv": "SELECT * FROM staff",
-    "project_columns": "SELECT id, first_name, second_name, floor FROM staff",
-    "concat_columns": "SELECT id, concat_ws(' ', first_name, second_name) AS name FROM staff",
-    "scale_column": "SELECT id, floor, floor * 21 AS scaled FROM staff",
-    "employee_report": REPORT_21,
-    "staff_stream_report": REPORT_21,
-    "current_roster": """
+        FROM staff_sheets"""
+
+EMPLOYEE_COLUMNS_OF_STAFF = "SELECT id, first_name, second_name, floor FROM staff"
+
+DISPLAY_NAMES = "SELECT id, concat_ws(' ', first_name, second_name) AS name FROM staff"
+
+SCALED_FLOORS = "SELECT id, floor, floor * 21 AS scaled FROM staff"
+
+LATEST_ROW_PER_EMPLOYEE = """
         SELECT id, first_name, second_name, floor, desk, dept, exported_at, source_file
         FROM (SELECT *, row_number() OVER (
                   PARTITION BY id
@@ -187,5 +197,35 @@ ORACLE_SQL: dict[str, str] = {
                            second_name DESC NULLS LAST, floor DESC NULLS LAST, desk DESC NULLS LAST,
                            dept DESC NULLS LAST) AS k
               FROM staff WHERE id IS NOT NULL)
-        WHERE k = 1""",
+        WHERE k = 1"""
+
+ORACLE_SQL: dict[str, str] = {
+    "row_count": STAFF_ROW_COUNT,
+    "column_mean": MEAN_STEPS_TO_DESK,
+    "reconcile_tables": CHECKS_FACTOR_20_AGAINST_21,
+    "snapshot_summary": SNAPSHOT_SUMMARIES,
+    "snapshot_reconcile": CHECKS_AGAINST_EACH_SNAPSHOT,
+    "report_row_diff": ROWS_DIFFERING_FROM_LATEST_SNAPSHOT,
+    "csv_roundtrip_audit": LOSSLESS_ROUND_TRIP_COUNTS,
+    "column_type_profile": COLUMN_TYPE_PROFILE,
+    "job_config_check": CONFIGURATION_ISSUES,
+    "seed_fanout_report": FANNED_OUT_SEED_REPORT,
+    "seed_record_quarantine": UNBOUND_SEED_RECORDS,
+    "demo_job_run": SEED_REPORT_21,
+    "fixture_tables_write": SEED_REPORT_21,
+    "seed_table": SEED_TABLE,
+    "etl_job": REPORT_21,
+    "report_test_job": CHECKS_AGAINST_LATEST_SNAPSHOT,
+    "job_restart_plan": JOBS_TO_RESTART,
+    "job_elapsed_report": ELAPSED_SECONDS_PER_RUN,
+    "scan_parquet": STAFF_AS_STORED,
+    "empty_to_null": SHEET_ROWS_EMPTY_AS_NULL,
+    "infer_types": SHEET_ROWS_TYPED,
+    "sink_csv": STAFF_AS_STORED,
+    "project_columns": EMPLOYEE_COLUMNS_OF_STAFF,
+    "concat_columns": DISPLAY_NAMES,
+    "scale_column": SCALED_FLOORS,
+    "employee_report": REPORT_21,
+    "staff_stream_report": REPORT_21,
+    "current_roster": LATEST_ROW_PER_EMPLOYEE,
 }
