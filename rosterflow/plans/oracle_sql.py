@@ -199,6 +199,8 @@ LATEST_ROW_PER_EMPLOYEE = """
               FROM staff WHERE id IS NOT NULL)
         WHERE k = 1"""
 
+
+# The reference SQL of each named query.
 ORACLE_SQL: dict[str, str] = {
     "row_count": STAFF_ROW_COUNT,
     "column_mean": MEAN_STEPS_TO_DESK,
