@@ -33,8 +33,16 @@ def single_file_glob(path: str) -> str:
 
 
 def _run(writer, trigger: dict | None):
+    """Start the query; return once what has landed so far is processed.
+
+    With ``availableNow`` (the default) the query then stops by itself.  With a
+    processing-time trigger it keeps running (stop it through
+    ``spark.streams``).
+    """
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    if not (trigger and "processingTime" in trigger):
+    if trigger and "processingTime" in trigger:
+        query.processAllAvailable()
+    else:
         query.awaitTermination()
     return query
 
