@@ -9,7 +9,9 @@ so seeding never swaps or silently alters values.
 
 Parsing uses Spark's VARIANT type: ``try_parse_json`` rejects malformed text
 and ``schema_of_variant`` reports the JSON kind of each value, all inside
-the JVM.
+the JVM.  A payload that repeats a key is ambiguous and is set aside as
+``not_json_object`` (unless the session allows duplicate keys in VARIANT
+parsing), rather than silently binding one of its values.
 """
 
 from __future__ import annotations
