@@ -86,3 +86,9 @@ def test_left_out_records_are_listed(spark, scratch):
     listed = {r.record_id: r.reason for r in spark.read.parquet(f"{scratch}/rejected").collect()}
     assert listed == {6: "wrong_type", 7: "wrong_type", 8: "wrong_type", 9: "not_json_object",
                       10: "not_json_object", 11: "not_json_object", 12: "wrong_type", 14: "wrong_type"}
+
+
+def test_repeated_key_is_set_aside(spark):
+    # made-up payload that names the id twice
+    records = spark.createDataFrame([(1, '{"id": 1, "id": 2, "floor": 3}')], "record_id bigint, payload string")
+    assert [tuple(r) for r in seed_quarantine(records).collect()] == [(1, "not_json_object")]
