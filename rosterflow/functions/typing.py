@@ -7,8 +7,8 @@ expressions evaluated by Spark (no Python on the rows), because Spark's own
 casts are too lenient for the purpose: they accept ``'1'`` as a boolean,
 ``'007'`` as 7 and ``'1d'`` as 1.0.
 
-Deciding the types needs one aggregate pass; only one row of flags reaches
-the driver.  Converting is a single ``select`` of casts.
+Deciding the types needs one aggregate pass over the unpivoted columns; one
+row per column reaches the driver.  Converting is a single ``select`` of casts.
 """
 
 from __future__ import annotations
