@@ -283,6 +283,23 @@ class Workbook:
             raise WorkbookError("corrupt", str(exc)) from exc
 
 
+def _count_rows(book: Workbook, name: str) -> int:
+    """Rows of a sheet holding at least one cell, read to the end without decoding values."""
+    part = book.sheet_part(name)
+    row_tag, cell_tag = book.m + "row", book.m + "c"
+    count = 0
+    try:
+        for _, elem in iterparse(book.zip.open(part), events=("end",)):
+            if elem.tag == row_tag:
+                if elem.find(cell_tag) is not None:
+                    count += 1
+                elem.clear()
+    except (zipfile.BadZipFile, zlib.error, ParseError, OSError, EOFError, ValueError,
+            NotImplementedError, RuntimeError) as exc:
+        raise WorkbookError("corrupt", str(exc)) from exc
+    return count
+
+
 def open_workbook(path: str, content: bytes) -> Workbook:
     """Open a workbook or raise ``WorkbookError`` with reason ``legacy_xls`` or ``corrupt``."""
     if is_legacy_xls(path, content):
@@ -404,7 +421,7 @@ def sheet_list_batches(batches, batch_rows: int = 2000):
                     book = open_workbook(path, contents[i].as_py())
                     found = []
                     for pos, name in enumerate(book.sheet_names(), start=1):
-                        n = sum(1 for row in book.rows(name) if row[2])
+                        n = _count_rows(book, name)
                         found.append((path, pos, name, n))
                 except WorkbookError:
                     continue
