@@ -110,6 +110,22 @@ def serial_to_timestamp(text: str, date1904: bool) -> str | None:
         return None
 
 
+def iso_to_timestamp(text: str) -> str | None:
+    """ISO 8601 date text (cells of type ``d``) as ``YYYY-MM-DD HH:MM:SS``, nearest second.
+
+    A zone offset, if any, is dropped: the wall-clock time is kept, as for
+    serial dates, which carry no zone.
+    """
+    try:
+        value = datetime.fromisoformat(text.strip())
+    except ValueError:
+        return None
+    value = value.replace(tzinfo=None)
+    if value.microsecond >= 500_000:
+        value += timedelta(seconds=1)
+    return value.replace(microsecond=0).isoformat(sep=" ")
+
+
 class Workbook:
     """An opened workbook: sheet list, shared strings and date styles."""
 
@@ -238,8 +254,11 @@ class Workbook:
                 text, out = ("true" if raw.strip() in ("1", "true") else "false"), "b"
             elif kind == "e":
                 text, out = None, None
-            elif kind in ("str", "d"):
+            elif kind == "str":
                 text, out = raw, "s"
+            elif kind == "d":
+                stamp = iso_to_timestamp(raw)
+                text, out = (stamp, "d") if stamp else (raw, "s")
             elif int(cell.get("s", "0")) in self.date_styles:
                 text, out = serial_to_timestamp(raw, self.date1904), "d"
             else:

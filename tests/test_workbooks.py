@@ -259,3 +259,13 @@ def test_some_types_fixed_the_rest_inferred(spark):
                           "start_date": "timestamp", "active": "boolean", "badge": "string", "rating": "string"}
     r = scan.rows.first()
     assert (r.id, r.rating, r.floor, r.active) == ("1", "1.5", 2, True)
+
+
+def test_iso_date_cells_become_timestamps():
+    assert xlsx.iso_to_timestamp("2024-01-02T03:04:05.6") == "2024-01-02 03:04:06"
+    assert xlsx.iso_to_timestamp("2024-01-02") == "2024-01-02 00:00:00"
+    assert xlsx.iso_to_timestamp("2024-01-02T03:04:05Z") == "2024-01-02 03:04:05"
+    assert xlsx.iso_to_timestamp("soon") is None
+    rows = [HEADER, [1, "a", "b", 2, ("iso_date", "2024-05-06T07:08:09"), True, "07", 1.5]]
+    out = list(xlsx._file_rows("p.xlsx", make_xlsx([("Import", rows)]), "Import", HEADER, True, with_kinds=True))
+    assert out[1][2][4] == "2024-05-06 07:08:09" and out[1][5][4] == "d"

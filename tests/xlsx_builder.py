@@ -63,6 +63,8 @@ def _cell(ref: str, spec, shared: list[str]) -> str:
         return f'<c r="{ref}" t="str"><f>{escape(spec[1])}</f><v>{escape(spec[2])}</v></c>'
     if kind == "date":
         return f'<c r="{ref}" s="{spec[2]}"><v>{spec[1]}</v></c>'
+    if kind == "iso_date":
+        return f'<c r="{ref}" t="d"><v>{spec[1]}</v></c>'
     if kind == "empty_styled":
         return f'<c r="{ref}" s="1"/>'
     raise ValueError(kind)
