@@ -26,6 +26,7 @@ from rosterflow.operators.report import project_columns as project
 from rosterflow.plans import jobs
 from rosterflow.sinks.csv import read_csv, sink_csv as write_csv
 from rosterflow.sources import seed, workbooks
+from rosterflow.sources.parquet import scan_parquet as read_parquet
 from rosterflow.workspace import fresh_dir
 
 FACTOR = 21
@@ -51,7 +52,7 @@ def _latest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staff export exactly as stored."""
-    return table(spark, tables_dir, "staff")
+    return read_parquet(spark, f"{tables_dir.rstrip('/')}/staff.parquet")
 
 
 def empty_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:

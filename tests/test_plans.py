@@ -50,7 +50,7 @@ def test_aggregates_are_partial_before_the_shuffle(spark, name):
 @pytest.mark.parametrize("name", sorted(n for n in dir(q) if not n.startswith("_")
                                         and n not in ("table", "spread_rows", "fresh_dir", "read_csv", "write_csv",
                                                       "report", "project", "scale", "concat", "blank_to_null",
-                                                      "infer", "type_profile", "annotations")
+                                                      "infer", "type_profile", "annotations", "read_parquet")
                                         and callable(getattr(q, n)) and getattr(q, n).__module__ == q.__name__))
 def test_python_runs_only_to_decode_workbooks(spark, name):
     plan = _plan(getattr(q, name)(spark, tables_dir("sf0.01")))
