@@ -26,6 +26,22 @@ def column_mean(df: DataFrame, column: str, alias: str | None = None) -> DataFra
     return df.agg(F.avg(F.col(column)).cast("double").alias(alias or f"avg_{column}"))
 
 
+def group_summary(df: DataFrame, group_by: str, mean_column: str, carry: Sequence[str] = (),
+                  alias: str | None = None) -> DataFrame:
+    """Row count and mean of one column per group, with columns constant within a group carried along.
+
+    Output: ``group_by``, the ``carry`` columns, ``row_count`` (repeats
+    counted) and ``avg_<mean_column>`` (NULLs ignored; NULL when a group
+    has no values).  One hash aggregate with a partial step per task, so a
+    group holding most rows costs one small state per task.
+    """
+    return df.groupBy(group_by).agg(
+        *[F.max(c).alias(c) for c in carry],
+        F.count(F.lit(1)).cast("bigint").alias("row_count"),
+        F.avg(F.col(mean_column)).cast("double").alias(alias or f"avg_{mean_column}"),
+    )
+
+
 def _check_rows(summary: Column, names: Sequence[str]) -> Column:
     """Array of (check_name, value) structs for an unpivot with ``inline``."""
     return F.array(*[

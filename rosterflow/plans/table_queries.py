@@ -143,11 +143,8 @@ def reconcile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and mean steps of each published snapshot."""
     snaps = table(spark, tables_dir, "report_snapshots")
-    return snaps.groupBy("snapshot_id").agg(
-        F.max("published_at").alias("published_at"),
-        F.count(F.lit(1)).cast("bigint").alias("row_count"),
-        F.avg("steps_to_desk").cast("double").alias("avg_steps_to_desk"),
-    )
+    # one publication time per snapshot, carried along with the summary
+    return checks.group_summary(snaps, "snapshot_id", "steps_to_desk", carry=("published_at",))
 
 
 def snapshot_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
