@@ -70,3 +70,12 @@ def test_multiset_audit(spark):
     b = spark.createDataFrame([(1, "a"), (2, ""), (3, "c")], schema)
     r = multiset_audit(a, b).first()
     assert (r.rows_in, r.rows_back, r.only_in_input, r.only_in_output) == (3, 3, 2, 2)
+
+
+def test_group_summary(spark):
+    from rosterflow.operators.checks import group_summary
+
+    df = spark.createDataFrame([(1, "t1", 10), (1, "t1", None), (1, "t1", 20), (2, "t2", None), (2, "t2", None)],
+                               "g bigint, at string, v bigint")
+    got = {r.g: (r.at, r.row_count, r.avg_v) for r in group_summary(df, "g", "v", carry=("at",)).collect()}
+    assert got == {1: ("t1", 3, 15.0), 2: ("t2", 2, None)}
