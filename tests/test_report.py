@@ -12,6 +12,7 @@ from rosterflow.sources.seed import seed_rows
 from tests.conftest import tables_dir
 from tests.helpers import as_multiset
 
+# The eight demo employee records and, below, their report at 21 steps per floor.
 SEED = [
     {"id": 1, "first_name": "Dan", "second_name": "Germain", "floor": 1},
     {"id": 2, "first_name": "Dan", "second_name": "Sommerville", "floor": 1},
