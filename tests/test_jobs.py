@@ -18,6 +18,7 @@ from tests.test_runs_and_config import CONFIG_SCHEMA
 from tests.test_seed import PAYLOADS
 from tests.test_workbooks import _books, _files
 
+# The eight demo employee records as JSON payloads.
 SEED_PAYLOADS = [
     (i, f'{{"id": {i}, "first_name": "{f}", "second_name": "{s}", "floor": {fl}}}')
     for i, f, s, fl in [(1, "Dan", "Germain", 1), (2, "Dan", "Sommerville", 1), (3, "Alex", "Ioannides", 2),
