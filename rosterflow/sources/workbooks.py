@@ -65,20 +65,24 @@ def list_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xls*",
 
 
 def balance_files(files: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
-    """Spread files over partitions of about ``target_bytes`` each, if they are not already.
+    """Spread files over partitions of about ``target_bytes`` each, unless the layout is fine already.
 
     Only the ``length`` column is aggregated to size the layout (one number
-    reaches the driver).  A ``binaryFile`` listing is already packed into
-    partitions of bounded size and is left as it is; a listing stored as a
-    table (a few row groups of file contents) is hash-partitioned on the
-    path, with at least one partition per task slot.
+    reaches the driver).  The existing layout is kept when it gives every
+    task slot work and its partitions average at most four times the
+    target, as a ``binaryFile`` listing (packed by size) or a well-written
+    table of file contents does; shuffling all file bytes to gain a little
+    parallelism would cost more than it saves.  A narrow or coarse listing
+    is hash-partitioned on the path into partitions of about the target
+    size, at least one per task slot.
     """
     total = files.agg(F.sum("length")).first()[0] or 0
-    needed = max(int(math.ceil(total / target_bytes)), task_slots(files.sparkSession), 1)
+    slots = task_slots(files.sparkSession)
     slim = files.select("path", "length", "content")
     current = partition_count(slim)
-    if current is not None and current >= needed:
+    if current is not None and current >= slots and total <= 4 * target_bytes * current:
         return slim
+    needed = max(int(math.ceil(total / target_bytes)), slots, 1)
     return slim.repartition(needed, "path")
 
 

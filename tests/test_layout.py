@@ -21,3 +21,19 @@ def test_narrow_scan_is_spread_and_wide_scan_is_not(spark, scratch):
 def test_shared_dir_follows_the_session_setting(spark):
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert rebase("s3a://b/x", shared_dir(spark)).startswith(shared_dir(spark) + "/b/x")
+
+
+def test_workbook_listing_is_reshuffled_only_when_narrow_or_coarse(spark):
+    from pyspark.sql import functions as F
+
+    from rosterflow.sources.workbooks import balance_files
+
+    rows = spark.range(64).select(F.concat(F.lit("f"), F.col("id").cast("string")).alias("path"),
+                                  F.lit(1000).cast("bigint").alias("length"),
+                                  F.lit(b"x").alias("content"))
+    narrow = rows.coalesce(1)
+    assert balance_files(narrow).rdd.getNumPartitions() == task_slots(spark)
+    wide = rows.repartition(task_slots(spark) * 2)
+    assert balance_files(wide).rdd.getNumPartitions() == task_slots(spark) * 2
+    coarse = rows.repartition(task_slots(spark))
+    assert balance_files(coarse, target_bytes=1000).rdd.getNumPartitions() == 64
