@@ -42,7 +42,7 @@ def group_summary(df: DataFrame, group_by: str, mean_column: str, carry: Sequenc
     )
 
 
-def _check_rows(summary: Column, names: Sequence[str]) -> Column:
+def _check_rows(names: Sequence[str]) -> Column:
     """Array of (check_name, value) structs for an unpivot with ``inline``."""
     return F.array(*[
         F.struct(F.lit(n).alias("check_name"), F.col(f"`{n}`").cast("double").alias("value"))
@@ -68,7 +68,7 @@ def table_checks(df: DataFrame, mean_columns: Sequence[str], expected_columns: S
         F.lit(unexpected).alias("unexpected_columns"),
     ]
     summary = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
-    return summary.select(*group_by, F.inline(_check_rows(summary, names)))
+    return summary.select(*group_by, F.inline(_check_rows(names)))
 
 
 def _passed(rel_tol: float) -> Column:
