@@ -47,11 +47,12 @@ def test_aggregates_are_partial_before_the_shuffle(spark, name):
             or "Generate" in segment, (name, segment[:400])
 
 
-@pytest.mark.parametrize("name", sorted(n for n in dir(q) if not n.startswith("_")
-                                        and n not in ("table", "spread_rows", "fresh_dir", "read_csv", "write_csv",
-                                                      "report", "project", "scale", "concat", "blank_to_null",
-                                                      "infer", "type_profile", "annotations", "read_parquet")
-                                        and callable(getattr(q, n)) and getattr(q, n).__module__ == q.__name__))
+# every named query: the functions defined in the query module, except its table reader
+NAMED_QUERIES = sorted(n for n in dir(q) if not n.startswith("_") and n != "table"
+                       and callable(getattr(q, n)) and getattr(q, n).__module__ == q.__name__)
+
+
+@pytest.mark.parametrize("name", NAMED_QUERIES)
 def test_python_runs_only_to_decode_workbooks(spark, name):
     plan = _plan(getattr(q, name)(spark, tables_dir("sf0.01")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
