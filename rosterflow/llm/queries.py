@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import packing, token_counts, word_bpe
+from rosterflow.llm import digest_index, language_id, packing, token_counts, word_bpe
 from rosterflow.llm.pretokens import tokenizer_file
+from rosterflow.workspace import fresh_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
@@ -43,3 +44,21 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the equal document that stays and the size of their group."""
+    index = digest_index.DigestIndex(spark, fresh_dir(spark, "digest-index"))
+    found = digest_index.exact_duplicates(documents(spark, folder), index)
+    return found.select("doc_id", "keep_id", "group_size", "kept",
+                        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them, chosen by id, is never trained on."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score",
+                        "rejected")
