@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import digest_index, language_id, packing, token_counts, word_bpe
+from rosterflow.llm import digest_index, language_id, near_duplicates, packing, token_counts, word_bpe
 from rosterflow.llm.pretokens import tokenizer_file
 from rosterflow.workspace import fresh_dir
 
@@ -62,3 +62,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language_id.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score",
                         "rejected")
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates of every document, and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_classes(documents(spark, folder))
