@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import digest_index, language_id, near_duplicates, packing, token_counts, word_bpe
+from rosterflow.llm import digest_index, host_quality, language_id, near_duplicates, packing, token_counts
+from rosterflow.llm import url_verdicts, word_bpe
 from rosterflow.llm.pretokens import tokenizer_file
 from rosterflow.workspace import fresh_dir
 
@@ -67,3 +68,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates of every document, and whether it is the one that stays."""
     return near_duplicates.near_duplicate_classes(documents(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and the verdict of the rules and of its source."""
+    return host_quality.judge(documents(spark, folder))
+
+
+# (action, host with all its subdomains, start of the path)
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the URL of every page, by the longest rule that fits, else by its host's links."""
+    return url_verdicts.judge_urls(pages(spark, folder), URL_RULES)
