@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm import digest_index, host_quality, language_id, near_duplicates, packing, token_counts
-from rosterflow.llm import url_verdicts, word_bpe
+from rosterflow.llm import page_text, url_verdicts, warc, word_bpe
 from rosterflow.llm.pretokens import tokenizer_file
 from rosterflow.workspace import fresh_dir
 
@@ -87,3 +87,15 @@ URL_RULES = [
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the URL of every page, by the longest rule that fits, else by its host's links."""
     return url_verdicts.judge_urls(pages(spark, folder), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it comes back from the web archives it was written to."""
+    path = fresh_dir(spark, "archives")
+    warc.write_archive(pages(spark, folder), path)
+    return warc.captured_pages(warc.read_records(spark, path))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without what surrounds it."""
+    return page_text.main_texts(pages(spark, folder))
