@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.staging import attach_groups, staged, text_of
+from rosterflow.llm.staging import attach_groups, staged, text_of, without_ids
 
 
 class DigestIndex:
@@ -64,3 +64,15 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id"
     # the row number tells repeats of the kept row apart; a known text's row may come from an earlier batch
     kept = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("row") == F.col("keep_row"))
     return decided.select(F.col("id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "digest")
+
+
+def distinct_documents(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns; rows without an id stay."""
+    verdicts = staged(exact_duplicates(docs, index, id_col, text_col), "verdicts")
+    by_id = staged(verdicts.groupBy(id_col).agg(F.count("*").alias("rows"), F.count_if("kept").alias("kept_rows")),
+                   "verdicts-by-id")
+    once = without_ids(docs, by_id.where("rows > 1 OR kept_rows = 0"), id_col)
+    # where an id repeats, the text decides which of its rows stay
+    repeated = verdicts.where("kept").join(by_id.where("rows > 1"), id_col, "left_semi").select(id_col, "digest")
+    same_row = (docs[id_col] == repeated[id_col]) & (F.unhex(F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)) == repeated["digest"])
+    return once.unionByName(docs.join(repeated, same_row, "left_semi").dropDuplicates([id_col, text_col]))

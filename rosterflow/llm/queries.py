@@ -47,6 +47,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+# Reference SQL for exact_duplicates.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the equal document that stays and the size of their group."""
     index = digest_index.DigestIndex(spark, fresh_dir(spark, "digest-index"))
