@@ -27,9 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _settled(edges: DataFrame) -> bool:
     """Whether every node hangs on one root, and no root on another."""
-    hung = edges.groupBy("a").count()
-    roots = edges.select(F.col("b").alias("a")).distinct()
-    return hung.where("count > 1").isEmpty() and hung.join(roots, "a", "left_semi").isEmpty()
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hung"), F.lit(0).alias("root")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("hung"), F.lit(1).alias("root")))
+    return ends.groupBy("node").agg(F.sum("hung").alias("hung"), F.max("root").alias("root")).where(
+        "hung + root > 1").isEmpty()
 
 
 def _star(edges: DataFrame, larger_only: bool) -> DataFrame:
