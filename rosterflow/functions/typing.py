@@ -22,10 +22,10 @@ from pyspark.sql.types import StringType
 # Candidate types in order of preference, with the full-match form of each.
 TYPE_ORDER = ("boolean", "bigint", "double", "timestamp")
 FORMS = {
-    "boolean": r"^(?i:true|false)$",
-    "bigint": r"^-?(0|[1-9][0-9]*)$",
-    "double": r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$",
-    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$",
+    "boolean": r"^(?i:true|false)\z",
+    "bigint": r"^-?(0|[1-9][0-9]*)\z",
+    "double": r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z",
 }
 SPARK_TYPES = {
     "boolean": "boolean",
@@ -39,9 +39,9 @@ SPARK_TYPES = {
 def value_fits(value: Column, type_name: str) -> Column:
     """True when a non-NULL text value has the form of ``type_name``."""
     fits = value.rlike(FORMS[type_name])
-    if type_name == "bigint":
-        # the form alone admits 20-digit numbers; keep to 64 bits
-        fits = fits & value.try_cast("bigint").isNotNull()
+    if type_name in ("bigint", "timestamp"):
+        # the form alone admits 20-digit numbers and the 30th of February
+        fits = fits & value.try_cast(SPARK_TYPES[type_name]).isNotNull()
     return fits
 
 

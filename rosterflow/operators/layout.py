@@ -12,33 +12,3 @@ def task_slots(spark: SparkSession) -> int:
     except Exception:
         # sessions without a SparkContext (Spark Connect) expose only the SQL settings
         return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def partition_count(df: DataFrame) -> int | None:
-    """Partitions of a plan without shuffles, or ``None`` where the session cannot tell."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return None
-
-
-def spread_rows(scan: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a narrow scan over at least ``min_partitions`` partitions.
-
-    A Parquet file is split only at row-group boundaries, so a dataset of a
-    few large row groups is read by a few tasks, and everything that runs in
-    the same stage (regular expressions, JSON parsing, CSV encoding) runs in
-    those few tasks too.  When the scan would keep at most a quarter of the
-    task slots busy, one round-robin shuffle spreads the rows over all of
-    them.  Any wider scan is returned unchanged: shuffling a large input to
-    gain a little parallelism costs more than it saves, and at scale every
-    input is wide.
-
-    Call it on a scan or a plan without shuffles: counting the partitions of
-    a plan with a shuffle would run that shuffle.
-    """
-    target = min_partitions or task_slots(scan.sparkSession)
-    current = partition_count(scan)
-    if current is None or current * 4 > target:
-        return scan
-    return scan.repartition(target)

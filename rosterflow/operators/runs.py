@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,3 +47,32 @@ def job_restart_plan(runs: DataFrame) -> DataFrame:
         last["attempt"].alias("attempt"),
         (last["attempt"] + F.lit(1)).alias("next_attempt"),
     )
+
+
+def output_clashes(runs: DataFrame, config: DataFrame) -> DataFrame:
+    """Finished runs during which other runs began writing to the same output path.
+
+    Output: ``run_id, job_name, output_path, started_at, ended_at`` and
+    ``clashes``, the number of runs that started at or after the run's start
+    and before its end.  Repeated log rows count once; runs of jobs without
+    configuration are left out.
+
+    Starts and ends are merged into one timeline per output path, on which a
+    running count of starts gives each run's clashes as a difference, so no
+    pairs of runs are made.
+    """
+    paths = config.select("job_name", "output_path")
+    known = (runs.select("run_id", "job_name", "started_at", "ended_at").distinct().join(paths, "job_name"))
+    starts = known.groupBy("output_path", F.col("started_at").alias("at")).agg(F.count("*").alias("starts"))
+    ends = known.where("ended_at IS NOT NULL").select("output_path", F.col("ended_at").alias("at")).distinct()
+    timeline = starts.unionByName(ends.withColumn("starts", F.lit(0))).groupBy("output_path", "at").agg(
+        F.sum("starts").alias("starts"))
+    earlier = Window.partitionBy("output_path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    before = timeline.select("output_path", "at", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("before"))
+    at_start = before.select("output_path", F.col("at").alias("started_at"), F.col("before").alias("from_start"))
+    at_end = before.select("output_path", F.col("at").alias("ended_at"), F.col("before").alias("from_end"))
+    # the run itself is among the starts from its own start on
+    return (known.where("ended_at > started_at").join(at_start, ["output_path", "started_at"])
+            .join(at_end, ["output_path", "ended_at"])
+            .withColumn("clashes", F.col("from_end") - F.col("from_start") - 1).where("clashes > 0")
+            .select("run_id", "job_name", "output_path", "started_at", "ended_at", "clashes"))

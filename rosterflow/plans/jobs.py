@@ -23,11 +23,15 @@ from rosterflow.operators.report import REPORT_COLUMNS, employee_report
 from rosterflow.sinks.csv import overlapping_inputs, read_csv, sink_csv
 from rosterflow.sinks.parquet import sink_parquet
 from rosterflow.sources.seed import seed_employees
-from rosterflow.sources.workbooks import IMPORT_HEADER, scan_excel
+from rosterflow.sources.workbooks import IMPORT_HEADER, IMPORT_TYPES, scan_excel
 from rosterflow.workspace import checkpointed, rebase
 
 log = logging.getLogger("rosterflow.jobs")
 
+# From the staff rows and the job's steps per floor to the table that the job writes.
+Transform = Callable[[DataFrame, int], DataFrame]
+
+
 class ChecksFailed(AssertionError):
     """A validation job found checks that did not pass."""
 
@@ -65,12 +69,13 @@ def write_table(df: DataFrame, path: str, output_format: str, *, stage_overlap:
 
 
 def etl_job(spark: SparkSession, config: DataFrame, job_name: str, staff: str | DataFrame,
-            output_root: str | None = None) -> DataFrame:
-    """Staff export to steps-to-desk report, written where the job's configuration says.
+            output_root: str | None = None, transform: Transform = employee_report) -> DataFrame:
+    """Staff export to a report, written where the job's configuration says.
 
-    Reads every staff row with its stored schema, applies the configured
-    factor and writes CSV (header row, lossless settings) to the configured
-    output path, replacing it.  An unknown job or a NULL factor fails before
+    Reads every staff row with its stored schema, hands the rows and the
+    configured factor to ``transform`` (by default the steps-to-desk report)
+    and writes the result in the configured format to the configured output
+    path, replacing it.  An unknown job or a NULL factor fails before
     any data is read; an output path that holds input files is refused.
     Returns the report as written.
     """
@@ -78,7 +83,7 @@ def etl_job(spark: SparkSession, config: DataFrame, job_name: str, staff: str |
         settings = job_settings(config, job_name)
         factor = require_factor(settings)
         source = spark.read.parquet(staff) if isinstance(staff, str) else staff
-        report = employee_report(source, factor)
+        report = transform(source, factor)
         out = rebase(settings.output_path, output_root)
         return write_table(report, out, settings.output_format)
 
@@ -150,7 +155,7 @@ def report_from_workbooks(spark: SparkSession, files: DataFrame, output_dir: str
     back to its sheet row.  The rejection list goes to
     ``<output_dir>_rejected``.
     """
-    scan = scan_excel(files, sheet=sheet)
+    scan = scan_excel(files, sheet=sheet, types=IMPORT_TYPES)
     report = employee_report(scan.rows, steps_per_floor, keep=("path", "row_number"))
     written = write_table(report, output_dir, "csv")
     rejected = write_table(scan.rejected, output_dir.rstrip("/") + "_rejected", "csv")
@@ -214,16 +219,10 @@ def validation_job(spark: SparkSession, config: DataFrame, job_name: str, source
         return written
 
 
-# Jobs runnable by exact name, with the kind of input each one reads.
+# Jobs with a runner of their own; every other configured job derives a table from the staff export.
 JobRunner = Callable[..., object]
 JOBS: dict[str, JobRunner] = {
     "demo_job": demo_job,
-    "staff_report": etl_job,
-    "staff_report_b": etl_job,
-    "tower_b_report": etl_job,
-    "basement_report": etl_job,
-    "nightly_report": etl_job,
-    "legacy_export": etl_job,
     "workbook_import": workbook_import_job,
     "annex_report": workbook_report_job,
     "fixture_refresh": fixture_job,
@@ -237,11 +236,16 @@ JOB_INPUTS = {
 }
 
 
-def run_job(spark: SparkSession, config: DataFrame, job_name: str, source, output_root: str | None = None):
-    """Dispatch a job by exact name; an unknown name fails the run."""
-    runner = JOBS.get(job_name)
-    if runner is None:
-        raise KeyError(f"unknown job {job_name!r}")
+def run_job(spark: SparkSession, config: DataFrame, job_name: str, source, output_root: str | None = None,
+            transform: Transform | None = None):
+    """Run the configured job of exactly this name; an unknown name fails the run.
+
+    With ``transform`` any configured job writes what the transform makes of
+    the staff rows.
+    """
+    if transform is not None:
+        return etl_job(spark, config, job_name, source, output_root=output_root, transform=transform)
+    runner = JOBS.get(job_name, etl_job)
     return runner(spark, config, job_name, source, output_root=output_root)
 
 

@@ -200,6 +200,23 @@ LATEST_ROW_PER_EMPLOYEE = """
         WHERE k = 1"""
 
 
+# Staff rows and mean steps to desk of every department at a factor of 25.
+STEPS_BY_DEPARTMENT = """
+SELECT dept, count(*) AS staff_rows, avg(CAST(floor AS BIGINT) * 25) AS avg_steps_to_desk
+FROM staff GROUP BY dept
+"""
+
+# Finished runs with the number of other runs that began on their output path before they ended.
+OUTPUT_CLASHES = """
+WITH runs AS (
+    SELECT DISTINCT run_id, job_name, output_path, started_at, ended_at
+    FROM job_runs JOIN job_config USING (job_name))
+SELECT a.run_id, a.job_name, a.output_path, a.started_at, a.ended_at, count(*) AS clashes
+FROM runs a JOIN runs b ON a.output_path = b.output_path AND a.run_id <> b.run_id
+     AND b.started_at >= a.started_at AND b.started_at < a.ended_at
+GROUP BY ALL
+"""
+
 # The reference SQL of each named query.
 ORACLE_SQL: dict[str, str] = {
     "row_count": STAFF_ROW_COUNT,
@@ -230,4 +247,6 @@ ORACLE_SQL: dict[str, str] = {
     "employee_report": REPORT_21,
     "staff_stream_report": REPORT_21,
     "current_roster": LATEST_ROW_PER_EMPLOYEE,
+    "custom_job_run": STEPS_BY_DEPARTMENT,
+    "output_clash_audit": OUTPUT_CLASHES,
 }

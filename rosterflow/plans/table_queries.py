@@ -19,7 +19,6 @@ from rosterflow.functions.text import empty_to_null as blank_to_null
 from rosterflow.functions.typing import column_type_profile as type_profile
 from rosterflow.functions.typing import infer_types as infer
 from rosterflow.operators import checks, config, roster, runs
-from rosterflow.operators.layout import spread_rows
 from rosterflow.operators.report import EMPLOYEE_COLUMNS, REPORT_COLUMNS
 from rosterflow.operators.report import employee_report as report
 from rosterflow.operators.report import project_columns as project
@@ -33,14 +32,9 @@ FACTOR = 21
 SHEET_COLUMNS = list(workbooks.IMPORT_HEADER)
 
 
-def table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One table of the folder, read with its stored schema.
-
-    ``spread`` is for CPU-heavy queries: it spreads a scan that yields fewer
-    partitions than task slots (see ``spread_rows``).
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_rows(df) if spread else df
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the folder, read with its stored schema."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def _latest_snapshot(snapshots: DataFrame) -> DataFrame:
@@ -62,12 +56,12 @@ def empty_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed sheet rows with each text column converted to its narrowest type."""
-    return infer(table(spark, tables_dir, "staff_sheets", spread=True), SHEET_COLUMNS)
+    return infer(table(spark, tables_dir, "staff_sheets"), SHEET_COLUMNS)
 
 
 def column_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chosen type and filled / empty / NULL counts of each landed sheet column."""
-    return type_profile(table(spark, tables_dir, "staff_sheets", spread=True), SHEET_COLUMNS)
+    return type_profile(table(spark, tables_dir, "staff_sheets"), SHEET_COLUMNS)
 
 
 # --- seed records -------------------------------------------------------------
@@ -171,7 +165,7 @@ def report_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staff export written as lossless CSV and read back."""
-    staff = table(spark, tables_dir, "staff", spread=True)
+    staff = table(spark, tables_dir, "staff")
     out = write_csv(staff, fresh_dir(spark, "sink_csv"), lossless=True)
     return read_csv(spark, out, staff.schema, lossless=True)
 
@@ -186,7 +180,7 @@ def sink_csv_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_roundtrip_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in, rows back and rows lost either way for a lossless CSV round trip."""
-    staff = table(spark, tables_dir, "staff", spread=True)
+    staff = table(spark, tables_dir, "staff")
     out = write_csv(staff, fresh_dir(spark, "csv_roundtrip"), lossless=True)
     back = read_csv(spark, out, staff.schema, lossless=True)
     return checks.multiset_audit(staff, back)
@@ -212,7 +206,7 @@ def job_elapsed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The configured ``staff_report`` job, run into a sandbox folder."""
     return jobs.etl_job(spark, table(spark, tables_dir, "job_config"), "staff_report",
-                        table(spark, tables_dir, "staff", spread=True), output_root=fresh_dir(spark, "etl_job"))
+                        table(spark, tables_dir, "staff"), output_root=fresh_dir(spark, "etl_job"))
 
 
 def demo_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,6 +222,23 @@ def fixture_tables_write(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      fresh_dir(spark, "fixtures"), FACTOR)
 
 
+def steps_by_department(staff: DataFrame, steps_per_floor: int) -> DataFrame:
+    """Staff rows and mean steps to desk of every department; NULL is a department of its own."""
+    return staff.groupBy("dept").agg(F.count("*").alias("staff_rows"),
+                                     F.avg(scale("floor", steps_per_floor)).alias("avg_steps_to_desk"))
+
+
+def custom_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The configured ``nightly_report`` job with a transform of its own, run into a sandbox folder."""
+    return jobs.run_job(spark, table(spark, tables_dir, "job_config"), "nightly_report", table(spark, tables_dir, "staff"),
+                        output_root=fresh_dir(spark, "custom_job"), transform=steps_by_department)
+
+
+def output_clash_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job runs during which another run began writing to the same output path."""
+    return runs.output_clashes(table(spark, tables_dir, "job_runs"), table(spark, tables_dir, "job_config"))
+
+
 # --- workbooks --------------------------------------------------------------------
 
 def workbook_sheet_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,8 +267,13 @@ def scan_excel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_excel_connector_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Import-sheet rows typed by stored cell kind, as a cell-typed Excel reader gives them."""
-    return workbooks.scan_excel_cell_types(table(spark, tables_dir, "workbooks")).rows
+    """Import-sheet rows typed by stored cell kind, as a cell-typed Excel reader gives them.
+
+    The rejected files are written, with path, length and reason, to a fresh folder.
+    """
+    scan = workbooks.scan_excel_cell_types(table(spark, tables_dir, "workbooks"))
+    scan.rejected.write.parquet(fresh_dir(spark, "cell_types_rejected"))
+    return scan.rows
 
 
 def workbook_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:

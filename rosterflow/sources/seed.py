@@ -82,21 +82,18 @@ def seed_employees(records: DataFrame, payload: str = "payload", keep: tuple[str
     return _rows_where(bound, F.col("reason").isNull(), [*keep, "id", "first_name", "second_name", "floor"])
 
 
-# Copies generated from one (record, chunk) row; larger fan-outs are spread as chunks first.
+# Copies generated from one (record, chunk) row.
 FANOUT_CHUNK = 1024
 
 
 def _fan_out(kept: DataFrame, copies: int) -> DataFrame:
     """``kept`` with a ``copy`` column 0..copies-1, generated inside the tasks.
 
-    Up to ``FANOUT_CHUNK`` copies come from one ``explode``.  A larger
-    fan-out first explodes each record into chunks, spreads those small
-    (record, chunk) rows round-robin over the task slots and then generates
-    each chunk's copies where it landed, so the output is written by every
-    task instead of the few that read the seed records.
+    Each record is first exploded into chunks; these small (record, chunk)
+    rows are spread round-robin over the task slots, and each chunk's copies
+    are generated where it landed.  So every task writes a share of the
+    output, not just the few that read the seed records.
     """
-    if copies <= FANOUT_CHUNK:
-        return kept.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     chunks = -(-copies // FANOUT_CHUNK)
     pieces = (kept.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
               .repartition(task_slots(kept.sparkSession)))

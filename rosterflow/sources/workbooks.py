@@ -14,7 +14,7 @@ Scale notes:
 * Catalyst cannot push filters into the decode, so the sheet choice is a
   parameter of the decode step itself, and unneeded columns (sizes, times)
   are dropped before it;
-* typed scans decode once and checkpoint the cell rows to the shared folder,
+* typed scans decode once and store the cell rows in the shared folder,
   so type inference and conversion read the decoded rows, not the files.
 """
 
@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.typing import apply_types, decide_types
-from rosterflow.operators.layout import partition_count, task_slots
+from rosterflow.operators.layout import task_slots
 from rosterflow.sources import xlsx
-from rosterflow.workspace import checkpointed
+from rosterflow.workspace import stored
 
 # Header row every Import sheet must carry (trimmed, lower-cased), in order.
 IMPORT_HEADER = ("id", "first_name", "second_name", "floor", "start_date", "active", "badge", "rating")
@@ -65,25 +65,16 @@ def list_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xls*",
 
 
 def balance_files(files: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
-    """Spread files over partitions of about ``target_bytes`` each, unless the layout is fine already.
+    """Spread files over partitions of about ``target_bytes`` each.
 
     Only the ``length`` column is aggregated to size the layout (one number
-    reaches the driver).  The existing layout is kept when it gives every
-    task slot work and its partitions average at most four times the
-    target, as a ``binaryFile`` listing (packed by size) or a well-written
-    table of file contents does; shuffling all file bytes to gain a little
-    parallelism would cost more than it saves.  A narrow or coarse listing
-    is hash-partitioned on the path into partitions of about the target
-    size, at least one per task slot.
+    reaches the driver).  Files are dealt by a hash of the path, over at
+    least one partition per task slot.  Decoding a workbook takes far longer
+    than moving it.
     """
     total = files.agg(F.sum("length")).first()[0] or 0
-    slots = task_slots(files.sparkSession)
-    slim = files.select("path", "length", "content")
-    current = partition_count(slim)
-    if current is not None and current >= slots and total <= 4 * target_bytes * current:
-        return slim
-    needed = max(int(math.ceil(total / target_bytes)), slots, 1)
-    return slim.repartition(needed, "path")
+    needed = max(math.ceil(total / target_bytes), task_slots(files.sparkSession))
+    return files.select("path", "length", "content").repartition(needed, "path")
 
 
 def decode_sheet(files: DataFrame, sheet: str | None = "Import",
@@ -195,14 +186,13 @@ def scan_excel(files: DataFrame, sheet: str | None = "Import", header: bool = Tr
     ``strict`` fails the read on the first rejected file instead of listing
     it.
 
-    The decoded cell rows are checkpointed (reliably, to the shared
-    checkpoint folder) because naming, inference and conversion all read
+    The decoded cell rows are stored as Parquet in the shared folder, because naming, inference and conversion all read
     them.
     """
     expected = list(expected_header) if (header and expected_header is not None) else None
     decoded = decode_sheet(files, sheet, expected, with_rows=True)
     if checkpoint:
-        decoded = checkpointed(decoded)
+        decoded = stored(decoded, "sheets")
     rejected = quarantine(files, sheet, expected, decoded=decoded)
     if strict:
         first = rejected.orderBy("path").first()
@@ -251,7 +241,7 @@ def scan_excel_cell_types(files: DataFrame, sheet: str = "Import",
     names = list(expected_header)
     decoded = decode_sheet(files, sheet, names, with_rows=True, with_kinds=True)
     if checkpoint:
-        decoded = checkpointed(decoded)
+        decoded = stored(decoded, "sheets")
     rejected = quarantine(files, sheet, names, decoded=decoded)
     data = decoded.where(~F.col("is_header") & F.col("reason").isNull()).select(
         "path", "row_number",

@@ -97,16 +97,19 @@ def serial_to_timestamp(text: str, date1904: bool) -> str | None:
         return None
     if date1904:
         base = datetime(1904, 1, 1)
+    elif not days.is_finite():
+        return None
     elif days < 60:
         # the 1900 system counts a 29 February 1900 that never existed
         base = datetime(1899, 12, 31)
     else:
         base = datetime(1899, 12, 30)
-    seconds = int((days * 86400).quantize(Decimal(1), rounding=ROUND_HALF_UP))
     try:
+        seconds = int((days * 86400).quantize(Decimal(1), rounding=ROUND_HALF_UP))
         # isoformat pads the year to four digits, which strftime does not do everywhere
         return (base + timedelta(seconds=seconds)).isoformat(sep=" ")
-    except OverflowError:
+    except (OverflowError, InvalidOperation, ValueError):
+        # no date at all, or beyond the year 9999
         return None
 
 
@@ -154,7 +157,7 @@ class Workbook:
         except WorkbookError:
             raise
         except (zipfile.BadZipFile, zlib.error, KeyError, ParseError, OSError, EOFError, ValueError,
-                NotImplementedError, RuntimeError) as exc:
+                NotImplementedError, RuntimeError, AttributeError) as exc:
             raise WorkbookError("corrupt", str(exc)) from exc
 
     def _office_document(self) -> str:

@@ -56,6 +56,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back.
+
+    Like ``checkpointed``, but later steps read only the columns and rows
+    they need.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """Return a new, unused folder path under the shared folder."""
     return f"{shared_dir(spark)}/rosterflow/{label}/{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from rosterflow.sinks.csv import OutputOverlapsInput, read_csv, sink_csv
+from rosterflow.sinks.parquet import sink_parquet
 from tests.helpers import as_multiset
 
 SCHEMA = "k bigint, v string, t timestamp_ntz"
@@ -99,3 +100,21 @@ def test_empty_table_round_trips(spark, scratch):
     texts = [open(p, encoding="utf-8").read() for p in _parts(f"{scratch}/o")]
     assert texts == ["k,v,t\n"]
     assert read_csv(spark, f"{scratch}/o", df.schema, lossless=True).count() == 0
+
+
+@pytest.mark.parametrize("name", ["with space", "100%", "a#b", "a%20b"])
+def test_refuses_to_overwrite_input_whose_path_needs_encoding(spark, scratch, name):
+    src = f"{scratch}/{name}/data"
+    spark.range(3).write.parquet(src)
+    df = spark.read.parquet(src)
+    for sink in (sink_csv, sink_parquet):
+        with pytest.raises(OutputOverlapsInput):
+            sink(df, src)
+    assert spark.read.parquet(src).count() == 3
+
+
+def test_one_column_table_keeps_null_and_empty_rows(spark, scratch):
+    df = spark.createDataFrame([(None,), ("a",), ("",)], "v string")
+    sink_csv(df, f"{scratch}/o", lossless=True)
+    back = read_csv(spark, f"{scratch}/o", df.schema, lossless=True)
+    assert as_multiset(back.collect()) == as_multiset(df.collect())

@@ -148,3 +148,14 @@ def test_workbook_report_job_uses_the_configured_sheet_and_factor(spark, scratch
     written, rejected = jobs.run_job(spark, config, "annex_report", _files(spark, _books()), output_root=scratch)
     got = {(r.path, r.row_number): r.steps_to_desk for r in written.collect()}
     assert got[("in/a.xlsx", 2)] == 3 * 19 and rejected.count() == 6
+
+
+def test_any_configured_job_runs_with_a_transform_from_outside(spark, scratch):
+    rows = [("Own Job ", None, "s3a://lake/own", 3, None, "parquet")]
+    config = spark.createDataFrame(rows, CONFIG_SCHEMA)
+    out = jobs.run_job(spark, config, "Own Job ", _staff(spark), output_root=scratch,
+                       transform=lambda staff, factor: staff.selectExpr("desk", f"floor * {factor} AS steps"))
+    assert as_multiset(out.collect()) == as_multiset([("x", 6), ("x", 6), ("y", None)])
+    assert jobs.run_job(spark, config, "Own Job ", _staff(spark), output_root=scratch).columns == ["id", "name", "steps_to_desk"]
+    with pytest.raises(KeyError):
+        jobs.run_job(spark, config, "own job", _staff(spark), output_root=scratch)

@@ -1,29 +1,17 @@
-"""Partition layout: narrow scans are spread, wide ones are left alone."""
+"""Partition layout and the shared folder."""
 
 from __future__ import annotations
 
-from rosterflow.operators.layout import spread_rows, task_slots
+from rosterflow.operators.layout import task_slots
 from rosterflow.workspace import rebase, shared_dir
 
 
-def test_narrow_scan_is_spread_and_wide_scan_is_not(spark, scratch):
-    spark.range(1000).coalesce(1).write.parquet(f"{scratch}/narrow")
-    spark.range(1000).repartition(16).write.parquet(f"{scratch}/wide")
-    narrow = spark.read.parquet(f"{scratch}/narrow")
-    assert narrow.rdd.getNumPartitions() == 1
-    spread = spread_rows(narrow)
-    assert spread.rdd.getNumPartitions() == task_slots(spark)
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    wide = spark.read.parquet(f"{scratch}/wide")
-    assert spread_rows(wide, min_partitions=2) is wide
-
-
 def test_shared_dir_follows_the_session_setting(spark):
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert rebase("s3a://b/x", shared_dir(spark)).startswith(shared_dir(spark) + "/b/x")
 
 
-def test_workbook_listing_is_reshuffled_only_when_narrow_or_coarse(spark):
+def test_workbook_listing_is_dealt_by_size_whatever_its_layout(spark):
     from pyspark.sql import functions as F
 
     from rosterflow.sources.workbooks import balance_files
@@ -31,9 +19,6 @@ def test_workbook_listing_is_reshuffled_only_when_narrow_or_coarse(spark):
     rows = spark.range(64).select(F.concat(F.lit("f"), F.col("id").cast("string")).alias("path"),
                                   F.lit(1000).cast("bigint").alias("length"),
                                   F.lit(b"x").alias("content"))
-    narrow = rows.coalesce(1)
-    assert balance_files(narrow).rdd.getNumPartitions() == task_slots(spark)
-    wide = rows.repartition(task_slots(spark) * 2)
-    assert balance_files(wide).rdd.getNumPartitions() == task_slots(spark) * 2
-    coarse = rows.repartition(task_slots(spark))
-    assert balance_files(coarse, target_bytes=1000).rdd.getNumPartitions() == 64
+    for layout in (rows.coalesce(1), rows.repartition(task_slots(spark) * 2)):
+        assert balance_files(layout).rdd.getNumPartitions() == task_slots(spark)
+        assert balance_files(layout, target_bytes=1000).rdd.getNumPartitions() == 64

@@ -269,3 +269,9 @@ def test_iso_date_cells_become_timestamps():
     rows = [HEADER, [1, "a", "b", 2, ("iso_date", "2024-05-06T07:08:09"), True, "07", 1.5]]
     out = list(xlsx._file_rows("p.xlsx", make_xlsx([("Import", rows)]), "Import", HEADER, True, with_kinds=True))
     assert out[1][2][4] == "2024-05-06 07:08:09" and out[1][5][4] == "d"
+
+
+def test_impossible_serial_dates_are_no_dates():
+    for text in ("1e30", "-1e9", "NaN", "Infinity", "99999999999"):
+        assert xlsx.serial_to_timestamp(text, False) is None
+        assert xlsx.serial_to_timestamp(text, True) is None
