@@ -80,6 +80,8 @@ class LanguageModel:
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word by language."""
+        if not self.languages:
+            return np.zeros((len(words), 0))
         hashes, inside, owner = _hashed(words)
         result = np.zeros((len(hashes[0]), len(self.languages)))
         open_ = np.flatnonzero(inside)
