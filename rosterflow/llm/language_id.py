@@ -24,7 +24,7 @@ from rosterflow.llm.staging import staged, text_of
 ORDER = 5
 UNKNOWN = "und"
 # About so many training documents are drawn from each language; all, if it has fewer.
-SAMPLE_PER_LANGUAGE = 1000
+SAMPLE_PER_LANGUAGE = 500
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _find_words = regex.compile(r"\p{L}+").findall
@@ -140,15 +140,15 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf("language string, score double, rejected boolean, entropies array<double>, chars bigint")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        limit = pretokens.SLICE_CHARS
-        table = np.empty((limit, len(model.languages)))
+        # no more words than this come at once
+        table = np.empty((2 * pretokens.SLICE_CHARS, len(model.languages)))
 
         def add(words: list[str]) -> range:
             rows = range(len(memo), len(memo) + len(words))
             table[rows.start:rows.stop] = model.score(words)
             return rows
 
-        memo = pretokens.WordMemo(add, limit)
+        memo = pretokens.WordMemo(add)
         for texts in batches:
             total, chars = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts), np.int64)
             for row, _, words in pretokens.known_pieces(texts, _Words(), memo):

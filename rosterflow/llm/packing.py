@@ -12,6 +12,8 @@ import bisect
 import json
 import math
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -49,11 +51,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
                                                  for e in model.encode_batch(words, add_special_tokens=False)))
         end = np.array(END_OF_DOCUMENT, "<u4").tobytes()
         for texts in batches:
-            ids: list[list[bytes]] = [[] for _ in texts]
-            for row, special, words in pretokens.known_pieces(texts, splitter, memo):
-                ids[row].extend([np.array(splitter.special[special], "<u4").tobytes()] if special
-                                else map(memo.__getitem__, words))
-            yield pd.Series([_cut(b"".join(parts) + end, capacity * 4) for parts in ids])
+            found = pretokens.known_pieces(texts, splitter, memo)
+            yield pd.Series([
+                _cut(b"".join(np.array(splitter.special[special], "<u4").tobytes() if special
+                              else b"".join(map(memo.__getitem__, words)) for _, special, words in parts) + end,
+                     capacity * 4)
+                for _, parts in groupby(found, itemgetter(0))])
 
     length = F.octet_length("ids") / 4
     first = F.octet_length(F.col("parts")[0]) / 4

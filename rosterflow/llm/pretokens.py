@@ -67,7 +67,7 @@ def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
 class WordMemo(dict):
     """What was computed for each distinct word, emptied when it holds more than ``limit`` words."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 300_000):
         super().__init__()
         self._compute, self._limit = compute, limit
 
@@ -84,8 +84,9 @@ class WordMemo(dict):
 
 def known_pieces(texts: Iterable[str], splitter: TextSplitter,
                  memo: WordMemo) -> Iterator[tuple[int, str | None, list[str]]]:
-    """Pieces of all texts in order, with the text's place; ``memo`` holds the words of each piece.
+    """Pieces of all texts in order, at least one each, with the text's place.
 
+    ``memo`` holds the words of the piece that was given last.
     New words are computed for about ``SLICE_CHARS`` characters at a time.
     """
     waiting, chars = [], 0

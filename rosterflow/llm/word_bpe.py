@@ -12,6 +12,8 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -92,18 +94,14 @@ def encode_decode(text: Column, tokenizer: str) -> Column:
 
         memo = pretokens.WordMemo(both)
         for texts in batches:
-            ids: list[list[bytes]] = [[] for _ in texts]
-            decoded: list[list[str]] = [[] for _ in texts]
-            for row, special, words in pretokens.known_pieces(texts, splitter, memo):
-                if special:
-                    ids[row].append(np.int32(splitter.special[special]).tobytes())
-                    decoded[row].append(special)
-                for word in words:
-                    word_ids, string = memo[word]
-                    ids[row].append(word_ids)
-                    decoded[row].append(string)
-            yield pd.DataFrame({"ids": [np.frombuffer(b"".join(parts), np.int32) for parts in ids],
-                                "decoded": [" ".join(parts) for parts in decoded]})
+            ids, decoded = [], []
+            for _, pieces in groupby(pretokens.known_pieces(texts, splitter, memo), itemgetter(0)):
+                found = []
+                for _, special, words in pieces:
+                    found += [(np.int32(splitter.special[special]).tobytes(), special)] if special else map(memo.__getitem__, words)
+                ids.append(np.frombuffer(b"".join(i for i, _ in found), np.int32))
+                decoded.append(" ".join(string for _, string in found))
+            yield pd.DataFrame({"ids": ids, "decoded": decoded})
 
     return convert(text)
 
