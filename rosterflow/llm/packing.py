@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm import pretokens
 from rosterflow.llm.staging import staged, text_of
+from rosterflow.llm.token_counts import RankMerger
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
@@ -43,12 +44,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
 
     @F.pandas_udf("array<binary>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import tokenizers
-
-        model = tokenizers.Tokenizer.from_str(tokenizer)
-        splitter = pretokens.TextSplitter(json.loads(tokenizer), pretokens.BYTE_LEVEL_PATTERN)
-        memo = pretokens.WordMemo(lambda words: (np.array(e.ids, "<u4").tobytes()
-                                                 for e in model.encode_batch(words, add_special_tokens=False)))
+        settings = json.loads(tokenizer)
+        splitter = pretokens.TextSplitter(settings, pretokens.BYTE_LEVEL_PATTERN)
+        memo = pretokens.WordMemo(RankMerger(settings).ids)
         end = np.array(END_OF_DOCUMENT, "<u4").tobytes()
         for texts in batches:
             found = pretokens.known_pieces(texts, splitter, memo)

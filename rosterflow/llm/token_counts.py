@@ -24,7 +24,7 @@ _NO_RANK = np.iinfo(np.int64).max
 
 
 class RankMerger:
-    """Counts the tokens of byte-level words."""
+    """Merges byte-level words into tokens."""
 
     def __init__(self, tokenizer: dict):
         vocab, merges = tokenizer["model"]["vocab"], tokenizer["model"]["merges"]
@@ -37,25 +37,39 @@ class RankMerger:
 
     def counts(self, words: list[str]) -> list[int]:
         """Number of tokens of each non-empty word."""
+        result = np.zeros(len(words), np.int64)
+        for owner, _ in self._finished(words):
+            result += np.bincount(owner, minlength=len(words))
+        return result.tolist()
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """Token ids of each non-empty word, as little-endian unsigned 32-bit numbers."""
+        owners, symbols = map(np.concatenate, zip(*self._finished(words)))
+        data = symbols[np.argsort(owners, kind="stable")].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owners, minlength=len(words)))).tolist()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _finished(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Place of the word and token, for the words that each step leaves without a pair to merge."""
         encoded = [w.encode() for w in words]
         lengths = np.fromiter(map(len, encoded), np.int64, len(words))
         symbols = self._byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
         owner = np.repeat(np.arange(len(words)), lengths)
-        result = np.zeros(len(words), np.int64)
         while len(symbols):
             ranks = self._pair_ranks(symbols, owner)
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             lowest = np.minimum.reduceat(ranks, starts)
             per_word = np.diff(np.append(starts, len(symbols)))
             done = lowest == _NO_RANK
-            result[owner[starts[done]]] = per_word[done]
+            final = np.repeat(done, per_word)
+            if done.any():
+                yield owner[final], symbols[final]
             at = np.flatnonzero((ranks == np.repeat(lowest, per_word)) & (ranks != _NO_RANK))
             at = at[_every_second(at)]
             symbols[at] = self._merged[ranks[at]]
-            keep = np.repeat(~done, per_word)
+            keep = ~final
             keep[at + 1] = False
             symbols, owner = symbols[keep], owner[keep]
-        return result.tolist()
 
     def _pair_ranks(self, symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """Rank of the pair that starts at each symbol; none across words."""
