@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.checks import reconcile_tables
+from rosterflow.operators.checks import reconcile_tables, row_diff
 from rosterflow.operators.config import JobSettings, MisconfiguredJob, job_settings, require_factor
 from rosterflow.operators.report import REPORT_COLUMNS, employee_report
 from rosterflow.sinks.csv import overlapping_inputs, read_csv, sink_csv
@@ -185,6 +185,25 @@ def snapshot_checks(staff: DataFrame, snapshots: DataFrame, snapshot_id: int | N
     return reconcile_tables(actual, expected, mean_columns=("steps_to_desk",))
 
 
+def publish_snapshot(spark: SparkSession, staff: DataFrame, path: str, steps_per_floor: int = 21) -> DataFrame:
+    """Append the current report to the snapshots stored at ``path``, unless the latest one has the same rows.
+
+    Staff rows without an id are left out.  Earlier snapshots are not touched.
+    Returns all snapshots after the job.
+    """
+    with timed("snapshot_publish"):
+        snapshots = spark.read.parquet(path)
+        report = employee_report(staff.where("id IS NOT NULL"), steps_per_floor)
+        last = snapshots.agg(F.max("snapshot_id")).first()[0]
+        latest = snapshots.where(F.col("snapshot_id") == F.lit(last)).select(*REPORT_COLUMNS)
+        if not row_diff(report, latest, REPORT_COLUMNS).isEmpty():
+            published_at = staff.agg(F.max("exported_at")).first()[0]
+            new = report.select(F.lit((last or 0) + 1).cast("bigint").alias("snapshot_id"),
+                                F.lit(published_at).cast("timestamp_ntz").alias("published_at"), *REPORT_COLUMNS)
+            new.write.mode("append").parquet(path)
+        return spark.read.schema(snapshots.schema).parquet(path)
+
+
 def report_test_job(spark: SparkSession, staff: DataFrame, snapshots: DataFrame,
                     snapshot_id: int | None = None, job_name: str = "report_test") -> DataFrame:
     """Validation job: fail with ``ChecksFailed`` unless every check passes.

@@ -217,6 +217,53 @@ FROM runs a JOIN runs b ON a.output_path = b.output_path AND a.run_id <> b.run_i
 GROUP BY ALL
 """
 
+# One row per employee of the staff exports and the roster sheets.
+MERGED_EMPLOYEES = r"""
+WITH s AS (
+  SELECT * FROM staff WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY exported_at DESC, source_file DESC, first_name DESC NULLS LAST,
+                             second_name DESC NULLS LAST, floor DESC NULLS LAST) = 1),
+l AS (
+  SELECT *, CAST(id AS BIGINT) AS sheet_id FROM staff_sheets
+  WHERE regexp_full_match(id, '-?(0|[1-9][0-9]*)') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY CAST(id AS BIGINT) ORDER BY sheet_path DESC, row_number DESC) = 1)
+SELECT coalesce(s.id, sheet_id) AS id,
+       CASE WHEN s.id IS NOT NULL THEN concat_ws(' ', s.first_name, s.second_name)
+            ELSE concat_ws(' ', nullif(l.first_name, ''), nullif(l.second_name, '')) END AS name,
+       21 * CASE WHEN s.id IS NOT NULL THEN s.floor
+                 WHEN regexp_full_match(l.floor, '-?[0-9]+([.]0+)?') THEN TRY_CAST(split_part(l.floor, '.', 1) AS BIGINT)
+            END AS steps_to_desk,
+       TRY_CAST(start_date AS TIMESTAMP) AS start_date,
+       CASE lower(active) WHEN 'true' THEN true WHEN 'false' THEN false END AS active,
+       nullif(badge, '') AS badge,
+       CASE WHEN sheet_id IS NULL THEN 'staff' WHEN s.id IS NULL THEN 'sheet' ELSE 'both' END AS source
+FROM s FULL JOIN l ON s.id = sheet_id
+"""
+
+# Periods in which an employee's details stayed the same.
+EMPLOYEE_PERIODS = """
+WITH states AS (
+  SELECT id, exported_at, first_name, second_name, floor, desk, dept,
+         [first_name, second_name, CAST(floor AS VARCHAR), desk, dept] AS state
+  FROM staff WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, exported_at ORDER BY source_file DESC, first_name DESC NULLS LAST,
+                             second_name DESC NULLS LAST, floor DESC NULLS LAST, desk DESC NULLS LAST,
+                             dept DESC NULLS LAST) = 1),
+starts AS (SELECT * FROM states
+           QUALIFY lag(state) OVER (PARTITION BY id ORDER BY exported_at) IS DISTINCT FROM state)
+SELECT id, exported_at AS valid_from, lead(exported_at) OVER (PARTITION BY id ORDER BY exported_at) AS valid_to,
+       first_name, second_name, floor, desk, dept
+FROM starts
+"""
+
+# All snapshots after the current report, which differs from the latest one, was published.
+SNAPSHOTS_WITH_CURRENT_REPORT = f"""
+SELECT snapshot_id, published_at, id, name, steps_to_desk FROM report_snapshots
+UNION ALL
+SELECT (SELECT coalesce(max(snapshot_id), 0) + 1 FROM report_snapshots), (SELECT max(exported_at) FROM staff), *
+FROM ({REPORT_21}) WHERE id IS NOT NULL
+"""
+
 # The reference SQL of each named query.
 ORACLE_SQL: dict[str, str] = {
     "row_count": STAFF_ROW_COUNT,
@@ -249,4 +296,7 @@ ORACLE_SQL: dict[str, str] = {
     "current_roster": LATEST_ROW_PER_EMPLOYEE,
     "custom_job_run": STEPS_BY_DEPARTMENT,
     "output_clash_audit": OUTPUT_CLASHES,
+    "employee_master_merge": MERGED_EMPLOYEES,
+    "employee_history_build": EMPLOYEE_PERIODS,
+    "snapshot_publish_job": SNAPSHOTS_WITH_CURRENT_REPORT,
 }

@@ -18,12 +18,13 @@ from rosterflow.functions.text import concat_columns as concat
 from rosterflow.functions.text import empty_to_null as blank_to_null
 from rosterflow.functions.typing import column_type_profile as type_profile
 from rosterflow.functions.typing import infer_types as infer
-from rosterflow.operators import checks, config, roster, runs
+from rosterflow.operators import checks, config, employees, roster, runs
 from rosterflow.operators.report import EMPLOYEE_COLUMNS, REPORT_COLUMNS
 from rosterflow.operators.report import employee_report as report
 from rosterflow.operators.report import project_columns as project
 from rosterflow.plans import jobs
 from rosterflow.sinks.csv import read_csv, sink_csv as write_csv
+from rosterflow.sinks.parquet import sink_parquet
 from rosterflow.sources import seed, workbooks
 from rosterflow.sources.parquet import scan_parquet as read_parquet
 from rosterflow.workspace import fresh_dir
@@ -115,6 +116,18 @@ def current_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster.current_roster(table(spark, tables_dir, "staff"))
 
 
+def employee_master_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff exports and roster sheets merged into one row per employee, written as Parquet."""
+    merged = employees.employee_master(table(spark, tables_dir, "staff"), table(spark, tables_dir, "staff_sheets"), FACTOR)
+    return spark.read.parquet(sink_parquet(merged, fresh_dir(spark, "employee_master")))
+
+
+def employee_history_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each employee's names, floor, desk and department held, written as Parquet."""
+    history = employees.employee_history(table(spark, tables_dir, "staff"))
+    return spark.read.parquet(sink_parquet(history, fresh_dir(spark, "employee_history")))
+
+
 # --- validation ---------------------------------------------------------------
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,6 +174,12 @@ def report_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 table(spark, tables_dir, "report_snapshots"))
 
 
+def snapshot_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current report published beside a sandbox copy of the earlier snapshots."""
+    path = sink_parquet(table(spark, tables_dir, "report_snapshots"), fresh_dir(spark, "snapshots"))
+    return jobs.publish_snapshot(spark, table(spark, tables_dir, "staff"), path, FACTOR)
+
+
 # --- CSV output ----------------------------------------------------------------
 
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
