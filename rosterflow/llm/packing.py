@@ -56,10 +56,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
                      capacity * 4)
                 for _, parts in groupby(found, itemgetter(0))])
 
+    # the outer form: for the plain one Spark adds a filter on the parts, which would tokenise every text twice
     length = F.octet_length("ids") / 4
     first = F.octet_length(F.col("parts")[0]) / 4
     return (docs.select(F.col(id_col), pieces(text_of(text_col)).alias("parts"))
-            .select(id_col, first.alias("first"), F.posexplode("parts").alias("piece", "ids"))
+            .select(id_col, first.alias("first"), F.posexplode_outer("parts").alias("piece", "ids"))
             .select(id_col, "piece",
                     F.when(F.col("piece") == 0, 0).otherwise(F.col("first") + (F.col("piece") - 1) * capacity)
                     .cast("bigint").alias("start"),
