@@ -76,7 +76,8 @@ def host_scores(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``pages`` and ``distrust`` of every host, from its pages' ``found`` rules and ``links``.
 
     A host is a blocked seed if a rule blocks it from the root path on, else a
-    trusted seed if a rule allows any of its pages.
+    trusted seed if a rule allows any of its pages.  Blocked seeds need no
+    page of their own; a link to them is enough.
     """
     whole = longest_rule([r for r in rules if r[2] == "/"], F.col("host"), F.lit("/"))["action"]
     hosts = staged(rows.groupBy("host").agg(
@@ -84,9 +85,10 @@ def host_scores(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .withColumn("blocked", F.coalesce(whole == "block", F.lit(False))), "hosts")
     links = staged(rows.select(F.col("host").alias("source"), F.explode("links").alias("target"))
                    .where("source <> target AND source <> ''").distinct(), "host-links")
+    linked = links.select(F.col("target").alias("host")).distinct().where(whole == "block")
+    blocked = staged(hosts.where("blocked").select("host").unionByName(linked).distinct(), "blocked-hosts")
     trust = spread(links, hosts.where("allowed AND NOT blocked").select("host"))
-    distrust = spread(links.select(F.col("target").alias("source"), F.col("source").alias("target")),
-                      hosts.where("blocked").select("host"))
+    distrust = spread(links.select(F.col("target").alias("source"), F.col("source").alias("target")), blocked)
     return (hosts.join(trust.withColumnRenamed("score", "trust"), "host", "left")
             .join(distrust.withColumnRenamed("score", "against"), "host", "left")
             .select("host", "pages", (F.coalesce("against", F.lit(0.0)) - F.coalesce("trust", F.lit(0.0))).alias("distrust")))

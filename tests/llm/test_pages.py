@@ -71,13 +71,14 @@ def test_rules_come_first_and_links_decide_the_rest(spark):
     link = '<a class="x" href="{}">there</a>'.format
     rows = [(1, "http://X.Bad.net/a?q", ""), (2, "http://links.com/", link("https://x.bad.net/b")),
             (3, "http://good.org/fr/1", link("//friend.com/")), (4, "http://friend.com", ""), (5, None, None), (6, "no address", ""),
-            (7, "http://good.org/en", ""), (8, "http://bad.net", "")]
+            (7, "http://good.org/en", ""), (8, "http://bad.net", ""), (9, "http://more.com/", link("http://no-page.net/"))]
     rules = [("block", "net", "/"), ("allow", "org", "/fr/")]
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_verdicts.judge_urls(_pages(spark, rows), rules).collect()}
     assert found == {
         1: ("x.bad.net", "/a", "net/", "block"), 2: ("links.com", "/", None, "block"),
         3: ("good.org", "/fr/1", "org/fr/", "allow"), 4: ("friend.com", "", None, "allow"), 5: ("", "", None, "allow"),
-        6: ("", "", None, "allow"), 7: ("good.org", "/en", None, "allow"), 8: ("bad.net", "", None, "block")}
+        6: ("", "", None, "allow"), 7: ("good.org", "/en", None, "allow"), 8: ("bad.net", "", None, "block"),
+        9: ("more.com", "/", None, "block")}
 
 
 def test_empty_tables(spark, scratch):
