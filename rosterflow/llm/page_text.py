@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.staging import HOT_GROUPS, text_of
@@ -33,8 +33,11 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "var", "wbr"}
 # Slices of a large host hold about this many pages, or a thousandth of all pages if that is more.
 SLICE_PAGES = 100
+# So many addresses are drawn for each slice; every such one of a host in order is a cut.
+DRAWN_PER_SLICE = 8
 # Bits of alignment state kept at once.
 MOST_BITS = 1 << 28
+CUTS = "array<struct<path:string,id:bigint>>"
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Words in class, id or role that mark an element as no main text.
@@ -168,23 +171,48 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     NULL html gives an empty text.  A page that is alone on its host is
     judged by its markup only, and so is one without a host.  A page that is first on its host is
-    compared with the next one.  Hosts with many pages are dealt into slices
-    by path, each compared within itself.  Repeated rows stay.
+    compared with the next one.  Repeated rows stay.
+
+    Hosts with many pages are cut into slices of consecutive paths.  The page
+    at a cut goes to both slices: it ends the first, and is only the
+    neighbour of the next page in the second.  So cuts change no text.
     """
     url = F.col(url_col)
     rows = pages.select(F.col(id_col).cast("bigint").alias("id"), url.cast("string").alias("url"), host_of(url).alias("host"),
                         path_of(url).alias("path"), text_of(html_col).alias("html"))
-    sizes = rows.groupBy("host").count()
-    slice_pages = max(SLICE_PAGES, (sizes.agg(F.sum("count")).first()[0] or 0) // HOT_GROUPS)
-    # a host above this size has at least a thousandth of all pages or 100 of under 100,000: a thousand hosts at most
-    large = sizes.where(F.col("count") > slice_pages).select("host", F.ceil(F.col("count") / slice_pages).alias("slices"))
-    part = F.pmod(F.xxhash64("path"), F.coalesce("slices", F.lit(1)))
-    dealt = (rows.join(F.broadcast(large), "host", "left").withColumn("slice", part).drop("slices")
+    key, cuts = F.struct("path", "id"), F.coalesce("cuts", F.array().cast(CUTS))
+    part = F.size(F.filter(cuts, lambda cut: cut <= key))
+    places = F.when(F.array_contains(cuts, key), F.array(_place(part - 1, False), _place(part, True))).otherwise(
+        F.array(_place(part, False)))
+    dealt = (rows.join(F.broadcast(_host_cuts(rows.select("host", "path", "id"))), "host", "left")
+             .select("id", "url", "host", "path", "html", F.inline(places))
              .repartition("host", "slice").sortWithinPartitions("host", "slice", "path", "id"))
     return dealt.mapInArrow(_texts, "id bigint, url string, text string").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def _place(part: Column, neighbour_only: bool) -> Column:
+    return F.struct(part.alias("slice"), F.lit(neighbour_only).alias("neighbour_only"))
+
+
+def _host_cuts(keys: DataFrame) -> DataFrame:
+    """``host`` and ``cuts`` of large hosts: the pages that begin a new slice, never a host's first page.
+
+    About ``DRAWN_PER_SLICE`` thousand addresses at most reach Spark's driver.
+    """
+    sizes = keys.groupBy("host").count()
+    slice_pages = max(SLICE_PAGES, (sizes.agg(F.sum("count")).first()[0] or 0) // HOT_GROUPS)
+    # a host above this size has at least a thousandth of all pages or 100 of under 100,000: a thousand hosts at most
+    large = sizes.where(F.col("count") > slice_pages).select("host")
+    drawn: dict[str, list[tuple[str, int]]] = {}
+    draw = F.pmod(F.xxhash64("path", "id"), F.lit(max(1, slice_pages // DRAWN_PER_SLICE))) == 0
+    for host, path, page_id in keys.where(draw & F.col("id").isNotNull()).join(
+            F.broadcast(large), "host", "left_semi").distinct().collect():
+        drawn.setdefault(host, []).append((path, page_id))
+    cuts = [(host, sorted(found)[DRAWN_PER_SLICE::DRAWN_PER_SLICE]) for host, found in drawn.items()]
+    return keys.sparkSession.createDataFrame(cuts, f"host string, cuts {CUTS}")
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of pages that come in the order of hosts, slices and paths."""
     before: tuple | None = None
@@ -196,15 +224,16 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         rows = []
-        for page_id, url, host, part, source in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "host", "slice", "html"))):
+        for page_id, url, host, part, neighbour_only, source in zip(*(
+                batch.column(c).to_pylist() for c in ("id", "url", "host", "slice", "neighbour_only", "html"))):
             page, site = page_lines(source), (host, part)
             same_site = before is not None and before[0] == site and host != ""
             if waiting:
                 rows.append((*waiting[:2], main_text(waiting[2], page if same_site else None)))
                 waiting = None
-            if same_site:
+            if same_site and not neighbour_only:
                 rows.append((page_id, url, main_text(page, before[1])))
-            else:
+            elif not neighbour_only:
                 waiting = (page_id, url, page)
             before = (site, page)
         if rows:

@@ -46,6 +46,18 @@ def test_lines_shared_with_the_neighbour_go_unless_an_article_holds_them(spark):
     assert found == {1: "First & only here", 2: "Second", 3: "T\nQuoted", 4: "Quoted", 5: "", 6: "No address"}
 
 
+def test_cuts_of_large_hosts_change_no_text(spark, monkeypatch):
+    # each section has a notice of its own
+    page = "<p>Notice of section {}</p><p>Text {}</p>"
+    rows = [(i, f"http://a.org/{i % 5}/{i:02d}", page.format(i % 5, i)) for i in range(100)]
+    rows += [(200 + i, None, f"<p>No address {i}</p>") for i in range(30)]
+    monkeypatch.setattr(page_text, "SLICE_PAGES", 8)
+    found = sorted((r.page_id, r.text) for r in page_text.main_texts(_pages(spark, rows)).collect())
+    # the first page of a section follows one of another section, but the host's first page is compared with the next
+    assert found == [(i, f"Notice of section {i}\nText {i}" if 0 < i < 5 else f"Text {i}") for i in range(100)] + [
+        (200 + i, f"No address {i}") for i in range(30)]
+
+
 def test_archive_round_trip(spark, scratch):
     # a payload that looks like the archive format itself
     odd = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" + "y" * 100
