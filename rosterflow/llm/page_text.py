@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -40,11 +41,16 @@ MOST_BITS = 1 << 28
 CUTS = "array<struct<path:string,id:bigint>>"
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Words in class, id or role that mark an element as no main text.
+# Elements whose end tag may be missing, with the elements whose start ends them.
+ENDED_BY = {"li": {"li"}, "p": {
+    "address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form",
+    "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}}
+LISTS = ("ul", "ol", "menu")
+# Whole names in class, id or role that mark an element as no main text.
 PURPOSE = re.compile(
-    r"""(?<![\w-])(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|"""
+    r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:["'](?:[^"'>]*\s)?)?(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|"""
     r"""consent|cookies?|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|"""
-    r"""sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])""", re.I)
+    r"""sidebar|social|sponsored|subscribe|toolbar|widget)(?![^\s"'>/])""", re.I)
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.I | re.S)
@@ -61,16 +67,26 @@ class PageLines:
 
 
 def page_lines(source: str) -> PageLines:
-    """Split a page into lines of text, one per block, with character references decoded."""
+    """Split a page into lines of text, one per block, with character references decoded.
+
+    A main element inside a skipped one counts if no other main element has
+    text and it holds more than the rest of the page: the skipped element is
+    then a wrapper of the page, and not, say, a list of comments or teasers
+    that are articles themselves.
+    """
     page, parts = PageLines(), []
     main = 0
-    skip_tag, skip_depth = "", 0
+    skip_tag, opened = "", Counter()  # the skipped element, and the elements open in it
+    wrappers: list[tuple[str, Counter, int]] = []  # skipped elements around the current main element
+    wrapped: list[int] = []
 
     def end_line() -> None:
         if line := " ".join(html.unescape("".join(parts)).split()):
             page.lines.append(line)
             page.in_main.append(main > 0)
             page.skipped.append(bool(skip_tag))
+            if wrappers:
+                wrapped.append(len(page.lines) - 1)
         parts.clear()
 
     at = 0
@@ -85,19 +101,36 @@ def page_lines(source: str) -> PageLines:
             continue
         closing = bool(token[2])
         end_line()
+        if skip_tag in ENDED_BY and tag != skip_tag * closing and (
+                not opened[tag] if closing else tag in ENDED_BY[skip_tag] and not any(opened[t] for t in LISTS)):
+            skip_tag = ""  # by the next element or the end of its parent
         if skip_tag:
-            if tag == skip_tag:
-                skip_depth += -1 if closing else 1
-                if not skip_depth:
-                    skip_tag = ""
+            if tag in MAIN and not closing:
+                wrappers.append((skip_tag, opened, main))
+                skip_tag, main = "", 1
+            elif not closing:
+                opened[tag] += tag not in VOID
+            elif opened[tag]:
+                opened[tag] -= 1
+            elif tag == skip_tag:
+                skip_tag = ""
         elif tag in MAIN:
             main = max(0, main + (-1 if closing else 1))
-            page.has_main |= not closing
+            page.has_main |= not closing and not wrappers
+            if wrappers and not main:
+                skip_tag, opened, main = wrappers.pop()
         elif not closing and tag not in VOID and tag not in ("html", "body") and (
                 tag in SKIPPED or tag == "header" and not main or PURPOSE.search(token[4])):
-            skip_tag, skip_depth = tag, 1
+            skip_tag, opened = tag, Counter()
     parts.append(source[at:])
     end_line()
+    if wrapped:
+        within = set(wrapped)
+        others = [i for i, skipped in enumerate(page.skipped) if not skipped and i not in within]
+        if any(page.in_main[i] for i in others) or sum(len(page.lines[i]) for i in others) >= sum(
+                len(page.lines[i]) for i in wrapped if not page.skipped[i]):
+            for i in wrapped:
+                page.in_main[i], page.skipped[i] = False, True
     return page
 
 

@@ -46,6 +46,19 @@ def test_lines_shared_with_the_neighbour_go_unless_an_article_holds_them(spark):
     assert found == {1: "First & only here", 2: "Second", 3: "T\nQuoted", 4: "Quoted", 5: "", 6: "No address"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<div class="layout has-sidebar"><article><p>Text</p></article></div>', "Text"),
+    ('<div class="layout no-sidebar"><p>Text</p></div>', "Text"),
+    ('<form id=f><nav>Menu</nav><div><article><p>Text</p><div class="big ad">Buy</div><p>More</p></article></div>Send</form>', "Text\nMore"),
+    ('<article><p>Text</p></article><div id="comments"><article><p>Nice</p></article></div>', "Text"),
+    ("<div>The text itself</div><aside><article>Teaser</article></aside>", "The text itself"),
+    ("<article><p class=notice>Note<p>Text</p><div><p class='x notice'>Note</div>More</article>Menu", "Text\nMore"),
+    ("<article><ul><li class=promo>Buy<ul><li>Now</ul><li>Text</ul><ul><li class=promo>Buy</ul><p>More</article>", "Text\nMore"),
+])
+def test_skipped_elements_end_where_they_should(html, text):
+    assert page_text.main_text(page_text.page_lines(html), None) == text
+
+
 def test_cuts_of_large_hosts_change_no_text(spark, monkeypatch):
     # each section has a notice of its own
     page = "<p>Notice of section {}</p><p>Text {}</p>"
