@@ -25,6 +25,8 @@ ORDER = 5
 UNKNOWN = "und"
 # About so many training documents are drawn from each language; all, if it has fewer.
 SAMPLE_PER_LANGUAGE = 500
+# Share of a language's held-out texts that sets what short texts may add; the rest may be mislabelled or odd.
+USUAL_SHARE = 0.99
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _find_words = regex.compile(r"\p{L}+").findall
@@ -40,9 +42,9 @@ class LanguageModel:
     contexts: list[np.ndarray] = field(default_factory=list)
     backoffs: list[np.ndarray] = field(default_factory=list)
     unseen: float = 0.0
-    # highest cross-entropy accepted by language, and what short texts may add, times the root of their length
+    # by language: highest cross-entropy accepted, and what short texts may add, times the root of their length
     limits: np.ndarray | None = None
-    slack: float = 0.0
+    slack: np.ndarray | None = None
 
     @classmethod
     def fit(cls, languages: list[str], words: list[str], counts: np.ndarray) -> LanguageModel:
@@ -168,7 +170,7 @@ def _verdicts(model: LanguageModel, total: np.ndarray, chars: np.ndarray) -> pd.
     entropies = -total / np.maximum(chars, 1)[:, None]
     rejected = chars == 0
     if model.limits is not None:
-        rejected |= entropies.min(1) > model.limits[best] + model.slack / np.sqrt(np.maximum(chars, 1))
+        rejected |= entropies.min(1) > model.limits[best] + model.slack[best] / np.sqrt(np.maximum(chars, 1))
     names = np.array([*model.languages, UNKNOWN], object)
     return pd.DataFrame({
         "language": names[np.where(known, best, len(model.languages))],
@@ -209,16 +211,19 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 def calibrated(model: LanguageModel, held_out: pd.DataFrame) -> LanguageModel:
     """The model with limits halfway between held-out texts of a language and those of the others.
 
-    ``held_out`` has ``lang``, ``entropies`` and ``chars``.  Without texts on
-    both sides of every language nothing but texts without letters is rejected.
+    ``held_out`` has ``lang``, ``entropies`` and ``chars``.  A language
+    without texts on both sides has no limit.
     """
-    own = held_out["lang"].to_numpy()[:, None] == np.array(model.languages)
-    if len(held_out) and own.any(0).all() and not own.all(0).any():
-        entropies = np.stack(held_out["entropies"])
-        usual = np.array([np.median(entropies[own[:, k], k]) for k in range(len(model.languages))])
-        foreign = np.array([np.median(entropies[~own[:, k], k]) for k in range(len(model.languages))])
-        model.limits = (usual + foreign) / 2
-        model.slack = float(max(0.0, ((entropies - usual) * np.sqrt(held_out["chars"].to_numpy())[:, None])[own].max()))
+    model.limits, model.slack = np.full(len(model.languages), np.inf), np.zeros(len(model.languages))
+    for k, language in enumerate(model.languages):
+        own = held_out["lang"].to_numpy() == language
+        if own.any() and not own.all():
+            entropies = np.stack(held_out["entropies"])[:, k]
+            usual = np.median(entropies[own])
+            model.limits[k] = (usual + np.median(entropies[~own])) / 2
+            excess = (entropies[own] - usual) * np.sqrt(held_out["chars"].to_numpy()[own])
+            # the lower of two neighbours, so that the largest never counts, however few there are
+            model.slack[k] = max(0.0, np.quantile(excess, USUAL_SHARE, method="lower"))
     return model
 
 
