@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -59,16 +59,20 @@ def output_clashes(runs: DataFrame, config: DataFrame) -> DataFrame:
 
     Starts and ends are merged into one timeline per output path, on which a
     running count of starts gives each run's clashes as a difference, so no
-    pairs of runs are made.
+    pairs of runs are made.  A path can hold a large part of all runs, so the
+    count runs within a day; only the days' totals are added up across days.
     """
     paths = config.select("job_name", "output_path")
     known = (runs.select("run_id", "job_name", "started_at", "ended_at").distinct().join(paths, "job_name"))
     starts = known.groupBy("output_path", F.col("started_at").alias("at")).agg(F.count("*").alias("starts"))
     ends = known.where("ended_at IS NOT NULL").select("output_path", F.col("ended_at").alias("at")).distinct()
     timeline = starts.unionByName(ends.withColumn("starts", F.lit(0))).groupBy("output_path", "at").agg(
-        F.sum("starts").alias("starts"))
-    earlier = Window.partitionBy("output_path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    before = timeline.select("output_path", "at", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("before"))
+        F.sum("starts").alias("starts")).withColumn("day", F.to_date("at"))
+    days = timeline.groupBy("output_path", "day").agg(F.sum("starts").alias("starts")).select(
+        "output_path", "day", _sum_before(Window.partitionBy("output_path").orderBy("day")).alias("earlier_days"))
+    within = _sum_before(Window.partitionBy("output_path", "day").orderBy("at"))
+    before = timeline.withColumn("within", within).join(days, ["output_path", "day"]).select(
+        "output_path", "at", (F.col("earlier_days") + F.col("within")).alias("before"))
     at_start = before.select("output_path", F.col("at").alias("started_at"), F.col("before").alias("from_start"))
     at_end = before.select("output_path", F.col("at").alias("ended_at"), F.col("before").alias("from_end"))
     # the run itself is among the starts from its own start on
@@ -76,3 +80,8 @@ def output_clashes(runs: DataFrame, config: DataFrame) -> DataFrame:
             .join(at_end, ["output_path", "ended_at"])
             .withColumn("clashes", F.col("from_end") - F.col("from_start") - 1).where("clashes > 0")
             .select("run_id", "job_name", "output_path", "started_at", "ended_at", "clashes"))
+
+
+def _sum_before(window: WindowSpec) -> Column:
+    """Sum of ``starts`` over all earlier rows of ``window``."""
+    return F.coalesce(F.sum("starts").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -11,6 +11,7 @@ import re
 
 import pytest
 
+from rosterflow.operators.runs import output_clashes
 from rosterflow.plans import table_queries as q
 from tests.conftest import tables_dir
 
@@ -58,3 +59,16 @@ def test_python_runs_only_to_decode_workbooks(spark, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     if "MapInArrow" in plan or "PythonMapInArrow" in plan:
         assert "workbook" in name or "excel" in name
+
+
+def test_clashes_are_counted_within_days(spark):
+    runs = spark.createDataFrame(
+        [(1, "a", "2024-01-01 08:00:00", "2024-01-03 09:00:00"), (2, "a", "2024-01-01 09:00:00", "2024-01-01 10:00:00"),
+         (3, "b", "2024-01-02 09:00:00", None), (4, "b", "2024-01-03 08:59:59", "2024-01-03 12:00:00"),
+         (5, "b", "2024-01-03 09:00:00", "2024-01-03 09:30:00")],
+        "run_id bigint, job_name string, started_at string, ended_at string").selectExpr(
+        "run_id", "job_name", "CAST(started_at AS timestamp) AS started_at", "CAST(ended_at AS timestamp) AS ended_at")
+    clashes = output_clashes(runs, spark.createDataFrame([("a", "/out"), ("b", "/out")], "job_name string, output_path string"))
+    assert {r.run_id: r.clashes for r in clashes.collect()} == {1: 3, 4: 1}
+    windows = re.findall(r"windowspecdefinition\(([^)]*)", clashes._jdf.queryExecution().optimizedPlan().toString())
+    assert windows and all("day#" in w for w in windows)
