@@ -6,11 +6,11 @@ text, lang, source) and ``pages`` (page_id, url, html) as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import digest_index, host_quality, language_id, near_duplicates, packing, token_counts
-from rosterflow.llm import page_text, url_verdicts, warc, word_bpe
+from rosterflow.llm import digest_index, host_quality, language_id, manifest, near_duplicates, packing
+from rosterflow.llm import page_text, personal_data, phrases, token_counts, url_verdicts, warc, word_bpe
 from rosterflow.llm.pretokens import tokenizer_file
 from rosterflow.workspace import fresh_dir
 
@@ -107,3 +107,31 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, without what surrounds it."""
     return page_text.main_texts(pages(spark, folder))
+
+
+def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the personal data that stands in every document as it is, and the places of all, also in disguise."""
+    found = personal_data.find_personal_data(documents(spark, folder))
+    return found.select("doc_id", *(f"n_{kind}" for kind in personal_data.KINDS),
+                        F.sha2("plain", 256).alias("base_sha256"), "spans")
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in a Merkle manifest; a seventh of them, chosen by id, claims a wrong length and fails."""
+    docs = documents(spark, folder)
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+
+    def leaf(n_chars: Column) -> Column:
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    n_chars = F.col("n_chars")
+    claimed = F.when(tampered, leaf(n_chars + 1)).otherwise(leaf(n_chars))
+    proved = manifest.proved_rows(docs, F.col("doc_id"), F.col("lang"), leaf(n_chars), claimed)
+    return proved.select(F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+                         F.col("proof").alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language: words that occur together more often than their parts suggest."""
+    return phrases.collocations(documents(spark, folder))
