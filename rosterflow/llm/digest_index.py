@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +21,33 @@ from rosterflow.llm.staging import attach_groups, staged, text_of, without_ids
 class DigestIndex:
     """The digests seen so far, kept in the folder ``path``.
 
-    Open an existing index with the number of buckets it was made with; by
-    default that is the session's number of shuffle partitions.
+    A new index gets ``buckets`` buckets, by default as many as the session
+    has shuffle partitions.  The number is stored, since an existing index can
+    only be read with it.  As a context manager, the index leaves the
+    session's catalog at the end; its files stay.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark, self.buckets = spark, buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark = spark
+        self.buckets = self._stored_buckets(f"{path}/settings", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
         self.table = f"digest_index_{uuid.uuid4().hex}"
         spark.sql(f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'")
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}/entries'")
+
+    def _stored_buckets(self, settings: str, new: int) -> int:
+        try:
+            return self.spark.read.schema("buckets int").parquet(settings).first()["buckets"]
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self.spark.range(1).select(F.lit(new).alias("buckets")).write.parquet(settings)
+        return new
+
+    def __enter__(self) -> DigestIndex:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.spark.sql(f"DROP TABLE {self.table}")
 
     def entries(self) -> DataFrame:
         """Current entries: ``digest`` and ``keep_id``."""

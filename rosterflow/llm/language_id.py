@@ -17,6 +17,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rosterflow.llm import pretokens
 from rosterflow.llm.staging import staged, text_of
@@ -25,8 +26,12 @@ ORDER = 5
 UNKNOWN = "und"
 # About so many training documents are drawn from each language; all, if it has fewer.
 SAMPLE_PER_LANGUAGE = 500
+# The model learns from so many words of each language, the most frequent ones of its sample.
+WORDS_PER_LANGUAGE = 50_000
 # Share of a language's held-out texts that sets what short texts may add; the rest may be mislabelled or odd.
 USUAL_SHARE = 0.99
+# Words scored at a time.
+SCORED_WORDS = 100_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _find_words = regex.compile(r"\p{L}+").findall
@@ -137,17 +142,22 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     ``entropies`` has the cross-entropy under each language.  ``score`` is the posterior probability of the language among those of the
     model.  A text without letters gives ``und`` with score 0, rejected.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    # plain arrays, which workers can read without this package
+    shared = SparkSession.active().sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("language string, score double, rejected boolean, entropies array<double>, chars bigint")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        # no more words than this come at once
-        table = np.empty((2 * pretokens.SLICE_CHARS, len(model.languages)))
+        model = LanguageModel(**shared.value)
+        table = np.empty((0, len(model.languages)))
 
         def add(words: list[str]) -> range:
+            nonlocal table
             rows = range(len(memo), len(memo) + len(words))
-            table[rows.start:rows.stop] = model.score(words)
+            if rows.stop > len(table):
+                table = np.concatenate([table[:rows.start], np.empty((rows.stop, len(model.languages)))])
+            for at in range(0, len(words), SCORED_WORDS):
+                part = words[at:at + SCORED_WORDS]
+                table[rows.start + at:rows.start + at + len(part)] = model.score(part)
             return rows
 
         memo = pretokens.WordMemo(add)
@@ -183,9 +193,9 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """Model of the languages in ``labelled``; rows without text or label are left out.
 
     About ``per_language`` documents of each language are used, whole texts,
-    chosen by a hash of the id.  A quarter of them is held out to calibrate
-    the rejection.  Their word counts are the only data that reaches Spark's
-    driver.
+    chosen by a hash of the id.  Every fourth one is held out to calibrate
+    the rejection.  The counts of each language's ``WORDS_PER_LANGUAGE`` most
+    frequent words are the only data that reaches Spark's driver.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
@@ -194,10 +204,12 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         return LanguageModel([])
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))))
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    sample = staged(rows.where(draw < share[F.col("lang")] * 1_000_000)
-                    .withColumn("held_out", F.pmod(F.hash("id"), F.lit(4)) == 0), "language-sample")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.hash("id"), "id"))
+    sample = staged(rows.where(draw < share[F.col("lang")] * 1_000_000).withColumn("held_out", place % 4 == 0), "language-sample")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
-    counts = sample.where(~F.col("held_out")).select("lang", words).groupBy("lang", "word").count().toPandas()
+    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")) <= WORDS_PER_LANGUAGE
+    counts = (sample.where(~F.col("held_out")).select("lang", words).groupBy("lang", "word").count()
+              .withColumn("frequent", frequent).where("frequent").drop("frequent").toPandas())
     if counts.empty:
         return LanguageModel([])
     table = counts.pivot(index="word", columns="lang", values="count").fillna(0)

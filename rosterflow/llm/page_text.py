@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from rosterflow.llm.staging import HOT_GROUPS, text_of
 from rosterflow.llm.url_verdicts import host_of, path_of
 
-# Elements that are never main text.
-SKIPPED = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+# Elements that are never main text.  A head needs no entry: it has no text of its own, and its end tag may be missing.
+SKIPPED = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 # Elements whose content is no markup.
 RAW = "script|style|noscript|template|textarea|iframe|svg|title"
 # Elements that do not break a line of text.
@@ -40,6 +40,8 @@ DRAWN_PER_SLICE = 8
 MOST_BITS = 1 << 28
 CUTS = "array<struct<path:string,id:bigint>>"
 MAIN = {"article", "main"}
+# A form with a paragraph or heading can be a wrapper of the page.
+WRAPPING_FORM = re.compile(r"<form\b.*<(?:p|h[1-6])\b", re.I | re.S)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements whose end tag may be missing, with the elements whose start ends them.
 ENDED_BY = {"li": {"li"}, "p": {
@@ -66,13 +68,14 @@ class PageLines:
     skipped: list[bool] = field(default_factory=list)
 
 
-def page_lines(source: str) -> PageLines:
+def page_lines(source: str, skipped_elements: Set[str] = frozenset(SKIPPED)) -> PageLines:
     """Split a page into lines of text, one per block, with character references decoded.
 
     A main element inside a skipped one counts if no other main element has
     text and it holds more than the rest of the page: the skipped element is
     then a wrapper of the page, and not, say, a list of comments or teasers
-    that are articles themselves.
+    that are articles themselves.  A form is also a wrapper if the page has no
+    text outside it.
     """
     page, parts = PageLines(), []
     main = 0
@@ -120,7 +123,7 @@ def page_lines(source: str) -> PageLines:
             if wrappers and not main:
                 skip_tag, opened, main = wrappers.pop()
         elif not closing and tag not in VOID and tag not in ("html", "body") and (
-                tag in SKIPPED or tag == "header" and not main or PURPOSE.search(token[4])):
+                tag in skipped_elements or tag == "header" and not main or PURPOSE.search(token[4])):
             skip_tag, opened = tag, Counter()
     parts.append(source[at:])
     end_line()
@@ -131,6 +134,8 @@ def page_lines(source: str) -> PageLines:
                 len(page.lines[i]) for i in wrapped if not page.skipped[i]):
             for i in wrapped:
                 page.in_main[i], page.skipped[i] = False, True
+    if "form" in skipped_elements and page.lines and all(page.skipped) and WRAPPING_FORM.search(source):
+        return page_lines(source, skipped_elements - {"form"})
     return page
 
 

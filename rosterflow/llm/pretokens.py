@@ -52,11 +52,11 @@ class TextSplitter:
                     yield None, self._words(part)
 
 
-_WORD_END = re.compile(r"\S(?=\s)")
+_WORD_END = regex.compile(r"\p{L}(?=\P{L})|\S(?=\s)")
 
 
 def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
-    """Cut a long text where a word ends and white space begins; no pre-token spans that point."""
+    """Cut a long text where a run of letters ends or white space begins; no pre-token spans that point."""
     start = 0
     while len(text) - start > size and (end := _WORD_END.search(text, start + size)):
         yield text[start:end.end()]
@@ -65,22 +65,32 @@ def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
 
 
 class WordMemo(dict):
-    """What was computed for each distinct word, emptied when it holds more than ``limit`` words."""
+    """What was computed for each distinct word, emptied when it grows beyond ``limit``.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 1_000_000):
+    A word counts with its characters and ``WORD_COST``, since what is kept
+    for a word grows with its length.
+    """
+
+    WORD_COST = 40
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 10_000_000):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._size = compute, limit, 0
 
     def ensure(self, words: set[str]) -> None:
         """Compute what is missing for ``words``, all at once."""
         missing = words.difference(self)
-        if len(self) + len(missing) > self._limit:
+        if self._size + self._cost(missing) > self._limit:
             self.clear()
-            missing = words
+            self._size, missing = 0, words
         if missing:
+            self._size += self._cost(missing)
             batch = list(missing)
             self.update(zip(batch, self._compute(batch)))
 
+    def _cost(self, words: set[str]) -> int:
+        return sum(map(len, words)) + len(words) * self.WORD_COST
+
 
 def known_pieces(texts: Iterable[str], splitter: TextSplitter,
                  memo: WordMemo) -> Iterator[tuple[int, str | None, list[str]]]:

@@ -57,8 +57,8 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the equal document that stays and the size of their group."""
-    index = digest_index.DigestIndex(spark, fresh_dir(spark, "digest-index"))
-    found = digest_index.exact_duplicates(documents(spark, folder), index)
+    with digest_index.DigestIndex(spark, fresh_dir(spark, "digest-index")) as index:
+        found = digest_index.exact_duplicates(documents(spark, folder), index)
     return found.select("doc_id", "keep_id", "group_size", "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"))
 

@@ -22,8 +22,7 @@ URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 # The host of a link to another site: an absolute or scheme-relative address in an anchor.
 LINKED_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-MAX_STEPS = 30
-# A seed itself starts with 1 - DAMPING, so a host that links to blocked hosts only exceeds this.
+# A seed has at least 1 - DAMPING, and a host that links to seeds only DAMPING times that.
 THRESHOLD = 0.05
 TOLERANCE = 1e-4
 
@@ -87,8 +86,12 @@ def host_scores(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                    .where("source <> target AND source <> ''").distinct(), "host-links")
     linked = links.select(F.col("target").alias("host")).distinct().where(whole == "block")
     blocked = staged(hosts.where("blocked").select("host").unionByName(linked).distinct(), "blocked-hosts")
+    # either way a link counts as the share it has of the links of the host that set it
+    degrees = staged(links.groupBy("source").agg(F.count("*").alias("degree")), "degrees")
+    links = staged(attach_groups(links, degrees, "source", "degree").select(
+        "source", "target", (1 / F.col("degree")).alias("share")), "link-shares")
     trust = spread(links, hosts.where("allowed AND NOT blocked").select("host"))
-    distrust = spread(links.select(F.col("target").alias("source"), F.col("source").alias("target")), blocked)
+    distrust = spread(links.select(F.col("target").alias("source"), F.col("source").alias("target"), "share"), blocked)
     return (hosts.join(trust.withColumnRenamed("score", "trust"), "host", "left")
             .join(distrust.withColumnRenamed("score", "against"), "host", "left")
             .select("host", "pages", (F.coalesce("against", F.lit(0.0)) - F.coalesce("trust", F.lit(0.0))).alias("distrust")))
@@ -97,6 +100,8 @@ def host_scores(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank: ``host`` and ``score`` of the hosts that ``seeds`` reach along ``links``.
 
+    A link hands on its ``share`` of its source's score.
+
     Each seed feeds in 1 - DAMPING per step, whatever the number of seeds, so
     scores mean the same in graphs of any size.  Ends when no score changes
     by more than ``TOLERANCE``.
@@ -104,14 +109,13 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     start = seeds.select("host", F.lit(1 - DAMPING).alias("score"))
     degrees = staged(links.groupBy("source").agg(F.count("*").alias("degree")), "degrees")
     scores = staged(start, "scores")
-    for _ in range(MAX_STEPS):
-        shares = staged(degrees.join(scores.withColumnRenamed("host", "source"), "source")
-                        .select("source", "degree", (DAMPING * F.col("score") / F.col("degree")).alias("score")), "shares")
-        passed = attach_groups(links, shares, "source", "degree").select(F.col("target").alias("host"), "score")
+    change = TOLERANCE + 1
+    while change > TOLERANCE:
+        reached = staged(degrees.join(scores.withColumnRenamed("host", "source"), "source"), "reached-hosts")
+        passed = attach_groups(links, reached, "source", "degree").select(
+            F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
         new = staged(start.unionByName(passed).groupBy("host").agg(F.sum("score").alias("score")), "scores")
         change = new.join(scores.withColumnRenamed("score", "before"), "host", "left").agg(
-            F.max(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))))).first()[0]
+            F.max(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))))).first()[0] or 0.0
         scores = new
-        if (change or 0.0) <= TOLERANCE:
-            break
     return scores

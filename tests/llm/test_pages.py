@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,40 @@ def test_rules_come_first_and_links_decide_the_rest(spark):
         9: ("more.com", "/", None, "block")}
 
 
+def test_all_hosts_that_link_to_a_blocked_one_are_blocked(spark):
+    link = '<a href="http://{}/">there</a>'.format
+    rows = [(i, f"http://h{i}.com/", link("bad.net")) for i in range(4)] + [
+        (9, "http://mixed.com/", "".join(link(f"h.{i}.org") for i in range(9)) + link("bad.net"))]
+    found = {r.page_id: r.verdict for r in url_verdicts.judge_urls(_pages(spark, rows), [("block", "net", "/")]).collect()}
+    assert found == {0: "block", 1: "block", 2: "block", 3: "block", 9: "allow"}
+
+
+def test_scores_are_those_of_the_linear_equations(spark):
+    rng = np.random.default_rng(4)
+    n = 12
+    # a ring, so that scores go round, and some chords
+    edges = {(i, (i + 1) % n) for i in range(n)} | {tuple(map(int, rng.integers(0, n, 2))) for _ in range(15)}
+    edges = sorted((a, b) for a, b in edges if a != b)
+    share = {a: 1 / sum(x == a for x, _ in edges) for a, _ in edges}
+    links = spark.createDataFrame([(str(a), str(b), share[a]) for a, b in edges], "source string, target string, share double")
+    found = {r.host: r.score for r in url_verdicts.spread(links, spark.createDataFrame([("3",), ("7",)], "host string")).collect()}
+    passed = np.zeros((n, n))
+    for a, b in edges:
+        passed[b, a] = share[a]
+    seeds = np.isin(np.arange(n), [3, 7]) * (1 - url_verdicts.DAMPING)
+    exact = np.linalg.solve(np.eye(n) - url_verdicts.DAMPING * passed, seeds)
+    assert max(abs(found.get(str(i), 0.0) - exact[i]) for i in range(n)) < 10 * url_verdicts.TOLERANCE
+
+
+def test_pages_without_the_end_of_their_head_and_pages_in_a_form(spark):
+    rows = [(1, "http://a/1", "<html><head><title>x</title><meta charset=utf-8><body><p>Text</p></body></html>"),
+            (2, "http://b/1", "<body><form><nav>Menu</nav><p>First</p><input><p>Second</p></form></body>"),
+            (3, "http://c/1", "<body><form><label>Name</label><input></form></body>"),
+            (4, "http://d/1", "<body><p>Text</p><form><p>Search</p><input></form></body>")]
+    found = {r.page_id: r.text for r in page_text.main_texts(_pages(spark, rows)).collect()}
+    assert found == {1: "Text", 2: "First\nSecond", 3: "", 4: "Text"}
+
+
 def test_empty_tables(spark, scratch):
     none = _pages(spark, [])
     assert page_text.main_texts(none).count() == 0
