@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,20 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Like ``staged``, with the rows bucketed by ``key``, so that joins on it don't shuffle them again.
+
+    The table leaves the session's catalog at once; its files stay.
+    """
+    spark = df.sparkSession
+    table = f"{label}_{uuid.uuid4().hex}"
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).sortBy(key)
+     .option("path", fresh_dir(spark, label)).saveAsTable(table))
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def text_of(column: str) -> Column:
     """The text column with NULL as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
