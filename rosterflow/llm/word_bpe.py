@@ -16,8 +16,8 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm import pretokens
@@ -25,7 +25,8 @@ from rosterflow.llm.staging import text_of
 
 # Split pattern of the vocabulary: contractions, words, single digits, signs; white space is dropped.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-RESULT = "ids array<int>, decoded string"
+# Documents encoded at a time.
+PORTION_DOCS = 500
 
 
 class WordEncoder:
@@ -75,41 +76,42 @@ def normalised(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-def encode_decode(text: Column, tokenizer: str) -> Column:
-    """Struct of ``ids`` and ``decoded`` for a text column without NULLs.
+def _tools(tokenizer: str) -> tuple[pretokens.TextSplitter, pretokens.WordMemo]:
+    """Splitter of a vocabulary, and a memo of each word's ids (as bytes) and decoded string."""
+    settings = json.loads(tokenizer)
+    encoder = WordEncoder(settings)
 
-    ``tokenizer`` is the content of the vocabulary's file.
-    """
-
-    @F.pandas_udf(RESULT)
-    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        settings = json.loads(tokenizer)
-        encoder = WordEncoder(settings)
-        splitter = pretokens.TextSplitter(settings, WORD_PATTERN, normalised)
-
-        def both(words: list[str]) -> Iterator[tuple[bytes, str]]:
-            for word in words:
-                ids = encoder.encode(word)
-                yield np.array(ids, np.int32).tobytes(), encoder.decode(ids)
-
-        memo = pretokens.WordMemo(both)
-        for texts in batches:
-            ids, decoded = [], []
-            for _, pieces in groupby(pretokens.known_pieces(texts, splitter, memo), itemgetter(0)):
-                found = []
-                for _, special, words in pieces:
-                    found += [(np.int32(splitter.special[special]).tobytes(), special)] if special else map(memo.__getitem__, words)
-                ids.append(np.frombuffer(b"".join(i for i, _ in found), np.int32))
-                decoded.append(" ".join(string for _, string in found))
-            yield pd.DataFrame({"ids": ids, "decoded": decoded})
+    def both(words: list[str]) -> Iterator[tuple[bytes, str]]:
+        for word in words:
+            ids = encoder.encode(word)
+            yield np.array(ids, np.int32).tobytes(), encoder.decode(ids)
 
-    return convert(text)
+    return pretokens.TextSplitter(settings, WORD_PATTERN, normalised), pretokens.WordMemo(both)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every document and the text they decode to; one narrow pass, no shuffle.
+    """Token ids of every document (``ids``) and the text they decode to (``decoded``); one narrow pass, no shuffle.
 
-    NULL and empty texts give no ids and an empty text.  Repeated rows stay.
+    ``tokenizer`` is the content of the vocabulary's file.  NULL and empty
+    texts give no ids and an empty text.  Repeated rows stay.
     """
-    return (docs.select(F.col(id_col), encode_decode(text_of(text_col), tokenizer).alias("result"))
-            .select(id_col, "result.ids", "result.decoded"))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter, memo = _tools(tokenizer)
+        for batch in batches:
+            # what a few documents need is released before the next ones are read
+            for start in range(0, len(batch), PORTION_DOCS):
+                part = batch.slice(start, PORTION_DOCS)
+                ids, decoded = [], []
+                for _, pieces in groupby(pretokens.known_pieces(part["text"].to_pylist(), splitter, memo), itemgetter(0)):
+                    found = []
+                    for _, special, words in pieces:
+                        found += ([(np.int32(splitter.special[special]).tobytes(), special)] if special
+                                  else map(memo.__getitem__, words))
+                    ids.append(np.frombuffer(b"".join(i for i, _ in found), np.int32))
+                    decoded.append(" ".join(string for _, string in found))
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
+
+    rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(encode, f"id {id_type}, ids array<int>, decoded string").withColumnRenamed("id", id_col)
