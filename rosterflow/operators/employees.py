@@ -60,6 +60,67 @@ def employee_history(staff: DataFrame) -> DataFrame:
     return following.select("id", "valid_from", F.col("neighbour").alias("valid_to"), "state.*")
 
 
+def states_at(staff: DataFrame, moments: DataFrame) -> DataFrame:
+    """The distinct ``moments`` (``id``, ``at``) with the employee's ``state`` then, NULL if there was none yet.
+
+    The state is the last row exported until then, with its ``exported_at``;
+    of several rows at the same time, the one with the greatest source file
+    and values.  As a shared id can hold a large part of all rows, they are
+    searched within a day, and only each day's last state across days.
+    """
+    exported = staff.where("id IS NOT NULL").groupBy("id", F.col("exported_at").alias("at")).agg(
+        F.max(F.struct("exported_at", "source_file", *STATE)).alias("state"))
+    asked = moments.select("id", "at").distinct()
+    rows = stored(exported.withColumn("asked", F.lit(False)).unionByName(
+        asked.withColumn("asked", F.lit(True)), allowMissingColumns=True).withColumn("day", F.to_date("at")), "states-and-moments")
+    earlier_days = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("id", "day").agg(F.max("state").alias("last")).select(
+        "id", "day", F.max("last").over(earlier_days).alias("before"))
+    until_then = Window.partitionBy("id", "day").orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("within", F.max("state").over(until_then)).where("asked").join(days, ["id", "day"])
+            .select("id", "at", F.coalesce("within", "before").alias("state")))
+
+
+def published_rows_checked(snapshots: DataFrame, staff: DataFrame, steps_per_floor: int) -> DataFrame:
+    """Every published report row beside the employee's state at its publication, with a verdict.
+
+    Adds ``valid_exported_at``, ``valid_name``, ``valid_steps`` and
+    ``verdict``: ``right``, ``wrong``, or ``unknown`` for an employee not
+    exported until then.
+    """
+    found = states_at(staff, snapshots.select("id", F.col("published_at").alias("at"))).withColumnRenamed("at", "published_at")
+    known = F.col("state").isNotNull()
+    name = F.when(known, concat_columns(F.col("state.first_name"), F.col("state.second_name")))
+    same = F.col("name").eqNullSafe(F.col("valid_name")) & F.col("steps_to_desk").eqNullSafe(F.col("valid_steps"))
+    return (snapshots.join(found, ["id", "published_at"], "left")
+            .select(*[snapshots[c] for c in snapshots.columns], "state", F.col("state.exported_at").alias("valid_exported_at"),
+                    name.alias("valid_name"), scale_column(F.col("state.floor"), steps_per_floor).alias("valid_steps"))
+            .withColumn("verdict", F.when(~known, "unknown").when(same, "right").otherwise("wrong")).drop("state"))
+
+
+def daily_headcount(staff: DataFrame, gone_after: int = 90) -> DataFrame:
+    """Employees by department (``dept``, NULL is one of its own) for every day from the first to the last export.
+
+    An employee counts where the last export until the end of the day has
+    them, for ``gone_after`` days, as exports do not mark leavers.  Each row
+    becomes a start and an end, and running sums over a full calendar give the
+    days between, also those without an export.
+    """
+    span = staff.agg(F.to_date(F.min("exported_at")).alias("first"), F.to_date(F.max("exported_at")).alias("last")).first()
+    by_day = staff.where("id IS NOT NULL").groupBy("id", F.to_date("exported_at").alias("day")).agg(
+        F.max(F.struct("exported_at", "source_file", *STATE))["dept"].alias("dept"))
+    following = F.lead("day").over(Window.partitionBy("id").orderBy("day"))
+    stays = by_day.withColumn("until", F.least(following, F.date_add("day", gone_after)))
+    changes = stays.select("dept", F.inline(F.array(F.struct("day", F.lit(1).alias("change")),
+                                                    F.struct(F.col("until").alias("day"), F.lit(-1).alias("change")))))
+    calendar = staff.select("dept").distinct().select(
+        "dept", F.explode(F.sequence(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"))).alias("day"),
+        F.lit(0).alias("change"))
+    so_far = Window.partitionBy("dept").orderBy("day")
+    return (calendar.unionByName(changes).groupBy("dept", "day").agg(F.sum("change").alias("change"))
+            .select("day", "dept", F.sum("change").over(so_far).alias("employees")).where(F.col("day") <= F.lit(span["last"])))
+
+
 def _neighbour(rows: DataFrame, value: str, step: int) -> DataFrame:
     """``rows`` with the ``value`` (never NULL) of the id's row before (-1) or after (1) as ``neighbour``.
 

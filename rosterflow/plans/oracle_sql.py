@@ -206,6 +206,40 @@ SELECT dept, count(*) AS staff_rows, avg(CAST(floor AS BIGINT) * 25) AS avg_step
 FROM staff GROUP BY dept
 """
 
+# For every day and department, the employees whose last row until the day's end is at most 90 days old.
+DAILY_HEADCOUNT = """
+WITH days AS (SELECT CAST(unnest(generate_series(CAST(min(exported_at) AS DATE), CAST(max(exported_at) AS DATE),
+                                                 INTERVAL 1 DAY)) AS DATE) AS day FROM staff),
+     last_rows AS (
+    SELECT day, dept, exported_at FROM days JOIN staff ON id IS NOT NULL AND exported_at < day + INTERVAL 1 DAY
+    QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY exported_at DESC, source_file DESC,
+        first_name DESC NULLS LAST, second_name DESC NULLS LAST, floor DESC NULLS LAST, desk DESC NULLS LAST,
+        dept DESC NULLS LAST) = 1)
+SELECT d.day, s.dept, count(r.day) AS employees
+FROM days d CROSS JOIN (SELECT DISTINCT dept FROM staff) s
+LEFT JOIN last_rows r ON r.day = d.day AND r.dept IS NOT DISTINCT FROM s.dept
+     AND r.exported_at >= d.day + INTERVAL 1 DAY - INTERVAL 90 DAY
+GROUP BY d.day, s.dept
+"""
+
+# Published rows beside the last staff row exported until then.
+PUBLISHED_ROWS_CHECKED = """
+WITH published AS (SELECT row_number() OVER () AS n, * FROM report_snapshots),
+     found AS (
+    SELECT p.*, s.id IS NOT NULL AS known, exported_at, CAST(floor AS BIGINT) * 21 AS valid_steps,
+           concat_ws(' ', first_name, second_name) AS valid_name
+    FROM published p LEFT JOIN staff s ON s.id = p.id AND exported_at <= published_at
+    QUALIFY row_number() OVER (PARTITION BY n ORDER BY exported_at DESC NULLS LAST, source_file DESC,
+        first_name DESC NULLS LAST, second_name DESC NULLS LAST, floor DESC NULLS LAST, desk DESC NULLS LAST,
+        dept DESC NULLS LAST) = 1)
+SELECT snapshot_id, published_at, id, name, steps_to_desk, exported_at AS valid_exported_at,
+       CASE WHEN known THEN valid_name END AS valid_name, valid_steps,
+       CASE WHEN NOT known THEN 'unknown'
+            WHEN name IS NOT DISTINCT FROM valid_name AND steps_to_desk IS NOT DISTINCT FROM valid_steps THEN 'right'
+            ELSE 'wrong' END AS verdict
+FROM found
+"""
+
 # Finished runs with the number of other runs that began on their output path before they ended.
 OUTPUT_CLASHES = """
 WITH runs AS (
@@ -295,6 +329,8 @@ ORACLE_SQL: dict[str, str] = {
     "staff_stream_report": REPORT_21,
     "current_roster": LATEST_ROW_PER_EMPLOYEE,
     "custom_job_run": STEPS_BY_DEPARTMENT,
+    "daily_headcount": DAILY_HEADCOUNT,
+    "snapshot_history_match": PUBLISHED_ROWS_CHECKED,
     "output_clash_audit": OUTPUT_CLASHES,
     "employee_master_merge": MERGED_EMPLOYEES,
     "employee_history_build": EMPLOYEE_PERIODS,

@@ -241,16 +241,14 @@ def fixture_tables_write(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      fresh_dir(spark, "fixtures"), FACTOR)
 
 
-def steps_by_department(staff: DataFrame, steps_per_floor: int) -> DataFrame:
-    """Staff rows and mean steps to desk of every department; NULL is a department of its own."""
-    return staff.groupBy("dept").agg(F.count("*").alias("staff_rows"),
-                                     F.avg(scale("floor", steps_per_floor)).alias("avg_steps_to_desk"))
+def daily_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees of every department on every day of the exported period."""
+    return employees.daily_headcount(table(spark, tables_dir, "staff"))
 
 
-def custom_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The configured ``nightly_report`` job with a transform of its own, run into a sandbox folder."""
-    return jobs.run_job(spark, table(spark, tables_dir, "job_config"), "nightly_report", table(spark, tables_dir, "staff"),
-                        output_root=fresh_dir(spark, "custom_job"), transform=steps_by_department)
+def snapshot_history_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published report row beside the employee's state at its publication."""
+    return employees.published_rows_checked(table(spark, tables_dir, "report_snapshots"), table(spark, tables_dir, "staff"), FACTOR)
 
 
 def output_clash_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,3 +118,16 @@ def test_one_column_table_keeps_null_and_empty_rows(spark, scratch):
     sink_csv(df, f"{scratch}/o", lossless=True)
     back = read_csv(spark, f"{scratch}/o", df.schema, lossless=True)
     assert as_multiset(back.collect()) == as_multiset(df.collect())
+
+
+def test_writing_again_lists_no_files_of_separate_inputs(spark, scratch, monkeypatch):
+    spark.range(3).write.parquet(f"{scratch}/in")
+    rows = spark.read.parquet(f"{scratch}/in")
+    sink_csv(rows, f"{scratch}/out")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(rows), "inputFiles", lambda self: pytest.fail("the input files were listed"))
+        sink_csv(rows, f"{scratch}/out")
+        with pytest.raises(OutputOverlapsInput):
+            sink_csv(rows, f"{scratch}/in")
+        with pytest.raises(OutputOverlapsInput):
+            sink_csv(rows, scratch)

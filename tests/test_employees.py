@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from rosterflow.operators.employees import employee_history
+from rosterflow.operators.employees import daily_headcount, employee_history, employee_master, published_rows_checked
 from rosterflow.plans.jobs import publish_snapshot
 from tests.helpers import as_multiset
 
@@ -40,3 +40,38 @@ def test_unchanged_report_is_published_once(spark, scratch):
     assert as_multiset(publish_snapshot(spark, staff, path).collect()) == expected
     changed = _staff(spark, [(1, "a", 3, day)])
     assert as_multiset(publish_snapshot(spark, changed, path).collect()) == expected + as_multiset([(2, day, 1, "a", 63)])
+
+
+def test_headcount_between_exports_and_after_the_last(spark):
+    day = dt.datetime(2026, 1, 1)
+    rows = [(1, "a", 1, day + dt.timedelta(hours=8)), (2, "b", 1, day), (1, "a", 2, day + dt.timedelta(days=3)),
+            (None, "c", 1, day + dt.timedelta(days=5))]
+    found = {r.day.day: r.employees for r in daily_headcount(_staff(spark, rows), gone_after=3).collect()}
+    assert found == {1: 2, 2: 2, 3: 2, 4: 1, 5: 1, 6: 1}
+    assert daily_headcount(_staff(spark, [])).collect() == []
+
+
+def test_published_rows_meet_the_state_of_their_time(spark):
+    at = [dt.datetime(2026, 1, day, hour) for day, hour in ((1, 8), (1, 9), (3, 8))]
+    staff = _staff(spark, [(1, "a", 1, at[0]), (1, "b", None, at[1]), (2, "c", 3, at[2])])
+    published = [(1, at[0], 1, "a", 21), (2, at[1], 1, "a", 21), (3, at[2], 1, "b", None), (3, at[2], 1, "b", None), (1, at[0], 2, "c", 63)]
+    snapshots = spark.createDataFrame(published, "snapshot_id bigint, published_at timestamp_ntz, id bigint, name string, "
+                                                 "steps_to_desk bigint")
+    assert as_multiset(published_rows_checked(snapshots, staff, 21).collect()) == as_multiset([
+        (*published[0], at[0], "a", 21, "right"), (*published[1], at[1], "b", None, "wrong"),
+        (*published[2], at[1], "b", None, "right"), (*published[3], at[1], "b", None, "right"),
+        (*published[4], None, None, None, "unknown")])
+
+
+def test_master_prefers_exports_and_the_last_sheet_row(spark):
+    at = dt.datetime(2026, 1, 1)
+    staff = _staff(spark, [(1, "old", 1, at), (1, None, 2, at + dt.timedelta(hours=1)), (None, "x", 1, at)])
+    columns = "sheet_path row_number id first_name second_name floor start_date active badge rating".split()
+    sheets = spark.createDataFrame(
+        [("s1", 2, "1", "sheet", "", "9.0", "2020-01-02 00:00:00.000000", "TRUE", "0000007", ""),
+         ("s1", 3, "7", "Ann", "Lee", "4.0", "", "no", "", ""), ("s2", 2, "7", "Ann", "Li", "5", "", "false", "0000008", ""),
+         ("s2", 3, "x7", "Bob", "", "1", "", "", "", "")],
+        ", ".join(f"{c} {'bigint' if c == 'row_number' else 'string'}" for c in columns))
+    found = {r.id: (r.name, r.steps_to_desk, r.start_date is not None, r.active, r.badge, r.source)
+             for r in employee_master(staff, sheets, 10).collect()}
+    assert found == {1: ("", 20, True, True, "0000007", "both"), 7: ("Ann Li", 50, False, False, "0000008", "sheet")}
