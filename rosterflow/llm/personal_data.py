@@ -13,7 +13,6 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -124,8 +123,7 @@ class Rewriting:
         return self._to[edit] + place - self.ends[edit] + end
 
 
-@cache
-def transducers() -> list[tuple[Sequence[str], re.Pattern, Callable[[re.Match], str]]]:
+def _made_transducers() -> list[tuple[Sequence[str], re.Pattern, Callable[[re.Match], str]]]:
     """Disguises in the order in which they are undone: strings one of which a text must hold, pattern, and what a match stands for.
 
     They read lower-case text.
@@ -162,6 +160,16 @@ def transducers() -> list[tuple[Sequence[str], re.Pattern, Callable[[re.Match],
     ]
 
 
+_transducers: list = []
+
+
+def transducers() -> list[tuple[Sequence[str], re.Pattern, Callable[[re.Match], str]]]:
+    """The transducers, made once in a process; a cached function would not travel to workers without this package."""
+    if not _transducers:
+        _transducers.extend(_made_transducers())
+    return _transducers
+
+
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers that only the rewritten text shows, by their place in the source."""
     steps: list[Rewriting] = []

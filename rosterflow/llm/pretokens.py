@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 
 import regex
 
@@ -20,7 +19,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-@cache
 def byte_alphabet() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies.
 
