@@ -1,452 +1,198 @@
-"""Decode one .xlsx workbook (ECMA-376 SpreadsheetML) into rows of cell text.
+"""Unzip .xlsx workbooks (ECMA-376 SpreadsheetML) into one XML source text per sheet row.
 
-This is the per-file step of the workbook scan: it runs inside Spark tasks,
-one workbook at a time, and streams sheet XML with ``iterparse``; at most
-``BUFFER_ROWS`` decoded rows are held at once (a larger sheet is read twice
-instead).  Both the transitional and the strict namespaces of the format are
-understood.  It needs only the standard library.
+This is the only step of the workbook scan that runs in Python.  It reads no
+cell values: it cuts the sheet parts into ``<row>`` elements and puts what a
+cell refers to by number (its shared string, its number format) inside the
+cell, so that every row can be read on its own by Spark's XML functions.
 
-Cell text rules:
-
-* shared, inline and rich-text strings give their text as stored (rich runs
-  joined, phonetic runs left out, no trimming);
-* booleans give ``'true'`` / ``'false'``; formulas give their cached value;
-* numbers give their stored text, except date-styled numbers, which become
-  ``YYYY-MM-DD HH:MM:SS`` in the workbook's date system (1900 or 1904),
-  rounded to the nearest second;
-* error cells, omitted cells and zero-length text give ``None``.
+Sheets are streamed.  Memory holds one workbook, its shared strings and a
+batch of rows.  Every part is checked to its end before its first row is
+given out, so a file damaged half-way gives no rows, only its reason.
 """
 
 from __future__ import annotations
 
 import io
 import posixpath
-import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from datetime import datetime, timedelta
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
-from xml.etree.ElementTree import ParseError, iterparse
+from xml.etree import ElementTree
+from xml.parsers import expat
+from xml.sax.saxutils import quoteattr
 
-NS_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-NS_PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+CHUNK_BYTES = 1 << 18
+BATCH_ROWS = 2000
+BATCH_CHARS = 1 << 23
 OLE_MAGIC = bytes.fromhex("D0CF11E0A1B11AE1")
-
-# Built-in number formats that show dates or times (ECMA-376 Part 1, 18.8.30).
-BUILTIN_DATE_FORMATS = frozenset(list(range(14, 23)) + list(range(27, 37)) + [45, 46, 47]
-                                 + list(range(50, 59)))
-
-_M = "{%s}" % NS_MAIN
-
-
-class WorkbookError(Exception):
-    """A file that cannot be imported; ``reason`` says why."""
-
-    def __init__(self, reason: str, detail: str = ""):
-        super().__init__(f"{reason}: {detail}" if detail else reason)
-        self.reason = reason
-
-
-def is_legacy_xls(path: str, content: bytes) -> bool:
-    """True for binary (pre-2007) Excel files, by extension or OLE signature."""
-    return path.lower().endswith(".xls") or bytes(content[:8]) == OLE_MAGIC
+UNREADABLE = (zipfile.BadZipFile, zlib.error, expat.ExpatError, ElementTree.ParseError, KeyError, ValueError, OSError,
+              EOFError, NotImplementedError, RuntimeError)
 
 
-def _column_index(ref: str) -> int:
-    """0-based column of a cell reference such as ``'AB12'``."""
-    n = 0
-    for ch in ref:
-        if "A" <= ch <= "Z":
-            n = n * 26 + (ord(ch) - 64)
-        elif "a" <= ch <= "z":
-            n = n * 26 + (ord(ch) - 96)
-        else:
-            break
-    return n - 1
+class ElementCutter:
+    """Cuts the source text of every ``tag`` element out of an XML part.
 
-
-def _text_of(elem, m: str = _M) -> str:
-    """Text of a string item: plain ``<t>`` or rich runs, without phonetic runs."""
-    parts = []
-    for child in elem:
-        tag = child.tag
-        if tag == m + "t":
-            parts.append(child.text or "")
-        elif tag == m + "r":
-            for t in child.iter(m + "t"):
-                parts.append(t.text or "")
-    return "".join(parts)
-
-
-_QUOTED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
-
-
-def _is_date_format(code: str) -> bool:
-    stripped = _QUOTED.sub("", code).lower()
-    if "general" in stripped:
-        return False
-    return any(ch in stripped for ch in "ymdhs")
-
-
-def serial_to_timestamp(text: str, date1904: bool) -> str | None:
-    """Spreadsheet serial date to ``YYYY-MM-DD HH:MM:SS``, nearest second."""
-    try:
-        days = Decimal(text)
-    except InvalidOperation:
-        return None
-    if date1904:
-        base = datetime(1904, 1, 1)
-    elif not days.is_finite():
-        return None
-    elif days < 60:
-        # the 1900 system counts a 29 February 1900 that never existed
-        base = datetime(1899, 12, 31)
-    else:
-        base = datetime(1899, 12, 30)
-    try:
-        seconds = int((days * 86400).quantize(Decimal(1), rounding=ROUND_HALF_UP))
-        # isoformat pads the year to four digits, which strftime does not do everywhere
-        return (base + timedelta(seconds=seconds)).isoformat(sep=" ")
-    except (OverflowError, InvalidOperation, ValueError):
-        # no date at all, or beyond the year 9999
-        return None
-
-
-def iso_to_timestamp(text: str) -> str | None:
-    """ISO 8601 date text (cells of type ``d``) as ``YYYY-MM-DD HH:MM:SS``, nearest second.
-
-    A zone offset, if any, is dropped: the wall-clock time is kept, as for
-    serial dates, which carry no zone.
+    ``inside(attributes, value)`` gives XML to add at the end of a cell, from the cell's attributes and its ``v`` text.
     """
-    try:
-        value = datetime.fromisoformat(text.strip())
-    except ValueError:
-        return None
-    value = value.replace(tzinfo=None)
-    if value.microsecond >= 500_000:
-        value += timedelta(seconds=1)
-    return value.replace(microsecond=0).isoformat(sep=" ")
-
-
-class Workbook:
-    """An opened workbook: sheet list, shared strings and date styles."""
-
-    def __init__(self, content: bytes):
-        try:
-            self.zip = zipfile.ZipFile(io.BytesIO(content))
-            self.names = set(self.zip.namelist())
-            self.book_part = self._office_document()
-            rels = self._relationships(self.book_part)
-            self.date1904 = False
-            self.sheets: list[tuple[str, str]] = []
-            # the main namespace differs between transitional and strict files
-            self.m = _M
-            for event, elem in iterparse(self.zip.open(self.book_part), events=("start", "end")):
-                if event == "start":
-                    if elem.tag.endswith("}workbook"):
-                        self.m = elem.tag[: elem.tag.index("}") + 1]
-                    continue
-                if elem.tag == self.m + "workbookPr":
-                    self.date1904 = elem.get("date1904", "0").lower() in ("1", "true")
-                elif elem.tag == self.m + "sheet":
-                    rid = next((v for k, v in elem.attrib.items() if k.endswith("}id")), None)
-                    self.sheets.append((elem.get("name"), rels.get(rid)))
-            self.shared = self._shared_strings(rels)
-            self.date_styles = self._date_styles(rels)
-        except WorkbookError:
-            raise
-        except (zipfile.BadZipFile, zlib.error, KeyError, ParseError, OSError, EOFError, ValueError,
-                NotImplementedError, RuntimeError, AttributeError) as exc:
-            raise WorkbookError("corrupt", str(exc)) from exc
-
-    def _office_document(self) -> str:
-        if "_rels/.rels" in self.names:
-            for _, elem in iterparse(self.zip.open("_rels/.rels")):
-                if elem.tag == "{%s}Relationship" % NS_PKG and elem.get("Type", "").endswith("/officeDocument"):
-                    return elem.get("Target").lstrip("/")
-        if "xl/workbook.xml" in self.names:
-            return "xl/workbook.xml"
-        raise WorkbookError("corrupt", "no workbook part")
-
-    def _relationships(self, part: str) -> dict[str, str]:
-        folder, name = posixpath.split(part)
-        rel_part = posixpath.join(folder, "_rels", name + ".rels")
-        out = {}
-        if rel_part not in self.names:
-            return out
-        for _, elem in iterparse(self.zip.open(rel_part)):
-            if elem.tag == "{%s}Relationship" % NS_PKG:
-                target = elem.get("Target", "")
-                if target.startswith("/"):
-                    resolved = target.lstrip("/")
-                else:
-                    resolved = posixpath.normpath(posixpath.join(folder, target))
-                out[elem.get("Id")] = resolved
-                out["type:" + elem.get("Type", "").rsplit("/", 1)[-1]] = resolved
-        return out
-
-    def _shared_strings(self, rels: dict[str, str]) -> list[str]:
-        part = rels.get("type:sharedStrings")
-        if not part or part not in self.names:
-            return []
-        out = []
-        for _, elem in iterparse(self.zip.open(part), events=("end",)):
-            if elem.tag == self.m + "si":
-                out.append(_text_of(elem, self.m))
-                elem.clear()
-        return out
-
-    def _date_styles(self, rels: dict[str, str]) -> set[int]:
-        part = rels.get("type:styles")
-        if not part or part not in self.names:
-            return set()
-        custom: dict[int, str] = {}
-        xf_formats: list[int] = []
-        in_cell_xfs = False
-        for event, elem in iterparse(self.zip.open(part), events=("start", "end")):
-            if elem.tag == self.m + "cellXfs":
-                in_cell_xfs = event == "start"
-            elif event == "end" and elem.tag == self.m + "numFmt":
-                custom[int(elem.get("numFmtId", "0"))] = elem.get("formatCode", "")
-            elif event == "end" and elem.tag == self.m + "xf" and in_cell_xfs:
-                xf_formats.append(int(elem.get("numFmtId", "0")))
-        dates = set()
-        for i, fmt in enumerate(xf_formats):
-            if fmt in custom:
-                if _is_date_format(custom[fmt]):
-                    dates.add(i)
-            elif fmt in BUILTIN_DATE_FORMATS:
-                dates.add(i)
-        return dates
-
-    def sheet_names(self) -> list[str]:
-        return [name for name, _ in self.sheets]
-
-    def sheet_part(self, name: str | None) -> str:
-        """Zip part of the sheet called ``name`` (exact match), or of the first sheet for ``None``."""
-        for sheet_name, target in self.sheets:
-            if name is None or sheet_name == name:
-                if not target or target not in self.names:
-                    raise WorkbookError("corrupt", f"sheet {name!r} has no part")
-                return target
-        raise WorkbookError("no_import_sheet", f"no sheet named {name!r}")
-
-    def _cell_text(self, cell) -> str | None:
-        return self.cell_value(cell)[0]
-
-    def cell_value(self, cell) -> tuple[str | None, str | None]:
-        """Text of a cell and its stored kind.
 
-        Kinds: ``'s'`` text, ``'n'`` number, ``'d'`` date-styled number,
-        ``'b'`` boolean; ``None`` for empty, missing and error cells.  A
-        formula cell has the kind of its cached value.
-        """
-        kind = cell.get("t", "n")
-        if kind == "inlineStr":
-            inline = cell.find(self.m + "is")
-            text, out = (_text_of(inline, self.m) if inline is not None else None), "s"
-        else:
-            v = cell.find(self.m + "v")
-            raw = v.text if v is not None else None
-            if raw is None:
-                text, out = None, None
-            elif kind == "s":
-                text, out = self.shared[int(raw)], "s"
-            elif kind == "b":
-                text, out = ("true" if raw.strip() in ("1", "true") else "false"), "b"
-            elif kind == "e":
-                text, out = None, None
-            elif kind == "str":
-                text, out = raw, "s"
-            elif kind == "d":
-                stamp = iso_to_timestamp(raw)
-                text, out = (stamp, "d") if stamp else (raw, "s")
-            elif int(cell.get("s", "0")) in self.date_styles:
-                text, out = serial_to_timestamp(raw, self.date1904), "d"
-            else:
-                text, out = raw, "n"
-        return (text, out) if text else (None, None)
-
-    def rows(self, name: str | None, with_kinds: bool = False) -> Iterator[tuple]:
-        """Stream ``(row_number, cells, cell_count)`` of a sheet, in sheet order.
-
-        ``cells`` runs from column A to the row's last cell; omitted cells
-        are ``None``.  ``cell_count`` is the number of cell elements.  With
-        ``with_kinds`` a fourth item lists the kind of each cell.
-        """
-        part = self.sheet_part(name)
-        try:
-            last_row = 0
-            for _, elem in iterparse(self.zip.open(part), events=("end",)):
-                if elem.tag != self.m + "row":
-                    continue
-                r = elem.get("r")
-                number = int(r) if r else last_row + 1
-                last_row = number
-                cells: list[str | None] = []
-                kinds: list[str | None] = []
-                count = 0
-                for cell in elem.iter(self.m + "c"):
-                    ref = cell.get("r")
-                    col = _column_index(ref) if ref else len(cells)
-                    if col < len(cells):
-                        col = len(cells)
-                    cells.extend([None] * (col - len(cells)))
-                    kinds.extend([None] * (col - len(kinds)))
-                    text, kind = self.cell_value(cell)
-                    cells.append(text)
-                    kinds.append(kind)
-                    count += 1
-                elem.clear()
-                yield (number, cells, count, kinds) if with_kinds else (number, cells, count)
-        except (zipfile.BadZipFile, zlib.error, ParseError, OSError, EOFError, ValueError, IndexError,
-                NotImplementedError, RuntimeError) as exc:
-            raise WorkbookError("corrupt", str(exc)) from exc
-
-
-def _count_rows(book: Workbook, name: str) -> int:
-    """Rows of a sheet holding at least one cell, read to the end without decoding values."""
-    part = book.sheet_part(name)
-    row_tag, cell_tag = book.m + "row", book.m + "c"
-    count = 0
-    try:
-        for _, elem in iterparse(book.zip.open(part), events=("end",)):
-            if elem.tag == row_tag:
-                if elem.find(cell_tag) is not None:
-                    count += 1
-                elem.clear()
-    except (zipfile.BadZipFile, zlib.error, ParseError, OSError, EOFError, ValueError,
-            NotImplementedError, RuntimeError) as exc:
-        raise WorkbookError("corrupt", str(exc)) from exc
-    return count
-
-
-def open_workbook(path: str, content: bytes) -> Workbook:
-    """Open a workbook or raise ``WorkbookError`` with reason ``legacy_xls`` or ``corrupt``."""
-    if is_legacy_xls(path, content):
-        raise WorkbookError("legacy_xls", path)
-    return Workbook(content)
-
-
-# ---------------------------------------------------------------------------
-# Task-side batch functions for ``mapInArrow``.  They take Arrow batches of
-# ``(path, content)`` and yield Arrow batches of at most ``batch_rows`` rows.
-# ---------------------------------------------------------------------------
-
-def normalise_header(cells: list[str | None]) -> list[str]:
-    """Header cells trimmed and lower-cased, with missing cells as ``''``."""
-    return [(c or "").strip().lower() for c in cells]
-
-
-# Rows of one sheet kept in memory while the sheet is checked; a larger sheet
-# is read twice (check, then emit) so memory stays bounded.
-BUFFER_ROWS = 50_000
-
-
-def _file_rows(path: str, content: bytes, sheet: str | None, expected: list[str] | None,
-               with_rows: bool, with_kinds: bool = False, buffer_rows: int = BUFFER_ROWS):
-    """Output rows of one file: its header row, then data rows; or one rejection row.
-
-    Rows are ``(path, row_number, cells, is_header, reason)``, plus the cell
-    kinds with ``with_kinds``.  Nothing is emitted before the whole sheet has
-    been read, so a file that turns out corrupt half-way contributes only its
-    rejection.  Up to ``buffer_rows`` data rows are held while reading; a
-    larger sheet is read to its end first and then streamed in a second
-    pass, trading one extra parse for bounded memory.
+    def __init__(self, tag: str, inside=None):
+        self.tag, self.inside = tag, inside
+        self.cut: list[tuple] = []
+        self.begin = self.value = None
+        self.seen = 0
+        self.parser = expat.ParserCreate()
+        self.parser.buffer_text = True
+        self.parser.StartElementHandler = self._start
+        self.parser.EndElementHandler = self._end
+        if inside:
+            self.parser.CharacterDataHandler = self._text
+
+    def _start(self, name, attributes):
+        name, self.seen = name.rpartition(":")[2], self.parser.CurrentByteIndex
+        if name == self.tag:
+            self.begin, self.attributes, self.added = self.seen, attributes, []
+        elif name == "c":
+            self.cell, self.cell_begin, self.cell_value = attributes, self.seen, ""
+        elif name == "v":
+            self.value = ""
+
+    def _text(self, text):
+        if self.value is not None:
+            self.value += text
+
+    def _end(self, qualified):
+        name, at = qualified.rpartition(":")[2], self.parser.CurrentByteIndex
+        self.seen = at
+        if name == "v":
+            self.cell_value, self.value = self.value, None
+        elif name == "c" and self.inside and at > self.cell_begin:
+            self.added.append((at, self.inside(self.cell, self.cell_value)))
+        elif name == self.tag:
+            self.cut.append((self.attributes, self.begin, at, qualified, self.added))
+            self.begin = None
+
+    def elements(self, part) -> Iterator[tuple[dict, str]]:
+        """``(attributes, source text)`` of each element, in order."""
+        held, offset, codec = b"", 0, None
+        while chunk := part.read(CHUNK_BYTES):
+            codec = codec or {b"\xff\xfe": "utf-16-le", b"\xfe\xff": "utf-16-be"}.get(chunk[:2], "utf-8")
+            held += chunk
+            self.parser.Parse(chunk)
+            for attributes, begin, end, name, added in self.cut:
+                pieces = []
+                for at, extra in added:
+                    pieces += [held[begin - offset:at - offset].decode(codec), extra]
+                    begin = at
+                pieces.append(held[begin - offset:end - offset].decode(codec))
+                yield attributes, ("".join(pieces) + f"</{name}>" if any(pieces) else f"<{name}/>")
+            self.cut = []
+            keep = self.seen if self.begin is None else self.begin
+            held, offset = held[keep - offset:], keep
+
+
+def related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """Zip members that a part refers to, by relationship id and by the last word of the relationship's type."""
+    folder, name = posixpath.split(part)
+    listing = posixpath.join(folder, "_rels", name + ".rels")
+    found = {}
+    if listing in book.namelist():
+        for link in ElementTree.fromstring(book.read(listing)).iterfind("{*}Relationship"):
+            # an absolute target replaces the folder when joined
+            target = posixpath.normpath(posixpath.join("/", folder, link.get("Target", ""))).lstrip("/")
+            found[link.get("Id")] = found[link.get("Type", "").rpartition("/")[2]] = target
+    return found
+
+
+def number_formats(styles: bytes) -> list[str]:
+    """One ``numFmt`` element for every cell style of a workbook, empty for the general format."""
+    root = ElementTree.fromstring(styles)
+    codes = {f.get("numFmtId"): f.get("formatCode", "") for f in root.iterfind("{*}numFmts/{*}numFmt")}
+    return ["" if i == "0" else f"<numFmt numFmtId={quoteattr(i)} formatCode={quoteattr(codes.get(i, ''))}/>"
+            for i in (style.get("numFmtId", "0") for style in root.iterfind("{*}cellXfs/{*}xf"))]
+
+
+def sheet_rows(content: bytes, sheet: str | None, every_sheet: bool, only_first_row: bool) -> Iterator[tuple]:
+    """``(sheet position, sheet name, 1904 date system, row number, row XML)`` of the chosen sheets.
+
+    Every sheet starts with its row 1, whose XML is ``None`` if the sheet has no such row.
     """
-    tail = (None,) if with_kinds else ()
-
-    def data_row(number, cells, kinds):
-        return (path, number, cells, False, None) + ((kinds,) if with_kinds else ())
-
-    header: list[str | None] = []
-    held: list[tuple] = []
-    overflow = False
-    try:
-        book = open_workbook(path, content)
-        # read the sheet to its end even when rows are not wanted, so that a
-        # part corrupt half-way is rejected the same way by every caller
-        for number, cells, count, kinds in book.rows(sheet, with_kinds=True):
-            if number == 1:
-                header = cells
-            elif number > 1 and with_rows and count and not overflow:
-                held.append(data_row(number, cells, kinds))
-                if len(held) > buffer_rows:
-                    overflow, held = True, []
-    except WorkbookError as err:
-        yield (path, None, None, False, err.reason) + tail
-        return
-    if expected is not None and normalise_header(header) != expected:
-        yield (path, 1, header, True, "header_mismatch") + tail
-        return
-    yield (path, 1, header, True, None) + tail
-    if not overflow:
-        yield from held
-        return
-    for number, cells, count, kinds in book.rows(sheet, with_kinds=True):
-        if number > 1 and count:
-            yield data_row(number, cells, kinds)
-
-
-def _arrow_batches(rows_iter, schema, batch_rows):
-    import pyarrow as pa
-
-    buf: list[tuple] = []
-    for row in rows_iter:
-        buf.append(row)
-        if len(buf) >= batch_rows:
-            yield pa.RecordBatch.from_arrays([pa.array(col, type=f.type) for col, f in zip(zip(*buf), schema)],
-                                             schema=schema)
-            buf = []
-    if buf:
-        yield pa.RecordBatch.from_arrays([pa.array(col, type=f.type) for col, f in zip(zip(*buf), schema)],
-                                         schema=schema)
-
-
-def sheet_row_batches(batches, sheet: str | None, expected: list[str] | None, with_rows: bool = True,
-                      with_kinds: bool = False, batch_rows: int = 2000):
-    """Decode the named sheet of every file in the incoming batches."""
-    import pyarrow as pa
-
-    fields = [("path", pa.string()), ("length", pa.int64()), ("row_number", pa.int64()),
-              ("cells", pa.list_(pa.string())), ("is_header", pa.bool_()), ("reason", pa.string())]
-    if with_kinds:
-        fields.append(("kinds", pa.list_(pa.string())))
-    schema = pa.schema(fields)
-
-    def rows():
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            lengths = batch.column("length").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                for row in _file_rows(path, contents[i].as_py(), sheet, expected, with_rows, with_kinds):
-                    yield (row[0], lengths[i]) + row[1:]
-
-    yield from _arrow_batches(rows(), schema, batch_rows)
+    book = zipfile.ZipFile(io.BytesIO(content))
+    members = set(book.namelist())
+    main = related_parts(book, "").get("officeDocument", "xl/workbook.xml")
+    parts = related_parts(book, main)
+    root = ElementTree.fromstring(book.read(main))
+    settings = root.find("{*}workbookPr")
+    date1904 = settings is not None and settings.get("date1904", "0").lower() in ("1", "true")
+    chosen = []
+    for position, entry in enumerate(root.iterfind("{*}sheets/{*}sheet"), start=1):
+        if every_sheet or sheet in (None, entry.get("name")):
+            link = next((value for key, value in entry.items() if key.endswith("}id")), None)
+            chosen.append((position, entry.get("name"), parts[link]))
+            if not every_sheet:
+                break
+    for _, _, part in chosen:
+        check = expat.ParserCreate()
+        check.ParseFile(book.open(part))
+    strings, formats = [], []
+    if parts.get("sharedStrings") in members:
+        strings = [xml for _, xml in ElementCutter("si").elements(book.open(parts["sharedStrings"]))]
+    if parts.get("styles") in members:
+        formats = number_formats(book.read(parts["styles"]))
+
+    def referred(cell: dict, value: str) -> str:
+        """The shared string or number format that a cell names; nothing if the workbook has no such entry."""
+        entries, number = (strings, value) if cell.get("t") == "s" else (formats, cell.get("s", ""))
+        number = number.strip()
+        return entries[int(number)] if number.isdecimal() and int(number) < len(entries) else ""
+
+    for position, name, part in chosen:
+        number = 0
+        for attributes, xml in ElementCutter("row", referred).elements(book.open(part)):
+            stated = attributes.get("r", "")
+            previous, number = number, int(stated) if stated.isdecimal() else number + 1
+            if previous == 0 and number != 1:
+                yield position, name, date1904, 1, None
+            if number == 1 or not only_first_row:
+                yield position, name, date1904, number, xml
+            if only_first_row:
+                break
+        if number == 0:
+            yield position, name, date1904, 1, None
+
+
+def workbook_rows(path: str, content: bytes, *choice) -> Iterator[tuple]:
+    """Rows of ``sheet_rows`` with a last item NULL, or one row that ends in the reason why there are none."""
+    reason = "no_import_sheet"
+    if path.lower().endswith(".xls") or content[:8] == OLE_MAGIC:
+        reason = "legacy_xls"
+    else:
+        try:
+            for row in sheet_rows(content, *choice):
+                reason = None
+                yield *row, None
+        except UNREADABLE:
+            reason = "corrupt"
+    if reason:
+        yield None, None, None, None, None, reason
 
 
-def sheet_list_batches(batches, batch_rows: int = 2000):
-    """List every sheet of every readable workbook with its count of non-empty rows."""
+def row_batches(batches, fields, *choice):
+    """Arrow batches of ``path, length`` and the items of ``workbook_rows``, for ``mapInArrow``."""
     import pyarrow as pa
 
-    schema = pa.schema([("path", pa.string()), ("sheet_position", pa.int32()),
-                        ("sheet_name", pa.string()), ("row_count", pa.int64())])
-
-    def rows():
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                try:
-                    book = open_workbook(path, contents[i].as_py())
-                    found = []
-                    for pos, name in enumerate(book.sheet_names(), start=1):
-                        n = _count_rows(book, name)
-                        found.append((path, pos, name, n))
-                except WorkbookError:
-                    continue
-                yield from found
-
-    yield from _arrow_batches(rows(), schema, batch_rows)
+    def packed(rows):
+        return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, (_, kind) in zip(zip(*rows), fields)],
+                                          names=[name for name, _ in fields])
+
+    rows, chars = [], 0
+    for batch in batches:
+        for file in range(batch.num_rows):
+            path, length, content = (batch.column(name)[file].as_py() for name in ("path", "length", "content"))
+            for row in workbook_rows(path, content, *choice):
+                rows.append((path, length, *row))
+                chars += len(row[4] or "")
+                if len(rows) == BATCH_ROWS or chars > BATCH_CHARS:
+                    yield packed(rows)
+                    rows, chars = [], 0
+    if rows:
+        yield packed(rows)

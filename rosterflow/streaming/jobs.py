@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from rosterflow.functions.typing import apply_types
 from rosterflow.operators.report import employee_report
 from rosterflow.sinks.csv import LOSSLESS_WRITE, read_csv
-from rosterflow.sources.workbooks import IMPORT_HEADER, IMPORT_TYPES, cells_to_columns, decode_sheet, quarantine
+from rosterflow.sources.workbooks import (IMPORT_HEADER, IMPORT_TYPES, accepted_rows, cells_to_columns, check_headers,
+                                          decode_sheet, quarantine)
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -83,10 +84,10 @@ def import_workbook_batch(batch: DataFrame, batch_id: int, rows_dir: str, reject
     decoding is deterministic, and nothing accumulates as the stream runs.
     """
     files = batch.select("path", "length", "content")
-    decoded = decode_sheet(files, sheet, IMPORT_HEADER, with_rows=True).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_sheet(files, sheet).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        data = cells_to_columns(decoded.where(~F.col("is_header") & F.col("reason").isNull()),
-                                 list(IMPORT_HEADER))
+        accepted = accepted_rows(check_headers(decoded, IMPORT_HEADER))
+        data = cells_to_columns(accepted.where(~F.col("is_header")), list(IMPORT_HEADER))
         rows = apply_types(data, IMPORT_TYPES)
         rejected = quarantine(files, sheet, IMPORT_HEADER, decoded=decoded)
         rows.write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterflow.sources import workbooks as wb
 from rosterflow.sources import xlsx
@@ -52,10 +53,19 @@ def _books():
     }
 
 
-def test_cell_text_rules():
-    book = xlsx.open_workbook("a.xlsx", _books()["in/a.xlsx"])
-    assert book.sheet_names() == ["Summary", "Import"]
-    rows = list(book.rows("Import"))
+def _decoded(spark, content, path="p.xlsx", header=HEADER):
+    """Header and data rows of one workbook's Import sheet, as (row_number, cells, kinds, reason)."""
+    rows = wb.check_headers(wb.decode_sheet(_files(spark, {path: content})), header)
+    return [(r.row_number, r.cells, r.kinds, r.reason) for r in rows.orderBy("row_number").collect()]
+
+
+def _stamps(spark, convert, texts):
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    return [r[0] for r in rows.orderBy("i").select(convert(F.col("t"))).collect()]
+
+
+def test_cell_text_rules(spark):
+    rows = _decoded(spark, _books()["in/a.xlsx"])
     assert [r[0] for r in rows] == [1, 2, 3, 4, 6]
     assert rows[1][1] == ["10000000001", "Ann", " Lee ", "3", "2024-01-01 12:00:00", "true", "0012345", "4.5"]
     assert rows[2][1] == ["1000", "Maria", None, "18", "2024-01-01 00:00:00", "false", "0000001", "4.70"]
@@ -63,24 +73,20 @@ def test_cell_text_rules():
     assert rows[4][1] == ["10000000003", "Zoë", "李", "-2", None, "true", "0000002", "3"]
 
 
-def test_1904_date_system():
-    book = xlsx.open_workbook("b.xlsx", _books()["in/b.xlsx"])
-    assert list(book.rows("Import"))[1][1][4] == "1904-01-01 12:00:00"
+def test_1904_date_system(spark):
+    assert _decoded(spark, _books()["in/b.xlsx"])[1][1][4] == "1904-01-01 12:00:00"
 
 
-def test_serial_rounding_and_1900_leap_bug():
-    assert xlsx.serial_to_timestamp("1", False) == "1900-01-01 00:00:00"
-    assert xlsx.serial_to_timestamp("61", False) == "1900-03-01 00:00:00"
-    assert xlsx.serial_to_timestamp("45292.0000057870", False) == "2024-01-01 00:00:00"
-    assert xlsx.serial_to_timestamp("45292.0000059", False) == "2024-01-01 00:00:01"
+def test_serial_rounding_and_1900_leap_bug(spark):
+    got = _stamps(spark, lambda t: wb.serial_to_timestamp(t, F.lit(False)),
+                  ["1", "61", "45292.0000057870", "45292.0000059"])
+    assert got == ["1900-01-01 00:00:00", "1900-03-01 00:00:00", "2024-01-01 00:00:00", "2024-01-01 00:00:01"]
 
 
-def test_reject_reasons():
-    books = _books()
-    reasons = {}
-    for path, content in books.items():
-        reasons[path] = list(xlsx._file_rows(path, content, "Import", HEADER, True))[0][4]
-    assert reasons == {
+def test_reject_reasons(spark):
+    rows = wb.check_headers(wb.decode_sheet(_files(spark, _books()), with_rows=False), HEADER).collect()
+    assert len(rows) == len(_books())
+    assert {r.path: r.reason for r in rows} == {
         "in/a.xlsx": None, "in/b.xlsx": None, "in/header_only.xlsx": None, "in/drift.xlsx": "header_mismatch",
         "in/case.xlsx": None, "in/staff.xlsx": "no_import_sheet", "in/lower.xlsx": "no_import_sheet",
         "in/cut.xlsx": "corrupt", "in/old.xls": "legacy_xls", "in/renamed.xlsx": "legacy_xls"}
@@ -169,14 +175,11 @@ def test_scan_by_cell_kind_keeps_single_kinds(spark):
     assert [r.active for r in scan.rows.orderBy("row_number").collect()] == [True, False]
 
 
-def test_large_sheet_is_read_twice_with_the_same_rows():
+def test_rows_cut_by_read_boundaries_come_out_whole(monkeypatch):
     content = _books()["in/a.xlsx"]
-    small = list(xlsx._file_rows("a.xlsx", content, "Import", HEADER, True))
-    bounded = list(xlsx._file_rows("a.xlsx", content, "Import", HEADER, True, buffer_rows=1))
-    assert bounded == small and len(small) == 5
-    corrupt = _books()["in/cut.xlsx"]
-    assert list(xlsx._file_rows("c.xlsx", corrupt, "Import", HEADER, True, buffer_rows=1)) == [
-        ("c.xlsx", None, None, False, "corrupt")]
+    whole = list(xlsx.workbook_rows("a.xlsx", content, None, True, False))
+    monkeypatch.setattr(xlsx, "CHUNK_BYTES", 7)
+    assert list(xlsx.workbook_rows("a.xlsx", content, None, True, False)) == whole and len(whole) == 7
 
 
 def _damage_member(content: bytes, member: str) -> bytes:
@@ -196,8 +199,7 @@ def _damage_member(content: bytes, member: str) -> bytes:
 def test_damaged_sheet_data_is_rejected_as_corrupt(spark):
     good = make_xlsx([("Summary", SUMMARY), ("Import", ROWS_A * 40)])
     damaged = _damage_member(good, "xl/worksheets/sheet1.xml")
-    assert list(xlsx._file_rows("d.xlsx", damaged, "Import", HEADER, True)) == [
-        ("d.xlsx", None, None, False, "corrupt")]
+    assert _decoded(spark, damaged) == [(None, [], [], "corrupt")]
     q = wb.quarantine(_files(spark, {"d.xlsx": damaged, "g.xlsx": good}))
     assert [(r.path, r.reason) for r in q.collect()] == [("d.xlsx", "corrupt")]
 
@@ -228,11 +230,17 @@ def test_without_header_every_row_is_data(spark):
 
 def test_strict_namespace_workbooks_decode_the_same(spark):
     rows = [HEADER, [1, "a", "b", 2, ("date", "45292.25", 2), True, ("inline", "007"), 1.5]]
-    plain = list(xlsx._file_rows("p.xlsx", make_xlsx([("Summary", SUMMARY), ("Import", rows)]), "Import",
-                                 HEADER, True))
-    strict = list(xlsx._file_rows("p.xlsx", make_xlsx([("Summary", SUMMARY), ("Import", rows)], strict=True),
-                                  "Import", HEADER, True))
-    assert strict == plain and plain[1][2][4] == "2024-01-01 06:00:00"
+    plain = _decoded(spark, make_xlsx([("Summary", SUMMARY), ("Import", rows)]))
+    strict = _decoded(spark, make_xlsx([("Summary", SUMMARY), ("Import", rows)], strict=True))
+    assert strict == plain and plain[1][1][4] == "2024-01-01 06:00:00"
+
+
+def test_a_sheet_without_row_one_has_an_empty_header(spark):
+    content = make_xlsx([("Import", [None, [1, 2]]), ("Empty", [])])
+    assert [r[:2] + r[3:] for r in _decoded(spark, content, header=None)] == [(1, [], None), (2, ["1", "2"], None)]
+    assert _decoded(spark, content)[0][3] == "header_mismatch"
+    counts = wb.sheet_inventory(_files(spark, {"p.xlsx": content})).orderBy("sheet_position").collect()
+    assert [(r.sheet_name, r.row_count) for r in counts] == [("Import", 1), ("Empty", 0)]
 
 
 def test_read_workbooks_from_a_folder(spark, scratch):
@@ -261,17 +269,15 @@ def test_some_types_fixed_the_rest_inferred(spark):
     assert (r.id, r.rating, r.floor, r.active) == ("1", "1.5", 2, True)
 
 
-def test_iso_date_cells_become_timestamps():
-    assert xlsx.iso_to_timestamp("2024-01-02T03:04:05.6") == "2024-01-02 03:04:06"
-    assert xlsx.iso_to_timestamp("2024-01-02") == "2024-01-02 00:00:00"
-    assert xlsx.iso_to_timestamp("2024-01-02T03:04:05Z") == "2024-01-02 03:04:05"
-    assert xlsx.iso_to_timestamp("soon") is None
+def test_iso_date_cells_become_timestamps(spark):
+    got = _stamps(spark, wb.iso_to_timestamp, ["2024-01-02T03:04:05.6", "2024-01-02", "2024-01-02T03:04:05Z", "soon"])
+    assert got == ["2024-01-02 03:04:06", "2024-01-02 00:00:00", "2024-01-02 03:04:05", None]
     rows = [HEADER, [1, "a", "b", 2, ("iso_date", "2024-05-06T07:08:09"), True, "07", 1.5]]
-    out = list(xlsx._file_rows("p.xlsx", make_xlsx([("Import", rows)]), "Import", HEADER, True, with_kinds=True))
-    assert out[1][2][4] == "2024-05-06 07:08:09" and out[1][5][4] == "d"
+    out = _decoded(spark, make_xlsx([("Import", rows)]))
+    assert out[1][1][4] == "2024-05-06 07:08:09" and out[1][2][4] == "d"
 
 
-def test_impossible_serial_dates_are_no_dates():
-    for text in ("1e30", "-1e9", "NaN", "Infinity", "99999999999"):
-        assert xlsx.serial_to_timestamp(text, False) is None
-        assert xlsx.serial_to_timestamp(text, True) is None
+def test_impossible_serial_dates_are_no_dates(spark):
+    texts = ["1e30", "-1e9", "NaN", "Infinity", "99999999999", "2958466", "-700000"]
+    for date1904 in (False, True):
+        assert _stamps(spark, lambda t: wb.serial_to_timestamp(t, F.lit(date1904)), texts) == [None] * len(texts)
