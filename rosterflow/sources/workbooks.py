@@ -110,6 +110,11 @@ def sheet_rows_xml(files: DataFrame, sheet: str | None = "Import", every_sheet:
     return balance_files(files).mapInArrow(unzip, XML_ROWS)
 
 
+def _holds_cell() -> Column:
+    """Whether the row's XML has at least one cell."""
+    return F.col("xml").rlike(r"<(\w+:)?c[\s/>]")
+
+
 def _string_text(item: Column) -> Column:
     """Text of a string item: plain, or rich runs joined."""
     return F.concat_ws("", item["t"], F.transform(item["r"], lambda run: run["t"]))
@@ -119,8 +124,8 @@ def serial_to_timestamp(days: Column, date1904: Column) -> Column:
     """Spreadsheet serial date (text) as ``YYYY-MM-DD HH:MM:SS``, nearest second; NULL beyond the years 1 to 9999."""
     number = days.try_cast("decimal(30,20)")
     # the 1900 system counts a 29 February 1900 that never existed
-    base = (F.when(date1904, F.lit("1904-01-01")).when(number < 60, F.lit("1899-12-31"))
-            .otherwise(F.lit("1899-12-30")).cast("timestamp_ntz"))
+    base = (F.when(date1904, F.expr("TIMESTAMP_NTZ'1904-01-01'")).when(number < 60, F.expr("TIMESTAMP_NTZ'1899-12-31'"))
+            .otherwise(F.expr("TIMESTAMP_NTZ'1899-12-30'")))
     seconds = F.round(number * 86400).cast("bigint")
     moment = base + F.make_dt_interval(F.floor(seconds / 86400).cast("int"), F.lit(0), F.lit(0),
                                        F.pmod(seconds, F.lit(86400)).cast("decimal(18,6)"))
@@ -148,16 +153,15 @@ def _cell_value(cell: Column, date1904: Column) -> Column:
 
     kind, stored_text = F.coalesce(cell["_t"], F.lit("n")), cell["v"]
     iso = iso_to_timestamp(stored_text)
-    found = (F.when(kind == "s", value(_string_text(cell["si"]), "s"))
-             .when(kind == "inlineStr", value(_string_text(cell["is"]), "s"))
-             .when(F.coalesce(stored_text, F.lit("")) == "", F.lit(None))
-             .when(kind == "b", value(F.trim(stored_text).isin("1", "true").cast("string"), "b"))
-             .when(kind == "e", F.lit(None))
-             .when((kind == "d") & iso.isNotNull(), value(iso, "d"))
-             .when(kind.isin("str", "d"), value(stored_text, "s"))
-             .when(_shows_date(cell["numFmt"]), value(serial_to_timestamp(stored_text, date1904), "d"))
-             .otherwise(value(stored_text, "n")))
-    return F.when(found["text"] != "", found)
+    return (F.when(kind == "s", value(_string_text(cell["si"]), "s"))
+            .when(kind == "inlineStr", value(_string_text(cell["is"]), "s"))
+            .when(F.coalesce(stored_text, F.lit("")) == "", F.lit(None))
+            .when(kind == "b", value(F.trim(stored_text).isin("1", "true").cast("string"), "b"))
+            .when(kind == "e", F.lit(None))
+            .when((kind == "d") & iso.isNotNull(), value(iso, "d"))
+            .when(kind.isin("str", "d"), value(stored_text, "s"))
+            .when(_shows_date(cell["numFmt"]), value(serial_to_timestamp(stored_text, date1904), "d"))
+            .otherwise(value(stored_text, "n")))
 
 
 def _cells_in_place(cells: Column, date1904: Column) -> Column:
@@ -173,7 +177,8 @@ def _cells_in_place(cells: Column, date1904: Column) -> Column:
         omitted = F.greatest(F.coalesce(column_of(cell["_r"]), F.lit(0)) - 1 - F.size(row), F.lit(0))
         return F.concat(row, F.array_repeat(nothing, omitted), F.array(_cell_value(cell, date1904)))
 
-    return F.aggregate(cells, F.array().cast("array<struct<text: string, kind: string>>"), append)
+    row = F.aggregate(cells, F.array().cast("array<struct<text: string, kind: string>>"), append)
+    return F.transform(row, lambda cell: F.when(cell["text"] != "", cell))
 
 
 def decode_sheet(files: DataFrame, sheet: str | None = "Import", with_rows: bool = True) -> DataFrame:
@@ -186,13 +191,14 @@ def decode_sheet(files: DataFrame, sheet: str | None = "Import", with_rows: bool
     """
     xml = sheet_rows_xml(files, sheet, only_first_row=not with_rows)
     parsed = F.from_xml("xml", ROW_XML, {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"})
-    found = xml.select("path", "length", "row_number", "reason", "date1904", parsed["c"].alias("c")).select(
+    is_header = F.coalesce(F.col("row_number") == 1, F.lit(False))
+    # told from the source text, so that the filter does not read the cells a second time
+    wanted = xml.where(is_header | F.col("reason").isNotNull() | _holds_cell())
+    found = wanted.select("path", "length", "row_number", "reason", "date1904", parsed["c"].alias("c")).select(
         "path", "length", "row_number", "reason",
         _cells_in_place(F.coalesce("c", F.array()), F.col("date1904")).alias("found"))
-    is_header = F.coalesce(F.col("row_number") == 1, F.lit(False))
-    return (found.where(is_header | F.col("reason").isNotNull() | (F.size("found") > 0))
-            .select("path", "length", "row_number", F.col("found.text").alias("cells"),
-                    F.col("found.kind").alias("kinds"), is_header.alias("is_header"), "reason"))
+    return found.select("path", "length", "row_number", F.col("found.text").alias("cells"),
+                        F.col("found.kind").alias("kinds"), is_header.alias("is_header"), "reason")
 
 
 def normal_header(cells: Column) -> Column:
@@ -225,9 +231,8 @@ def sheet_inventory(files: DataFrame) -> DataFrame:
     order of the sheet parts in the zip); ``row_count`` counts rows holding
     at least one cell, the header included.  Unreadable files are left out.
     """
-    holds_cell = F.col("xml").rlike(r"<(\w+:)?c[\s/>]")
     return (sheet_rows_xml(files, every_sheet=True).where(F.col("reason").isNull())
-            .groupBy("path", "sheet_position", "sheet_name").agg(F.count_if(holds_cell).alias("row_count")))
+            .groupBy("path", "sheet_position", "sheet_name").agg(F.count_if(_holds_cell()).alias("row_count")))
 
 
 def header_audit(files: DataFrame, sheet: str = "Import",

@@ -21,7 +21,7 @@ from xml.etree import ElementTree
 from xml.parsers import expat
 from xml.sax.saxutils import quoteattr
 
-CHUNK_BYTES = 1 << 18
+CHUNK_BYTES = 1 << 15
 BATCH_ROWS = 2000
 BATCH_CHARS = 1 << 23
 OLE_MAGIC = bytes.fromhex("D0CF11E0A1B11AE1")
