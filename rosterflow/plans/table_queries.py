@@ -18,7 +18,7 @@ from rosterflow.functions.text import concat_columns as concat
 from rosterflow.functions.text import empty_to_null as blank_to_null
 from rosterflow.functions.typing import column_type_profile as type_profile
 from rosterflow.functions.typing import infer_types as infer
-from rosterflow.operators import checks, config, employees, roster, runs
+from rosterflow.operators import checks, config, employees, linkage, roster, runs
 from rosterflow.operators.report import EMPLOYEE_COLUMNS, REPORT_COLUMNS
 from rosterflow.operators.report import employee_report as report
 from rosterflow.operators.report import project_columns as project
@@ -251,6 +251,11 @@ def snapshot_history_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employees.published_rows_checked(table(spark, tables_dir, "report_snapshots"), table(spark, tables_dir, "staff"), FACTOR)
 
 
+def unlinked_employee_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sheet rows without a usable id, with the employee of the same or nearly the same name."""
+    return linkage.unlinked_rows_matched(table(spark, tables_dir, "staff"), table(spark, tables_dir, "staff_sheets"))
+
+
 def output_clash_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job runs during which another run began writing to the same output path."""
     return runs.output_clashes(table(spark, tables_dir, "job_runs"), table(spark, tables_dir, "job_config"))
