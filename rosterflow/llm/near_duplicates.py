@@ -3,11 +3,12 @@
 Equal texts are reduced to one first.  Every distinct text gets a signature
 whose entries agree between two texts with the probability Jaccard similarity
 of their weighted shingles, and one in which all shingles weigh the same.
-Texts that agree on a whole band meet in a bucket.  In a crowded bucket one
-leader is compared with the others.  What this leaves in different classes is
-split by further rows of the signatures, which keep the most similar texts
-together, until the parts are small enough to compare all classes.  So the
-pairs grow with the number of texts, not with its square.
+Texts that agree on a whole band meet in a bucket, where one leader is
+compared with the others.  Texts that this leaves in different classes are
+joined on what sets them apart from their leader: two texts as similar as the
+threshold asks for must have rare shingles of it in common.  So no pair that
+meets in a bucket is missed, yet varied copies of one text are not all
+compared with each other.
 Only pairs whose exact similarity reaches the threshold are linked.
 """
 
@@ -29,14 +30,12 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # A pair at the threshold shares none of the bands with a probability of 1 in 14,000.
 BANDS, BAND_ROWS = 24, 5
-# In a bucket of at most this many texts, all that are not in its largest class lead.
-SMALL_BUCKET = 32
-# Rows of the signature that split a crowded bucket: so many, and so many more for each time that it would have to be halved.
-SPLIT_ROWS, ROWS_PER_HALVING = 6, 1.5
+# Shared shingles by which a pair may miss the threshold, for products that are not exact.
+ROUNDING = 1e-6
 HASH_BITS = 44
-MOST_KNOWN_WORDS = 300_000
+MOST_KNOWN_WORDS = 100_000
 # Characters of text whose shingles are made at a time.
-PORTION_CHARS = 2_000_000
+PORTION_CHARS = 500_000
 
 _find_words = re.compile(r"\w+").findall
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -127,36 +126,32 @@ def _banded(signed: np.ndarray) -> np.ndarray:
 
 
 def signed_text(text: Column) -> Column:
-    """Struct of ``bands``, ``rows`` and ``shingles`` for a text column without NULLs; all empty for texts without words.
+    """Struct of ``bands`` and ``shingles`` for a text column without NULLs; both empty for texts without words.
 
     ``bands`` are the distinct bucket keys.  There is one key per band for shingles that weigh as much as they occur
     often, and one for shingles of equal weight: links go by distinct
     shingles, so a line that one text repeats must not keep a pair apart.
-    Both are the same for a text that repeats no shingle.  ``rows`` is the
-    signature for equal weights, in 16 bits a row, and ``shingles`` the
-    distinct shingles as 32-bit hashes.
+    Both are the same for a text that repeats no shingle.  ``shingles`` are
+    the distinct shingles as 32-bit hashes.
     """
     size = BANDS * BAND_ROWS
 
-    @F.pandas_udf("bands array<bigint>, rows array<smallint>, shingles array<int>")
+    @F.pandas_udf("bands array<bigint>, shingles array<int>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = _WordHashes()
-        for batch in batches:
-            bands, rows, sets = [], [], []
-            for texts in _portions(batch):
-                owner, elements, counts = shingles(texts, known)
-                weighted = signatures(owner, elements, counts, len(texts), size)
-                repeating = np.unique(owner[counts > 1])
-                theirs = np.isin(owner, repeating)
-                equal = weighted.copy()
-                equal[repeating] = signatures(np.searchsorted(repeating, owner[theirs]), elements[theirs],
-                                              np.ones(theirs.sum()), len(repeating), size)
-                sizes = np.bincount(owner, minlength=len(texts))
-                keys = np.hstack([_banded(weighted), _banded(equal)])
-                bands += [np.unique(k) if n else [] for n, k in zip(sizes, keys)]
-                rows += [r if n else [] for n, r in zip(sizes, equal.astype(np.uint16).view(np.int16))]
-                sets += np.split(elements.astype(np.uint32).view(np.int32), np.cumsum(sizes)[:-1])
-            yield pd.DataFrame({"bands": bands, "rows": rows, "shingles": sets})
+        for texts in (part for batch in batches for part in _portions(batch)):
+            owner, elements, counts = shingles(texts, known)
+            weighted = signatures(owner, elements, counts, len(texts), size)
+            repeating = np.unique(owner[counts > 1])
+            theirs = np.isin(owner, repeating)
+            equal = weighted.copy()
+            equal[repeating] = signatures(np.searchsorted(repeating, owner[theirs]), elements[theirs],
+                                          np.ones(theirs.sum()), len(repeating), size)
+            sizes = np.bincount(owner, minlength=len(texts))
+            keys = np.hstack([_banded(weighted), _banded(equal)])
+            yield pd.DataFrame({
+                "bands": [np.unique(k) if n else [] for n, k in zip(sizes, keys)],
+                "shingles": np.split(elements.astype(np.uint32).view(np.int32), np.cumsum(sizes)[:-1])})
 
     return sign(text)
 
@@ -186,34 +181,32 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, id_col
 def text_classes(signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Class ``label`` of each distinct text ``text_id`` that is linked to another.
 
-    ``signed`` has ``id``, ``rows`` and ``shingles``.  Each round compares the
-    leaders of every bucket with its texts of other classes.  The first round
-    has one leader a bucket; later ones have one in a crowded bucket, which is
-    split for the next round if several classes are left, and all that matter
-    in a small one, which is then done.  After the first round only texts stay
-    that can still reach the threshold with another one.
+    ``signed`` has ``id`` and ``shingles``.  Every bucket has a
+    leader, which is compared with all of its texts; the texts that a leader
+    meets are its circle.  Texts of one circle that this leaves in different
+    classes are compared where what sets them apart from the leader allows a
+    link.  So no pair of a bucket is left out, and most are never made.
     """
-    members = staged(_weighted(staged(texts.select("text_id", F.explode("bands").alias("bucket")), "members")), "members")
-    sets = labels = None
-    while True:
-        leaders = staged(_leaders(members), "leaders")
-        pairs = staged(_pairs(members, leaders, threshold), "pairs")
-        if sets is None:
-            sets = bucketed(_shingle_sets(signed, members), "id", "shingles")
-        links = staged(verified(pairs, sets, threshold), "links")
-        if labels is None:
-            labels = staged(connected_components(links).toDF("text_id", "label"), "labels")
-        elif not links.isEmpty():
-            # the classes so far stand for the earlier links
-            links = links.unionByName(labels.toDF("a", "b"))
-            labels = staged(connected_components(links).toDF("text_id", "label"), "labels")
-        first = members.where("largest IS NOT NULL").isEmpty()
-        members = _of_several_classes(staged(_undecided(members, leaders, labels), "members"))
-        if first:
-            members = _of_several_classes(staged(_within_reach(staged(members, "members"), sets, threshold), "members"))
-        members = staged(_of_several_classes(staged(_split(staged(members, "members"), signed), "members")), "members")
-        if members.isEmpty():
-            return labels
+    circles = staged(_circles(_weighted(staged(texts.select("text_id", F.explode("bands").alias("bucket")), "members"))), "circles")
+    sets = bucketed(_shingle_sets(signed, circles), "id", "shingles")
+    pairs = circles.select(F.least("leader", "text_id").alias("a"), F.greatest("leader", "text_id").alias("b")).distinct()
+    labels = _labelled(verified(pairs, sets, threshold))
+    named = labels.toDF("leader", "leader_label")
+    members = staged(circles.join(labels, "text_id", "left").join(named, "leader", "left").select(
+        "leader", "text_id", F.coalesce("label", "text_id").alias("label"),
+        F.coalesce("leader_label", "leader").alias("leader_label")), "members")
+    members = staged(_of_several_classes(members), "members")
+    members = staged(_of_several_classes(staged(_within_reach(members, sets, threshold), "members")), "members")
+    if members.isEmpty():
+        return labels
+    differences = staged(_differences(members, sets, threshold), "differences")
+    links = staged(verified(staged(_pairs(differences), "pairs"), sets, threshold), "links")
+    # the classes so far stand for the earlier links
+    return labels if links.isEmpty() else _labelled(links.unionByName(labels.toDF("a", "b")))
+
+
+def _labelled(links: DataFrame) -> DataFrame:
+    return staged(connected_components(links).toDF("text_id", "label"), "labels")
 
 
 def _weighted(members: DataFrame) -> DataFrame:
@@ -223,87 +216,94 @@ def _weighted(members: DataFrame) -> DataFrame:
     """
     sizes = staged(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
     met = staged(attach_groups(members, sizes, "bucket", "size"), "members")
-    weights = met.groupBy("text_id").agg(F.sum("size").alias("weight"))
-    return met.join(weights, "text_id").select(
-        "bucket", "text_id", F.col("text_id").alias("label"), "size", F.lit(None).cast("bigint").alias("largest"), "weight",
-        F.lit(1).alias("n"), F.lit(1).alias("common"))
+    return staged(met.join(met.groupBy("text_id").agg(F.sum("size").alias("weight")), "text_id"), "members")
 
 
-def _shingle_sets(signed: DataFrame, members: DataFrame) -> DataFrame:
-    """``id`` and ``shingles`` of the texts in ``members``."""
-    met = members.select(F.col("text_id").alias("id")).distinct()
-    # by merging at every size, so that what is shuffled grows with the input
-    return signed.select("id", "shingles").join(met.hint("merge"), "id", "left_semi")
-
-
-def _leaders(members: DataFrame) -> DataFrame:
-    """The ``leader`` of each ``bucket``; after the first round, all texts of a small one outside its largest class."""
-    leader = F.struct("weight", "text_id", "label", "n", "common")
-    outside = members.where(~F.col("label").eqNullSafe(F.col("largest")))
-    cell = F.when((F.col("size") <= SMALL_BUCKET) & F.col("largest").isNotNull(), F.col("text_id"))
-    return outside.groupBy("bucket", "size", cell.alias("cell")).agg(F.max(leader).alias("leader")).drop("cell")
-
+def _circles(members: DataFrame) -> DataFrame:
+    """Each ``leader``, the text of greatest weight in a bucket, with every other text ``text_id`` that it meets."""
+    leaders = staged(members.groupBy("bucket", "size").agg(F.max(F.struct("weight", "text_id"))["text_id"].alias("leader")), "leaders")
+    return (attach_groups(members.drop("size"), leaders, "bucket", "size").where("leader <> text_id")
+            .select("leader", "text_id").distinct())
 
-def _pairs(members: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
-    """Each leader with the members of its bucket that are in other classes and may reach the threshold."""
-    most = F.least("common", "leader.common")
-    may_link = (F.col("leader.label") != F.col("label")) & (most >= threshold * (F.col("n") + F.col("leader.n") - most))
-    small = F.col("size") <= SMALL_BUCKET
-    crowded = attach_groups(members.where(~small).drop("size"), leaders.where(~small), "bucket", "size")
-    met = members.where(small).join(leaders.where(small).drop("size"), "bucket").select("text_id", "label", "n", "common", "leader")
-    return (met.unionByName(crowded.select(met.columns)).where(may_link)
-            .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
-            .distinct())
 
-
-def _split(members: DataFrame, signed: DataFrame) -> DataFrame:
-    """``members`` with those of crowded buckets in smaller ones: texts stay together if they agree on further rows of their signatures.
-
-    Which rows these are depends on the bucket, so that two texts that one
-    bucket parts stay together in another.
-    """
-    crowded = F.col("size") > SMALL_BUCKET
-    # an id may come with several texts
-    rows = members.where(crowded).join(signed.select(F.col("id").alias("text_id"), "rows"), "text_id").dropDuplicates(
-        ["bucket", "text_id"])
-    number = (SPLIT_ROWS + F.ceil(ROWS_PER_HALVING * F.log2(F.col("size") / SMALL_BUCKET))).cast("int")
-    further = F.transform(F.sequence(F.lit(1), number), lambda k: F.get(
-        "rows", F.pmod(F.xxhash64("bucket", k), F.lit(BANDS * BAND_ROWS)).cast("int")))
-    # the bucket belongs to the hash, or parts of different buckets could meet
-    parts = rows.withColumn("bucket", F.xxhash64("bucket", further)).drop("rows")
-    return members.where(~crowded).unionByName(parts)
+def _shingle_sets(signed: DataFrame, circles: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the texts in ``circles``."""
+    met = circles.select(F.explode(F.array("leader", "text_id")).alias("id")).distinct()
+    # by merging at every size, so that what is shuffled grows with the input
+    return signed.select("id", "shingles").join(met.hint("merge"), "id", "left_semi")
 
 
-def _undecided(members: DataFrame, leaders: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members that have not led yet, with the class they are in now."""
-    return (members.join(leaders.select("bucket", "leader.text_id"), ["bucket", "text_id"], "left_anti")
-            .drop("label", "size", "largest").join(labels, "text_id", "left")
-            .withColumn("label", F.coalesce("label", "text_id")))
+def _of_several_classes(members: DataFrame) -> DataFrame:
+    """Members of circles with more than one class, with the circle's ``size`` and the label of its ``largest`` class."""
+    classes = members.groupBy("leader", "label").agg(F.count("*").alias("texts"))
+    several = staged(classes.groupBy("leader").agg(
+        F.sum("texts").alias("size"), F.max(F.struct("texts", "label"))["label"].alias("largest"),
+        F.count("*").alias("classes")).where("classes > 1").drop("classes"), "circle-sizes")
+    return attach_groups(members.drop("size", "largest"), several, "leader", "size")
 
 
 def _within_reach(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Members that share enough shingles with all others together to reach the threshold with one.
 
-    ``n`` counts a text's shingles and ``common`` those that other members
-    have too.  No similarity can be above their ratio.
+    ``alone`` counts a text's shingles that no other member and no leader has.
     """
-    own = sets.join(members.select(F.col("text_id").alias("id")).distinct(), "id", "left_semi")
+    met = members.select(F.explode(F.array("leader", "text_id")).alias("id")).distinct()
+    own = sets.join(met, "id", "left_semi")
     alone = (own.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
              .agg(F.min("id").alias("text_id"), F.count("*").alias("texts")).where("texts = 1")
              .groupBy("text_id").agg(F.count("*").alias("alone")))
     reach = (own.select(F.col("id").alias("text_id"), F.size("shingles").alias("n")).join(alone, "text_id", "left")
-             .select("text_id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
-             .where(F.col("common") >= threshold * F.col("n")))
-    return members.drop("size", "largest", "n", "common").join(reach, "text_id")
+             .select("text_id", "n", F.coalesce("alone", F.lit(0)).alias("alone"))
+             .where(F.col("n") - F.col("alone") >= threshold * F.col("n") - ROUNDING))
+    return members.join(reach.drop("n"), "text_id")
 
 
-def _of_several_classes(members: DataFrame) -> DataFrame:
-    """Members of buckets with more than one class, with the bucket's ``size`` and the label of its ``largest`` class."""
-    classes = members.groupBy("bucket", "label").agg(F.count("*").alias("texts"))
-    several = staged(classes.groupBy("bucket").agg(
-        F.sum("texts").alias("size"), F.max(F.struct("texts", "label"))["label"].alias("largest"),
-        F.count("*").alias("classes")).where("classes > 1").drop("classes"), "bucket-sizes")
-    return attach_groups(members.drop("size", "largest"), several, "bucket", "size")
+def _differences(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Members that may be linked to another one, with the shingles that only they or only their leader have as ``apart``.
+
+    Texts differ from each other just where these differ.  With J as the
+    threshold and r = (1 - J) / (1 + J), texts of n and m shingles are linked
+    if at most r * (n + m) shingles are in one of them only.  So what sets a
+    linked pair apart from the leader overlaps by half of the sum of both
+    texts' ``excess``, the size of ``apart`` less r * n.  ``overlap`` is the
+    least that this can be for a text: of two texts in different classes, at
+    least one is not linked to the leader.
+    """
+    r = (1 - threshold) / (1 + threshold)
+    both = members.join(sets.toDF("text_id", "own"), "text_id").join(sets.toDF("leader", "led"), "leader").withColumn(
+        "apart", F.concat(F.array_except("own", "led"), F.array_except("led", "own")))
+    excess = F.size("apart") - r * F.size("own")
+    # the other text's excess is above r * m for a leader of m shingles if that text is not linked to it, else it is at least -r * m
+    with_linked = (excess - r * F.size("led")) / 2 - ROUNDING
+    with_unlinked = (excess + r * F.size("led")) / 2 + ROUNDING / 10
+    overlap = F.ceil(F.when(F.col("label") == F.col("leader_label"), with_unlinked).otherwise(with_linked))
+    return (both.select("leader", "text_id", "label", (F.col("label") != F.col("largest")).alias("outside"), "alone", "apart",
+                        excess.alias("excess"), F.greatest(F.lit(1), overlap).cast("int").alias("overlap"))
+            .where(F.size("apart") - F.col("alone") >= F.col("overlap")))
+
+
+def _pairs(differences: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts of one circle and different classes that may reach the threshold.
+
+    What sets the texts apart from their leader is sorted from the rarest
+    shingle on.  A linked pair has one in common before what is left is too
+    short for the overlap that it needs.
+    """
+    single = staged(differences.select("leader", "text_id", F.explode("apart").alias("shingle")).select(
+        "leader", "text_id", F.xxhash64("leader", "shingle").alias("shingle")), "apart")
+    shared = staged(single.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "shared")
+    ranked = (attach_groups(single, shared, "shingle", "texts").groupBy("leader", "text_id")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle")))["shingle"].alias("shared")))
+    common = F.size("shared")
+    places = staged(differences.drop("apart").join(ranked, ["leader", "text_id"]).where(common >= F.col("overlap")).select(
+        "text_id", "label", "outside", "excess", common.alias("common"),
+        F.posexplode(F.slice("shared", F.lit(1), common - F.col("overlap") + 1)).alias("place", "shingle"))
+        .withColumn("left", F.col("common") - F.col("place")), "places")
+    one, other = places.where("outside").alias("one"), places.alias("other")
+    may_link = ((F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.label") != F.col("other.label"))
+                & (F.least("one.left", "other.left") >= (F.col("one.excess") + F.col("other.excess")) / 2 - ROUNDING))
+    return one.join(other, may_link).select(F.least("one.text_id", "other.text_id").alias("a"),
+                                            F.greatest("one.text_id", "other.text_id").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -311,4 +311,4 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     both = (pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")
             .withColumn("common", F.size(F.array_intersect("first", "second"))))
     union = F.size("first") + F.size("second") - F.col("common")
-    return both.where(F.col("common") >= threshold * union).select("a", "b")
+    return both.where(F.col("common") >= threshold * union - ROUNDING).select("a", "b")

@@ -67,6 +67,23 @@ def _similarity(a, b):
     return len(a & b) / len(a | b)
 
 
+def _classes(texts):
+    """Smallest place in the class of each text, by comparing all pairs."""
+    parent = list(range(len(texts)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i in range(len(texts)):
+        for j in range(i):
+            if _similarity(texts[i], texts[j]) >= 0.8:
+                a, b = sorted((root(i), root(j)))
+                parent[b] = a
+    return [root(i) for i in range(len(texts))]
+
+
 def test_near_duplicates_find_the_classes_of_all_pairs(spark):
     """A dense group of varied copies, many of them too far apart for a link of their own, and pairs around the threshold."""
     rng = random.Random(8)
@@ -81,19 +98,7 @@ def test_near_duplicates_find_the_classes_of_all_pairs(spark):
         text = _words(1000 + i, 100)
         at = rng.randrange(80)
         texts += [text, text[:at] + _words(2000 + i, rng.randrange(1, 12)) + text[at + 5:]]
-    parent = list(range(len(texts)))
-
-    def root(i):
-        while parent[i] != i:
-            i = parent[i]
-        return i
-
-    for i in range(len(texts)):
-        for j in range(i):
-            if _similarity(texts[i], texts[j]) >= 0.8:
-                a, b = sorted((root(i), root(j)))
-                parent[b] = a
-    expected = [root(i) for i in range(len(texts))]
+    expected = _classes(texts)
     rows = near_duplicates.near_duplicate_classes(_docs(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
     found = {r.doc_id: r.class_id for r in rows}
     linked = [i for i, c in enumerate(expected) if expected.count(c) > 1]
@@ -111,15 +116,36 @@ def test_near_duplicates_despite_a_line_that_one_repeats(spark):
     assert found == {i: i - i % 2 for i in range(20)}
 
 
-def test_only_texts_outside_the_largest_class_lead(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
-    # one bucket with a class of 100 texts and two texts of lower weight that are in none
-    rows = [(1, i, 0 if i < 100 else i, 1000 - i, 1, 1) for i in range(102)]
-    members = near_duplicates._of_several_classes(near_duplicates.staged(
-        spark.createDataFrame(rows, "bucket bigint, text_id bigint, label bigint, weight bigint, n int, common int"), "members"))
-    leaders = near_duplicates._leaders(members, 1 << 20)
-    assert sorted(r.leader.text_id for r in leaders.collect()) == [100, 101]
-    pairs = [(r.a, r.b) for r in near_duplicates._pairs(members, leaders, 1 << 20, 0.8).collect()]
+def test_near_duplicates_miss_no_link_in_a_crowded_bucket(spark):
+    """Varied copies of one text, and pairs of them that are close to each other but not to the text they were made from."""
+    rng = random.Random(5)
+    base = _words(0, 150)
+
+    def varied(text, changes):
+        text = list(text)
+        for _ in range(changes):
+            text[rng.randrange(len(text))] = f"new{rng.randrange(10 ** 6)}"
+        return text
+
+    texts = [base] + [varied(base, rng.randrange(1, 4)) for _ in range(300)]
+    for _ in range(80):
+        far = varied(base, rng.randrange(4, 7))
+        texts += [far, varied(far, rng.randrange(1, 4))]
+    rows = near_duplicates.near_duplicate_classes(_docs(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(_classes(texts)))
+
+
+def test_only_texts_outside_the_largest_class_lead(spark):
+    # the circle of text 1000, with a class of 100 texts and two texts that are in none
+    rows = [(1000, i, 0 if i < 100 else i, 1000, 0) for i in range(102)]
+    members = near_duplicates._of_several_classes(near_duplicates.staged(spark.createDataFrame(
+        rows, "leader bigint, text_id bigint, label bigint, leader_label bigint, alone bigint"), "members"))
+    # all differ from the leader in the same way
+    sets = spark.createDataFrame([(1000, list(range(100)))] + [(i, list(range(30, 130))) for i in range(102)],
+                                 "id bigint, shingles array<int>")
+    differences = near_duplicates._differences(members, sets, 0.8)
+    assert sorted(r.text_id for r in differences.where("outside").collect()) == [100, 101]
+    pairs = [(r.a, r.b) for r in near_duplicates._pairs(differences).collect()]
     assert sorted(pairs) == [(a, b) for a in range(101) for b in (100, 101) if a < b]
 
 
