@@ -39,6 +39,14 @@ def test_lossless_round_trip(spark, scratch):
     assert as_multiset(back.collect()) == as_multiset(df.collect())
 
 
+def test_a_large_partition_is_read_back_by_several_tasks(spark, scratch):
+    df = spark.range(0, 600_000, 1, 1).selectExpr("id", "'two\\nlines' AS v")
+    back = read_csv(spark, sink_csv(df, f"{scratch}/o", lossless=True), df.schema, lossless=True)
+    rows = [r["count"] for r in back.groupBy("_metadata.file_path").count().collect()]
+    assert sum(rows) == 600_000 and max(rows) <= 250_000
+    assert back.distinct().count() == 600_000
+
+
 def test_every_file_has_a_header_and_quotes_are_doubled(spark, scratch):
     df = spark.createDataFrame(VALUES, SCHEMA).repartition(3)
     sink_csv(df, f"{scratch}/o", lossless=True)
