@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from rosterflow.operators.checks import multiset_audit
 from rosterflow.sinks.csv import OutputOverlapsInput, read_csv, sink_csv
 from rosterflow.sinks.parquet import sink_parquet
 from tests.helpers import as_multiset
@@ -47,6 +48,13 @@ def test_a_large_partition_is_read_back_by_several_tasks(spark, scratch):
     assert back.distinct().count() == 600_000
 
 
+def test_a_large_partition_is_audited_by_several_tasks(spark, scratch):
+    df = spark.range(0, 600_000, 1, 1).selectExpr("id % 300000 AS id", "repeat('x', 200) AS v")
+    back = read_csv(spark, sink_csv(df, f"{scratch}/o", lossless=True), df.schema, lossless=True)
+    assert back.rdd.getNumPartitions() > 1
+    assert multiset_audit(df, back).collect() == [(600_000, 600_000, 0, 0)]
+
+
 def test_every_file_has_a_header_and_quotes_are_doubled(spark, scratch):
     df = spark.createDataFrame(VALUES, SCHEMA).repartition(3)
     sink_csv(df, f"{scratch}/o", lossless=True)
