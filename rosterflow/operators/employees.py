@@ -11,6 +11,8 @@ from rosterflow.functions.typing import convert
 from rosterflow.workspace import stored
 
 STATE = ("first_name", "second_name", "floor", "desk", "dept")
+# Rows of an id that one task sorts; ids with more are worked on by the day.
+ROWS_PER_ID = 100_000
 
 
 def employee_master(staff: DataFrame, sheets: DataFrame, steps_per_floor: int) -> DataFrame:
@@ -50,10 +52,37 @@ def employee_history(staff: DataFrame) -> DataFrame:
     time, the one with the greatest source file and values counts.  Repeats
     and late rows change nothing, whatever order they arrive in.
     """
-    states = stored(staff.where("id IS NOT NULL").groupBy("id", F.col("exported_at").alias("valid_from"))
-                    .agg(F.max(F.struct("source_file", *STATE)).alias("latest"))
-                    .select("id", "valid_from", F.struct(*[F.col(f"latest.{c}") for c in STATE]).alias("state")),
-                    "employee-states")
+    staff = staff.where("id IS NOT NULL")
+    crowded = _crowded_ids(staff)
+    if crowded is None:
+        return _periods(staff)
+    return _periods(staff.join(crowded, "id", "left_anti")).unionByName(
+        _periods_by_day(staff.join(crowded, "id", "left_semi")))
+
+
+def _crowded_ids(rows: DataFrame) -> DataFrame | None:
+    """The ``id`` of more than ``ROWS_PER_ID`` rows, few enough to broadcast; None if there is none."""
+    ids = stored(rows.groupBy("id").count().where(F.col("count") > ROWS_PER_ID).select("id"), "crowded-ids")
+    return None if ids.isEmpty() else F.broadcast(ids)
+
+
+def _states(staff: DataFrame) -> DataFrame:
+    """The one ``state`` of each ``id`` and time of export (``valid_from``)."""
+    return (staff.groupBy("id", F.col("exported_at").alias("valid_from")).agg(F.max(F.struct("source_file", *STATE)).alias("latest"))
+            .select("id", "valid_from", F.struct(*[F.col(f"latest.{c}") for c in STATE]).alias("state")))
+
+
+def _periods(staff: DataFrame) -> DataFrame:
+    """``employee_history`` with each id in one task; the rows are shuffled once."""
+    in_order = Window.partitionBy("id").orderBy("valid_from")
+    changed = (_states(staff.select("id", "exported_at", "source_file", *STATE).repartition("id"))
+               .withColumn("before", F.lag("state").over(in_order)).where(~F.col("before").eqNullSafe(F.col("state"))))
+    return changed.select("id", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "state.*")
+
+
+def _periods_by_day(staff: DataFrame) -> DataFrame:
+    """``employee_history`` with each id spread over many tasks."""
+    states = stored(_states(staff), "employee-states")
     before = _neighbour(states, "state", -1)
     periods = stored(before.where(~F.col("neighbour").eqNullSafe(F.col("state"))).drop("neighbour"), "employee-periods")
     following = _neighbour(periods.withColumn("start", F.col("valid_from")), "start", 1)

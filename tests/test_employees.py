@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
+
+from rosterflow.operators import employees
 from rosterflow.operators.employees import daily_headcount, employee_history, employee_master, published_rows_checked
 from rosterflow.plans.jobs import publish_snapshot
 from tests.helpers import as_multiset
@@ -26,6 +30,48 @@ def test_history_joins_equal_neighbours_across_days(spark):
         (1, at[0], at[3], None), (1, at[3], at[4], 1), (1, at[4], None, None), (2, at[1], None, 2)])
 
 
+def _shuffles(df):
+    """Shuffles in the plan of ``df``."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_history_shuffles_the_rows_once(spark):
+    assert _shuffles(employee_history(_staff(spark, [(1, "a", 1, dt.datetime(2026, 1, 1))]))) == 1
+
+
+def _many(seed):
+    """Made-up exports of a few ids, often several a day, and reports published in between."""
+    rng = random.Random(seed)
+    times = [dt.datetime(2026, 1, 1) + dt.timedelta(hours=rng.randrange(240)) for _ in range(400)]
+    staff = [(rng.choice([None, 1, 1, 1, 2, 3]), rng.choice([None, "a", "b"]), rng.choice([None, 1]), t) for t in times[:300]]
+    return staff, [(k, t, rng.choice([1, 2, 3, 4]), rng.choice(["a", "b", ""]), rng.choice([None, 21])) for k, t in enumerate(times[250:])]
+
+
+@pytest.mark.parametrize("rows_per_id", [0, 100, 10_000])
+def test_ids_with_many_rows_give_the_same_history(spark, monkeypatch, rows_per_id):
+    monkeypatch.setattr(employees, "ROWS_PER_ID", rows_per_id)
+    staff, published = _many(3)
+    history, states = [], {}
+    for i, name, floor, at in sorted((r for r in staff if r[0]), key=lambda r: (r[0], r[3], r[1] or "", r[2] or 0)):
+        states[i, at] = (name, floor)
+    for (i, at), state in states.items():
+        if not history or history[-1][0] != i or history[-1][3:] != state:
+            if history and history[-1][0] == i:
+                history[-1] = (*history[-1][:2], at, *history[-1][3:])
+            history.append((i, at, None, *state))
+    found = employee_history(_staff(spark, staff)).select("id", "valid_from", "valid_to", "first_name", "floor").collect()
+    assert as_multiset(found) == as_multiset(history)
+    snapshots = spark.createDataFrame(published, "snapshot_id bigint, published_at timestamp_ntz, id bigint, name string, "
+                                                 "steps_to_desk bigint")
+    expected = []
+    for row in published:
+        at = max((t for i, t in states if i == row[2] and t <= row[1]), default=None)
+        name, floor = states.get((row[2], at), (None, None))
+        valid = (None, None) if at is None else (name or "", floor and 21)
+        expected.append((*row, at, *valid, "unknown" if at is None else "right" if row[3:] == valid else "wrong"))
+    assert as_multiset(published_rows_checked(snapshots, _staff(spark, staff), 21).collect()) == as_multiset(expected)
+
+
 def test_history_of_no_rows(spark):
     assert employee_history(_staff(spark, [])).collect() == []
 
