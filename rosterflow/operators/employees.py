@@ -117,16 +117,37 @@ def published_rows_checked(snapshots: DataFrame, staff: DataFrame, steps_per_flo
     ``verdict``: ``right``, ``wrong``, or ``unknown`` for an employee not
     exported until then.
     """
-    found = states_at(staff, snapshots.select("id", F.col("published_at").alias("at"))).withColumnRenamed("at", "published_at")
+    staff = staff.where("id IS NOT NULL").select("id", "exported_at", "source_file", *STATE)
+    crowded = _crowded_ids(staff.select("id").unionByName(snapshots.select("id")))
+    if crowded is None:
+        found = _with_states(snapshots, staff)
+    else:
+        found = _with_states(snapshots.join(crowded, "id", "left_anti"), staff.join(crowded, "id", "left_anti")).unionByName(
+            _with_states_by_day(snapshots.join(crowded, "id", "left_semi"), staff.join(crowded, "id", "left_semi")))
     known = F.col("state").isNotNull()
     name = F.when(known, concat_columns(F.col("state.first_name"), F.col("state.second_name")))
     same = F.col("name").eqNullSafe(F.col("valid_name")) & F.col("steps_to_desk").eqNullSafe(F.col("valid_steps"))
-    return (snapshots.join(found, ["id", "published_at"], "left")
-            .select(*[snapshots[c] for c in snapshots.columns], "state", F.col("state.exported_at").alias("valid_exported_at"),
-                    name.alias("valid_name"), scale_column(F.col("state.floor"), steps_per_floor).alias("valid_steps"))
+    return (found.select(*snapshots.columns, "state", F.col("state.exported_at").alias("valid_exported_at"),
+                         name.alias("valid_name"), scale_column(F.col("state.floor"), steps_per_floor).alias("valid_steps"))
             .withColumn("verdict", F.when(~known, "unknown").when(same, "right").otherwise("wrong")).drop("state"))
 
 
+def _with_states(snapshots: DataFrame, staff: DataFrame) -> DataFrame:
+    """Published rows with the ``state`` of their time, each id in one task; all rows are shuffled once."""
+    states = staff.select("id", F.col("exported_at").alias("at"), F.struct("exported_at", "source_file", *STATE).alias("state"))
+    published = snapshots.select("id", F.col("published_at").alias("at"), F.struct(*snapshots.columns).alias("published"))
+    # a state exported at the very time of publication counts, so it comes first
+    until_then = Window.partitionBy("id").orderBy("at", F.col("published").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return (states.unionByName(published, allowMissingColumns=True).withColumn("state", F.max("state").over(until_then))
+            .where("published IS NOT NULL").select("published.*", "state"))
+
+
+def _with_states_by_day(snapshots: DataFrame, staff: DataFrame) -> DataFrame:
+    """Published rows with the ``state`` of their time, each id spread over many tasks."""
+    found = states_at(staff, snapshots.select("id", F.col("published_at").alias("at"))).withColumnRenamed("at", "published_at")
+    return snapshots.join(found, ["id", "published_at"], "left").select(*[snapshots[c] for c in snapshots.columns], "state")
+
+
 def daily_headcount(staff: DataFrame, gone_after: int = 90) -> DataFrame:
     """Employees by department (``dept``, NULL is one of its own) for every day from the first to the last export.
 

@@ -109,6 +109,12 @@ def test_published_rows_meet_the_state_of_their_time(spark):
         (*published[4], None, None, None, "unknown")])
 
 
+def test_published_rows_and_exports_are_shuffled_once(spark):
+    snapshots = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), 1, "a", 21)], "snapshot_id bigint, published_at timestamp_ntz, "
+                                                                                  "id bigint, name string, steps_to_desk bigint")
+    assert _shuffles(published_rows_checked(snapshots, _staff(spark, [(1, "a", 1, dt.datetime(2026, 1, 1))]), 21)) == 1
+
+
 def test_master_prefers_exports_and_the_last_sheet_row(spark):
     at = dt.datetime(2026, 1, 1)
     staff = _staff(spark, [(1, "old", 1, at), (1, None, 2, at + dt.timedelta(hours=1)), (None, "x", 1, at)])
