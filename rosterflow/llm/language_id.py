@@ -31,7 +31,7 @@ WORDS_PER_LANGUAGE = 50_000
 # Share of a language's held-out texts that sets what short texts may add; the rest may be mislabelled or odd.
 USUAL_SHARE = 0.99
 # Words scored at a time.
-SCORED_WORDS = 100_000
+SCORED_WORDS = 20_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _find_words = regex.compile(r"\p{L}+").findall

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pandas as pd
 
+import corpus_pipeline
 from rosterflow.llm import digest_index, host_quality, language_id, near_duplicates
 from rosterflow.llm.components import connected_components
 
@@ -116,9 +117,9 @@ def test_near_duplicates_despite_a_line_that_one_repeats(spark):
     assert found == {i: i - i % 2 for i in range(20)}
 
 
-def test_near_duplicates_miss_no_link_in_a_crowded_bucket(spark):
+def _crowd(seed, near, pairs):
     """Varied copies of one text, and pairs of them that are close to each other but not to the text they were made from."""
-    rng = random.Random(5)
+    rng = random.Random(seed)
     base = _words(0, 150)
 
     def varied(text, changes):
@@ -127,14 +128,25 @@ def test_near_duplicates_miss_no_link_in_a_crowded_bucket(spark):
             text[rng.randrange(len(text))] = f"new{rng.randrange(10 ** 6)}"
         return text
 
-    texts = [base] + [varied(base, rng.randrange(1, 4)) for _ in range(300)]
-    for _ in range(80):
+    texts = [base] + [varied(base, rng.randrange(1, 4)) for _ in range(near)]
+    for _ in range(pairs):
         far = varied(base, rng.randrange(4, 7))
         texts += [far, varied(far, rng.randrange(1, 4))]
+    return texts
+
+
+def test_near_duplicates_miss_no_link_in_a_crowded_bucket(spark):
+    texts = _crowd(5, 300, 80)
     rows = near_duplicates.near_duplicate_classes(_docs(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(_classes(texts)))
 
 
+def test_the_pipeline_keeps_one_document_of_each_class(spark):
+    texts = _crowd(6, 300, 80)
+    docs = _docs(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])
+    assert {r.doc_id for r in corpus_pipeline.no_near_duplicates(spark, docs, "").collect()} == set(_classes(texts))
+
+
 def test_only_texts_outside_the_largest_class_lead(spark):
     # the circle of text 1000, with a class of 100 texts and two texts that are in none
     rows = [(1000, i, 0 if i < 100 else i, 1000, 0) for i in range(102)]
