@@ -29,6 +29,8 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 0
 # Pieces packed together.  Each block may leave one sequence part empty.
 BLOCK_PIECES = 50_000
+# Words whose ids a task keeps: about 400,000, so that few are encoded twice.
+MEMO_LIMIT = 20_000_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
@@ -45,8 +47,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     @F.pandas_udf("array<binary>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         settings = json.loads(tokenizer)
-        splitter = pretokens.TextSplitter(settings, pretokens.BYTE_LEVEL_PATTERN)
-        memo = pretokens.WordMemo(RankMerger(settings).ids)
+        splitter = pretokens.byte_level_splitter(settings)
+        memo = pretokens.WordMemo(RankMerger(settings).ids, MEMO_LIMIT)
         end = np.array(END_OF_DOCUMENT, "<u4").tobytes()
         for texts in batches:
             found = pretokens.known_pieces(texts, splitter, memo)

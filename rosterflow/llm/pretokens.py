@@ -8,8 +8,16 @@ from collections.abc import Callable, Iterable, Iterator
 
 import regex
 
-# Split pattern of byte-level BPE vocabularies: contractions, words, numbers, signs, white space.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+def _byte_level_pattern(letter: str, number: str, space: str) -> str:
+    """Split pattern of byte-level BPE vocabularies: words, contractions, numbers, signs, white space."""
+    return (rf" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+| ?[^{space}{letter}{number}]+"
+            rf"|[{space}]+(?![^{space}])|[{space}]+")
+
+
+BYTE_LEVEL_PATTERN = _byte_level_pattern(r"\p{L}", r"\p{N}", r"\s")
+# The same for texts in Latin-1, in which the standard library's faster patterns can list the characters.
+BYTE_LEVEL_LATIN_PATTERN = _byte_level_pattern("A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0")
 SLICE_CHARS = 1_000_000
 
 
@@ -31,14 +39,19 @@ def byte_alphabet() -> list[str]:
 
 
 class TextSplitter:
-    """Splits texts as the tokenizer does: special tokens first, then normalised text by its pattern."""
+    """Splits texts as the tokenizer does: special tokens first, then normalised text by its pattern.
+
+    ``latin_pattern`` gives the same words in texts that Latin-1 can encode.
+    """
 
-    def __init__(self, tokenizer: dict, pattern: str, normalise: Callable[[str], str] = str):
+    def __init__(self, tokenizer: dict, pattern: str, normalise: Callable[[str], str] = str,
+                 latin_pattern: str | None = None):
         self._normalise = normalise
         self.special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.special else None
-        self._words = regex.compile(pattern).findall
+        self._any_words = regex.compile(pattern).findall
+        self._latin_words = re.compile(latin_pattern).findall if latin_pattern else self._any_words
 
     def pieces(self, text: str) -> Iterator[tuple[str | None, list[str]]]:
         """The text in order: a special token, or pre-tokens of about ``SLICE_CHARS`` characters."""
@@ -49,6 +62,18 @@ class TextSplitter:
                 for part in slices(self._normalise(section)):
                     yield None, self._words(part)
 
+    def _words(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self._any_words(text)
+        return self._latin_words(text)
+
+
+def byte_level_splitter(tokenizer: dict) -> TextSplitter:
+    """Splits texts for a byte-level BPE vocabulary."""
+    return TextSplitter(tokenizer, BYTE_LEVEL_PATTERN, latin_pattern=BYTE_LEVEL_LATIN_PATTERN)
+
 
 _WORD_END = regex.compile(r"\p{L}(?=\P{L})|\S(?=\s)")
 

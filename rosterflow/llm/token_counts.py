@@ -55,8 +55,8 @@ class RankMerger:
         lengths = np.fromiter(map(len, encoded), np.int64, len(words))
         symbols = self._byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
         owner = np.repeat(np.arange(len(words)), lengths)
+        ranks = self._pair_ranks(symbols, owner, np.arange(len(symbols)))
         while len(symbols):
-            ranks = self._pair_ranks(symbols, owner)
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             lowest = np.minimum.reduceat(ranks, starts)
             per_word = np.diff(np.append(starts, len(symbols)))
@@ -69,16 +69,19 @@ class RankMerger:
             symbols[at] = self._merged[ranks[at]]
             keep = ~final
             keep[at + 1] = False
-            symbols, owner = symbols[keep], owner[keep]
+            symbols, owner, ranks = symbols[keep], owner[keep], ranks[keep]
+            # a merge changes only the pairs that its new symbol is part of
+            at = np.cumsum(keep)[at] - 1
+            for changed in (at, at[at > 0] - 1):
+                ranks[changed] = self._pair_ranks(symbols, owner, changed)
 
-    def _pair_ranks(self, symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """Rank of the pair that starts at each symbol; none across words."""
-        ranks = np.full(len(symbols), _NO_RANK)
-        pairs = symbols[:-1] * self._size + symbols[1:]
-        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
-        known = (self._pairs[at] == pairs) & (owner[:-1] == owner[1:])
-        ranks[:-1][known] = self._ranks[at[known]]
-        return ranks
+    def _pair_ranks(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the pair that starts at each of these places; none across words."""
+        following = np.minimum(at + 1, len(symbols) - 1)
+        pairs = symbols[at] * self._size + symbols[following]
+        found = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        known = (self._pairs[found] == pairs) & (owner[at] == owner[following]) & (at < following)
+        return np.where(known, self._ranks[found], _NO_RANK)
 
 
 def _every_second(at: np.ndarray) -> np.ndarray:
@@ -98,7 +101,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         settings = json.loads(tokenizer)
-        splitter = pretokens.TextSplitter(settings, pretokens.BYTE_LEVEL_PATTERN)
+        splitter = pretokens.byte_level_splitter(settings)
         memo = pretokens.WordMemo(RankMerger(settings).counts)
         for texts in batches:
             totals = np.zeros(len(texts), np.int64)
