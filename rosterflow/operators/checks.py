@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNT_CHECKS = ("column_count", "row_count", "unexpected_columns")
+# Rows of each side that one task compares, about.
+TASK_ROWS = 500_000
+ROW_BUCKETS = 1 << 16
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -127,15 +130,29 @@ def multiset_counts(left: DataFrame, right: DataFrame, columns: Sequence[str],
 
     A tagged ``union`` and one ``groupBy`` on the whole row: partial
     aggregation collapses repeats before the shuffle, so a row repeated a
-    billion times costs one partial state per task, not a hot partition.
+    billion times costs one partial state per task, not a hot partition.  If
+    ``left`` has more rows than the session's shuffle partitions should take,
+    as many tasks as it needs compare all rows but those it repeats that often.
     """
     cols = list(columns)
     tagged = (left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
               .unionByName(right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))))
-    return tagged.groupBy(*cols).agg(
-        F.sum("_l").cast("bigint").alias(left_name),
-        F.sum("_r").cast("bigint").alias(right_name),
-    )
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*cols).agg(
+            F.sum("_l").cast("bigint").alias(left_name),
+            F.sum("_r").cast("bigint").alias(right_name),
+        )
+
+    tasks = left.count() // TASK_ROWS + 1
+    if tasks <= int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return counted(tagged)
+    bucket = F.pmod(F.xxhash64(*cols), F.lit(ROW_BUCKETS))
+    crowded = [r["bucket"] for r in left.groupBy(bucket.alias("bucket")).count().where(F.col("count") > TASK_ROWS).collect()]
+    if not crowded:
+        return counted(tagged.repartition(tasks, *cols))
+    return (counted(tagged.where(~bucket.isin(crowded)).repartition(tasks, *cols))
+            .unionByName(counted(tagged.where(bucket.isin(crowded)))))
 
 
 def row_diff(actual: DataFrame, expected: DataFrame, columns: Sequence[str]) -> DataFrame:

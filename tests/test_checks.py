@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rosterflow.operators import checks
 from rosterflow.operators.checks import (column_mean, multiset_audit, reconcile_groups, reconcile_tables,
                                          row_count, row_diff)
 from rosterflow.operators.report import employee_report
@@ -79,3 +80,16 @@ def test_group_summary(spark):
                                "g bigint, at string, v bigint")
     got = {r.g: (r.at, r.row_count, r.avg_v) for r in group_summary(df, "g", "v", carry=("at",)).collect()}
     assert got == {1: ("t1", 3, 15.0), 2: ("t2", 2, None)}
+
+
+def test_many_rows_are_compared_by_more_tasks_than_the_session_shuffles_to(spark, monkeypatch):
+    monkeypatch.setattr(checks, "TASK_ROWS", 100)
+    own = spark.range(2000).selectExpr("nullif(id, 7) AS id", "concat('row ', id) AS v")
+    for repeated in (0, 500):
+        left = own.unionByName(spark.range(repeated).selectExpr("-1L AS id", "'same' AS v"))
+        counts = checks.multiset_counts(left, left.where("id IS NULL OR id <> 3"), ["id", "v"])
+        assert counts.select(F.spark_partition_id()).distinct().count() > 8
+        assert counts.where("left_count <> right_count").collect() == [(3, "row 3", 1, 0)]
+        assert counts.where("id = -1").collect() == [(-1, "same", 500, 500)][:repeated]
+        assert counts.count() == 2000 + bool(repeated)
+        assert checks.multiset_audit(left, left).collect() == [(2000 + repeated, 2000 + repeated, 0, 0)]
