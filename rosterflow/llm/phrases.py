@@ -1,18 +1,21 @@
 """Collocations: phrases whose words occur together more often than their parts suggest.
 
 Every place in a text is a suffix of up to ``MAX_WORDS`` words.  Suffixes are
-routed by their leading words, so that those with a common start meet in one
-task, or in neighbouring ones if they are many.  There, suffix pointers go
-through a multikey three-way quicksort: the size of an equal partition is the
-count of the phrase it shares, and partitions too small to hold a frequent
-phrase are abandoned.
+put in an order of their words and dealt in stretches of it, so that those with
+a common start meet in one stretch, or in neighbouring ones if they are many.
+There, suffix pointers go through a multikey three-way quicksort: the size of an
+equal partition is the count of the phrase it shares, and partitions too small
+to hold a frequent phrase are abandoned.
+
+There are nearly as many suffixes as words, and each repeats the next four, so
+they travel packed: a common word takes two bytes.
 """
 
 from __future__ import annotations
 
 import functools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,15 @@ MAX_WORDS = 5
 LEAST_COUNT = 100
 TOP = 2000
 UNKNOWN = "und"
-# Suffixes sorted in one task, about.
+# Suffixes sorted at a time, at most about, and words looked at for each such stretch to find where it starts.
 TASK_SUFFIXES = 1_000_000
+TASK_SAMPLE = 2000
+# Texts looked at for that at least, as texts may be few and long.
+LEAST_SAMPLE = 1000
+# Numbers from here on don't fit into two bytes; common words have smaller ones.
+WIDE = (1 << 16) - 1
+# Bits of each word that set a suffix's place in the order.
+PLACE_BITS = 12
 # Words whose codes are kept, and characters of text cut into suffixes at a time.
 MOST_KNOWN_WORDS = 500_000
 PORTION_BYTES = 8_000_000
@@ -89,69 +99,79 @@ def frequent_filter(words: DataFrame) -> np.ndarray:
     return bits
 
 
-class _FrequentCodes(dict):
-    """Code of each word of a language; 0 for breaks and for words that are surely rare."""
+def common_codes(words: DataFrame) -> np.ndarray:
+    """Codes of the commonest words, those that occur most first: less than ``WIDE``, however many words there are."""
+    size = F.floor(F.log2("count") * 16)
+    sizes = words.groupBy(size.alias("size")).agg(F.count("*").alias("words")).toPandas().sort_values("size", ascending=False)
+    fitting = sizes["size"][sizes["words"].cumsum() < WIDE]
+    if fitting.empty:
+        return np.zeros(0, np.int64)
+    found = words.where(size >= int(fitting.min())).select("count", "code").toPandas()
+    return found.sort_values(["count", "code"], ascending=False)["code"].to_numpy(np.int64)
 
-    def __init__(self, language: str, bits: np.ndarray):
+
+class _Numbers(dict):
+    """Number of each word of a language: its rank from 1 if it is common, else its code.
+
+    0 for breaks and for words that are surely rare.
+    """
+
+    def __init__(self, language: str, bits: np.ndarray, ranks: dict[int, int]):
         super().__init__({b".": 0})
-        self._language, self._bits = language, bits
+        self._language, self._bits, self._ranks = language, bits, ranks
 
     def __missing__(self, word: bytes) -> int:
         value = code(self._language, word)
         at = value % FILTER_BITS
-        self[word] = value = value if int(self._bits[at >> 6]) >> (at & 63) & 1 else 0
+        self[word] = value = self._ranks.get(value, value) if int(self._bits[at >> 6]) >> (at & 63) & 1 else 0
         return value
 
 
-def suffix_table(codes: np.ndarray) -> pa.RecordBatch:
-    """Suffixes of two words or more of a row of codes, with their number ``n``; 0 ends a suffix."""
-    columns = [codes]
+def places(words: np.ndarray) -> np.ndarray:
+    """Place of each suffix in the order; those that start with the same words lie together.
+
+    ``words`` has one row for each place in a suffix.
+    """
+    return functools.reduce(lambda place, row: place << PLACE_BITS | row & (1 << PLACE_BITS) - 1, words, np.int64(0))
+
+
+def suffix_table(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes of two words or more of a row of numbers, in order, and their places; 0 ends a suffix.
+
+    Has one row for each place in a suffix, and one for how often it occurs.
+    """
+    words = np.zeros((MAX_WORDS, len(numbers)), np.int64)
+    words[0] = numbers
     for k in range(1, MAX_WORDS):
-        following = np.append(codes[k:], np.zeros(min(k, len(codes)), np.int64))
-        columns.append(np.where(columns[-1] != 0, following, 0))
-    long_enough = columns[1] != 0
-    columns = [c[long_enough] for c in columns]
-    # equal suffixes lie together in the order of a hash; where hashes clash, a suffix may come twice
-    mixed = functools.reduce(lambda h, c: (h ^ (h >> 29)) * 0x5851F42D4C957F2D + c, columns)
-    order = np.argsort(mixed)
-    columns = [c[order] for c in columns]
+        words[k, :-k] = np.where(words[k - 1, :-k] != 0, numbers[k:], 0)
+    words = words[:, words[1] != 0]
+    place = places(words)
+    order = np.argsort(place)
+    words, place = words[:, order], place[order]
+    # where different suffixes share a place, one may come twice
     new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    new[1:] = (words[:, 1:] != words[:, :-1]).any(axis=0)
     starts = np.flatnonzero(new)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c[starts]) for c in columns] + [pa.array(np.diff(np.append(starts, len(order))))], [*SUFFIX, "n"])
+    return np.vstack([words[:, starts], np.diff(np.append(starts, len(order)))]), place[starts]
 
 
-SUFFIX = [f"w{k}" for k in range(1, MAX_WORDS + 1)]
+def packed(table: np.ndarray) -> tuple[bytes, bytes]:
+    """Numbers in two bytes each, and in eight those that need them."""
+    wide = (table < 0) | (table >= WIDE)
+    return np.where(wide, WIDE, table).astype(np.uint16).tobytes(), table[wide].tobytes()
 
 
-def suffixes(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """Suffixes of all texts, cut at breaks and rare words, each once per portion of text."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, _FrequentCodes] = {}
-        waiting, size = [], 0
-        for batch in batches:
-            for language, text in zip(batch["language"].to_pylist(), batch["text"].to_pylist()):
-                if language not in known or len(known[language]) > MOST_KNOWN_WORDS:
-                    known[language] = _FrequentCodes(language, shared.value)
-                words = [*words_and_breaks(text), b"."]
-                waiting.append(np.fromiter(map(known[language].__getitem__, words), np.int64, len(words)))
-                size += len(text)
-                if size > PORTION_BYTES:
-                    yield suffix_table(np.concatenate(waiting))
-                    waiting, size = [], 0
-        if waiting:
-            yield suffix_table(np.concatenate(waiting))
-
-    return docs.mapInArrow(cut, ", ".join(f"{c} bigint" for c in [*SUFFIX, "n"]))
+def unpacked(narrow: bytes, wide: bytes) -> np.ndarray:
+    """The suffix table that was ``packed``."""
+    table = np.frombuffer(narrow, np.uint16).astype(np.int64)
+    table[table == WIDE] = np.frombuffer(wide, np.int64)
+    return table.reshape(MAX_WORDS + 1, -1)
 
 
 Phrase = tuple[int, ...]
 
 
-def frequent_phrases(words: list[np.ndarray], weights: np.ndarray, least: int) -> Iterator[tuple[Phrase, int]]:
+def frequent_phrases(words: Sequence[np.ndarray], weights: np.ndarray, least: int) -> Iterator[tuple[Phrase, int]]:
     """Phrases of two words or more that begin at least ``least`` of the suffixes, by multikey three-way quicksort.
 
     ``words`` has one array for each place in a suffix.
@@ -174,39 +194,73 @@ def frequent_phrases(words: list[np.ndarray], weights: np.ndarray, least: int) -
                 waiting.append((equal, longer))
 
 
-def edge_phrases(words: list[np.ndarray], weights: np.ndarray) -> dict[Phrase, int]:
-    """Number of suffixes here for each phrase that starts the first or last of them in order.
-
-    Only these phrases can also start suffixes of a neighbouring task.
+def shared_phrases(words: np.ndarray, weights: np.ndarray, edges: np.ndarray) -> Iterator[tuple[Phrase, int]]:
+    """Number of suffixes here for each phrase that may also start suffixes beyond the ``edges`` of a stretch."""
+    place = places(words)
+    for length in range(2, MAX_WORDS):
+        rest = PLACE_BITS * (MAX_WORDS - length)
+        near = np.isin(place >> rest, edges >> rest)
+        yield from ((p, n) for p, n in frequent_phrases(words[:length, near], weights[near], 1) if len(p) == length)
+
+
+def suffix_tables(batches: Iterator[pa.RecordBatch], bits: np.ndarray, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``suffix_table`` of each portion of the texts, cut at breaks and rare words."""
+    ranks = {value: rank for rank, value in enumerate(common.tolist(), 1)}
+    known: dict[str, _Numbers] = {}
+    waiting, size = [], 0
+    for batch in batches:
+        for language, text in zip(batch["language"].to_pylist(), batch["text"].to_pylist()):
+            if language not in known or len(known[language]) > MOST_KNOWN_WORDS:
+                known[language] = _Numbers(language, bits, ranks)
+            words = [*words_and_breaks(text), b"."]
+            waiting.append(np.fromiter(map(known[language].__getitem__, words), np.int64, len(words)))
+            size += len(text)
+            if size > PORTION_BYTES:
+                yield suffix_table(np.concatenate(waiting))
+                waiting, size = [], 0
+    if waiting:
+        yield suffix_table(np.concatenate(waiting))
+
+
+def phrase_counts(docs: DataFrame, words: DataFrame, total: int, least: int) -> DataFrame:
+    """``phrase`` (codes) and ``count`` of all phrases that occur at least ``least`` times in ``docs``.
+
+    ``words`` has the words that occur as often, staged, and ``total`` is the number of all words.
     """
-    found = {}
-    for edge in (np.min, np.max):
-        pointers, phrase = np.arange(len(weights)), ()
-        for keys in words:
-            pointers = pointers[keys[pointers] == edge(keys[pointers])]
-            phrase = (*phrase, int(keys[pointers[0]]))
-            if not phrase[-1]:
-                break
-            if len(phrase) > 1:
-                same = np.logical_and.reduce([keys == word for keys, word in zip(words, phrase)])
-                found[phrase] = int(weights[same].sum())
-    return found
-
-
-def phrase_counts(table: DataFrame, least: int) -> DataFrame:
-    """``phrase`` (codes) and ``count`` of all phrases that start at least ``least`` suffixes of a staged ``table``."""
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here = pa.Table.from_batches(batches) if (batches := list(batches)) else []
-        if not len(here):
-            return
-        words, weights = [here[c].to_numpy() for c in SUFFIX], here["n"].to_numpy()
-        found = edge_phrases(words, weights)
-        found |= {p: n for p, n in frequent_phrases(words, weights, least) if p not in found}
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.list_(pa.int64())), pa.array(list(found.values()), pa.int64())], ["phrase", "count"])
-
-    tasks = table.count() // TASK_SUFFIXES + 1
-    return (table.repartitionByRange(tasks, *SUFFIX).mapInArrow(sort, "phrase array<bigint>, count bigint")
+    shared = docs.sparkSession.sparkContext.broadcast((frequent_filter(words), common_codes(words)))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in suffix_tables(batches, *shared.value):
+            yield pa.RecordBatch.from_arrays([pa.array(found[::16])], ["place"])
+
+    # a sample of texts tells where stretches start; it decides their sizes, not what is counted
+    stretches = total // TASK_SUFFIXES + 1
+    starts = np.zeros(0, np.int64)
+    if stretches > 1:
+        share = max(stretches * TASK_SAMPLE / total, LEAST_SAMPLE / docs.count())
+        sample = docs.sample(min(1.0, share), seed=1).mapInArrow(place, "place bigint")
+        shares = [k / stretches for k in range(1, stretches)]
+        starts = np.unique(np.array(sample.agg(F.percentile_approx("place", shares, 20 * stretches)).first()[0] or [], np.int64))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, found in suffix_tables(batches, *shared.value):
+            parts = np.split(table, np.searchsorted(found, starts), axis=1)
+            rows = [(k, *packed(part)) for k, part in enumerate(parts) if part.size]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))],
+                ["stretch", "narrow", "wide"])
+
+    def sort(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        stretch, common = key[0].as_py(), shared.value[1]
+        table = np.concatenate([unpacked(*r) for r in zip(rows["narrow"].to_pylist(), rows["wide"].to_pylist())], axis=1)
+        words, weights = table[:-1], table[-1]
+        found = dict(frequent_phrases(words, weights, least))
+        found |= shared_phrases(words, weights, starts[max(stretch - 1, 0):stretch + 1])
+        codes = [[int(common[n - 1]) if 0 < n < WIDE else n for n in phrase] for phrase in found]
+        return pa.table({"phrase": pa.array(codes, pa.list_(pa.int64())), "count": pa.array(list(found.values()), pa.int64())})
+
+    return (docs.mapInArrow(deal, "stretch int, narrow binary, wide binary")
+            .groupBy("stretch").applyInArrow(sort, "phrase array<bigint>, count bigint")
             .groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least))
 
 
@@ -242,7 +296,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP, text
     known = staged(word_counts(texts).where(f"word IS NULL OR count >= {least}"), "word-counts")
     words = known.where("word IS NOT NULL")
     sizes = known.where("word IS NULL").select("language", F.col("count").alias("n"))
-    counted = staged(phrase_counts(staged(suffixes(texts, frequent_filter(words)), "suffixes"), least), "phrases")
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    counted = staged(phrase_counts(texts, words, total, least), "phrases")
 
     within = counted.where(F.size("phrase") > 2).select(F.col("count").alias("longer"), F.explode(_inner_phrases(F.col("phrase"))).alias("phrase"))
     alone = counted.join(within.groupBy("phrase").agg(F.max("longer").alias("longer")), "phrase", "left").where(

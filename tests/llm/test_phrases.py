@@ -60,3 +60,24 @@ def test_quicksort_counts_equal_partitions():
         for k in (2, 3):
             counts[row[:k]] += weight
     assert dict(phrases.frequent_phrases(columns, weights, 100)) == {p: n for p, n in counts.items() if n >= 100}
+
+
+def test_more_words_than_have_short_numbers(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TASK_SUFFIXES", 20_000)
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(phrases.WIDE + 1000)]
+    texts = [" ".join(w for word in words[i:i + 1000] for w in (word, *rng.choices(["the", "of", "."], k=rng.randrange(2))))
+             for i in range(0, len(words), 1000)]
+    rows = [(text, "en") for text in texts for _ in range(2)]
+    found = phrases.collocations(spark.createDataFrame(rows, "text string, lang string"), least=2, top=500).collect()
+    assert sorted(map(tuple, found)) == _expected(rows, 2, 500)
+
+
+def test_suffixes_of_common_words_travel_in_a_few_bytes():
+    numbers = np.random.default_rng(2).integers(1, phrases.WIDE, 5000)
+    numbers[::50] = -1 << 62
+    table, place = phrases.suffix_table(numbers)
+    narrow, wide = phrases.packed(table)
+    assert (phrases.unpacked(narrow, wide) == table).all() and (np.diff(place) >= 0).all()
+    # five words and a count took 48
+    assert len(narrow) + len(wide) < 14 * len(place)
