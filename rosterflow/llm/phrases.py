@@ -41,7 +41,7 @@ WIDE = (1 << 16) - 1
 PLACE_BITS = 12
 # Words whose codes are kept, and characters of text cut into suffixes at a time.
 MOST_KNOWN_WORDS = 500_000
-PORTION_BYTES = 8_000_000
+PORTION_BYTES = 4_000_000
 # Bits of the filter that knows frequent words: a fixed size, so it lets more rare words pass in a larger corpus.
 FILTER_BITS = 1 << 24
 
