daily_headcount: names and desks are no longer shuffled

Symptom: daily_headcount shuffled about four times the size of the staff table.
Evidence: every row travelled with its names, floor, desk and file, which only matter for rows of one employee exported at the same time; 172 of 202 MB shuffled came from there.
Fix: the latest time of export is taken by employee, day and department. The other columns are read only for employees exported at one time in several departments.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 380 -> 265 s, shuffle 2.09 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.53 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 1317 -> 934 s, shuffle 12.52 -> 5.57 GB, spill 0.29 -> 0.00 GB, read 4.09 -> 3.19 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 324 -> 277 s, shuffle 1.73 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.52 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 470 -> 202 MB.

@@ -154,23 +154,43 @@ def daily_headcount(staff: DataFrame, gone_after: int = 90) -> DataFrame:
     An employee counts where the last export until the end of the day has
     them, for ``gone_after`` days, as exports do not mark leavers.  Each row
     becomes a start and an end, and running sums over a full calendar give the
-    days between, also those without an export.
+    days between, also those without an export.  The time of export tells the
+    last row, so names and desks are read only for employees exported at one
+    time in several departments.
     """
     span = staff.agg(F.to_date(F.min("exported_at")).alias("first"), F.to_date(F.max("exported_at")).alias("last")).first()
-    by_day = staff.where("id IS NOT NULL").groupBy("id", F.to_date("exported_at").alias("day")).agg(
-        F.max(F.struct("exported_at", "source_file", *STATE))["dept"].alias("dept"))
-    following = F.lead("day").over(Window.partitionBy("id").orderBy("day"))
-    stays = by_day.withColumn("until", F.least(following, F.date_add("day", gone_after)))
-    changes = stays.select("dept", F.inline(F.array(F.struct("day", F.lit(1).alias("change")),
-                                                    F.struct(F.col("until").alias("day"), F.lit(-1).alias("change")))))
+    latest = staff.where("id IS NOT NULL").groupBy("id", F.to_date("exported_at").alias("day"), "dept").agg(
+        F.max("exported_at").alias("exported_at"))
+    in_order = Window.partitionBy("id").orderBy("exported_at")
+    stays = (latest.select("id", "dept", "exported_at", F.lag("exported_at").over(in_order).alias("before"),
+                           F.to_date(F.lead("exported_at").over(in_order)).alias("following"))
+             .withColumn("day", F.to_date("exported_at")).where(~F.col("following").eqNullSafe(F.col("day")))
+             .withColumn("until", F.least("following", F.date_add("day", gone_after))))
+    tied = F.col("before").eqNullSafe(F.col("exported_at"))
+    changes = stored(
+        stays.select(F.when(~tied, F.col("dept")).alias("dept"), F.when(tied, F.col("id")).alias("tied_id"),
+                     F.when(tied, F.col("exported_at")).alias("tied_at"),
+                     F.inline(F.array(F.struct("day", F.lit(1).alias("change")),
+                                      F.struct(F.col("until").alias("day"), F.lit(-1).alias("change")))))
+        .groupBy("dept", "tied_id", "tied_at", "day").agg(F.sum("change").alias("change")), "headcount-changes")
+    known = changes.where("tied_id IS NULL").select("dept", "day", "change")
+    unsettled = changes.where("tied_id IS NOT NULL").drop("dept")
+    if not unsettled.isEmpty():
+        known = known.unionByName(_with_departments(unsettled, staff))
     calendar = staff.select("dept").distinct().select(
         "dept", F.explode(F.sequence(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"))).alias("day"),
         F.lit(0).alias("change"))
     so_far = Window.partitionBy("dept").orderBy("day")
-    return (calendar.unionByName(changes).groupBy("dept", "day").agg(F.sum("change").alias("change"))
+    return (calendar.unionByName(known).groupBy("dept", "day").agg(F.sum("change").alias("change"))
             .select("day", "dept", F.sum("change").over(so_far).alias("employees")).where(F.col("day") <= F.lit(span["last"])))
 
 
+def _with_departments(changes: DataFrame, staff: DataFrame) -> DataFrame:
+    """``changes`` with the ``dept`` of the greatest row that ``tied_id`` has at ``tied_at``."""
+    return (staff.join(changes, F.expr("id = tied_id AND exported_at <=> tied_at")).groupBy("tied_id", "tied_at", "day", "change")
+            .agg(F.max(F.struct("source_file", *STATE))["dept"].alias("dept")).select("dept", "day", "change"))
+
+
 def _neighbour(rows: DataFrame, value: str, step: int) -> DataFrame:
     """``rows`` with the ``value`` (never NULL) of the id's row before (-1) or after (1) as ``neighbour``.
 

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterflow.operators import employees
 from rosterflow.operators.employees import daily_headcount, employee_history, employee_master, published_rows_checked
@@ -97,6 +98,35 @@ def test_headcount_between_exports_and_after_the_last(spark):
     assert daily_headcount(_staff(spark, [])).collect() == []
 
 
+def test_headcount_takes_the_greatest_of_rows_exported_at_the_same_time(spark):
+    rng, start = random.Random(4), dt.datetime(2026, 1, 1)
+    rows = [(rng.choice([1, 2, 3, 4, None]), rng.choice(["a", "b", None]), None, rng.choice([1, 2, None]), None, rng.choice(["x", "y", None]),
+             start + dt.timedelta(days=rng.randrange(15), hours=rng.choice([0, 8])), rng.choice("fg")) for _ in range(90)]
+    rows += rows[:20]
+    # exported at an unknown time, so before all others
+    rows += [(5, "a", None, 1, None, dept, None, "f") for dept in "xy"] + [(5, "a", None, 1, None, None, start + dt.timedelta(days=5), "f")]
+    rows += [(6, "a", None, 1, None, "x", None, "f")]
+
+    def order(row):
+        return [(value is not None, value) for value in (row[6], row[7], *row[1:6])]
+
+    expected = {}
+    for day in (start + dt.timedelta(days=k) for k in range(15)):
+        expected |= {(day.date(), dept): 0 for dept in ("x", "y", None)}
+        for employee in range(1, 6):
+            last = max((r for r in rows if r[0] == employee and (r[6] is None or r[6] < day + dt.timedelta(days=1))), key=order, default=None)
+            if last and (last[6] is None or (day.date() - last[6].date()).days < 3):
+                expected[day.date(), last[5]] += 1
+    found = daily_headcount(spark.createDataFrame(rows, SCHEMA), gone_after=3).collect()
+    assert as_multiset(found) == as_multiset((*key, count) for key, count in expected.items())
+
+
+def test_headcount_reads_no_names_if_the_time_tells_the_last_row(spark):
+    rows = [(1, "a", 1, dt.datetime(2026, 1, 1, 8)), (1, "b", 1, dt.datetime(2026, 1, 1, 9)), (2, "c", 1, dt.datetime(2026, 1, 1, 8))]
+    staff = _staff(spark, rows).withColumn("first_name", F.raise_error(F.lit("the names are read")).cast("string"))
+    assert [r.employees for r in daily_headcount(staff).collect()] == [2]
+
+
 def test_published_rows_meet_the_state_of_their_time(spark):
     at = [dt.datetime(2026, 1, day, hour) for day, hour in ((1, 8), (1, 9), (3, 8))]
     staff = _staff(spark, [(1, "a", 1, at[0]), (1, "b", None, at[1]), (2, "c", 3, at[2])])
