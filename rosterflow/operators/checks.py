@@ -125,7 +125,8 @@ def reconcile_groups(actual: DataFrame, expected: DataFrame, group_by: Sequence[
 
 
 def multiset_counts(left: DataFrame, right: DataFrame, columns: Sequence[str],
-                    left_name: str = "left_count", right_name: str = "right_count") -> DataFrame:
+                    left_name: str = "left_count", right_name: str = "right_count",
+                    left_rows: int | None = None) -> DataFrame:
     """Occurrences of each distinct row on both sides, NULL equal to NULL.
 
     A tagged ``union`` and one ``groupBy`` on the whole row: partial
@@ -133,6 +134,7 @@ def multiset_counts(left: DataFrame, right: DataFrame, columns: Sequence[str],
     billion times costs one partial state per task, not a hot partition.  If
     ``left`` has more rows than the session's shuffle partitions should take,
     as many tasks as it needs compare all rows but those it repeats that often.
+    ``left_rows`` is their number; they are counted if it is not given.
     """
     cols = list(columns)
     tagged = (left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
@@ -144,7 +146,7 @@ def multiset_counts(left: DataFrame, right: DataFrame, columns: Sequence[str],
             F.sum("_r").cast("bigint").alias(right_name),
         )
 
-    tasks = left.count() // TASK_ROWS + 1
+    tasks = (left.count() if left_rows is None else left_rows) // TASK_ROWS + 1
     if tasks <= int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         return counted(tagged)
     bucket = F.pmod(F.xxhash64(*cols), F.lit(ROW_BUCKETS))
@@ -165,14 +167,16 @@ def row_diff(actual: DataFrame, expected: DataFrame, columns: Sequence[str]) ->
     return counts.where(F.col("actual_count") != F.col("expected_count"))
 
 
-def multiset_audit(source: DataFrame, copy: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def multiset_audit(source: DataFrame, copy: DataFrame, columns: Sequence[str] | None = None,
+                   source_rows: int | None = None) -> DataFrame:
     """One row comparing two tables as multisets of whole rows.
 
     ``rows_in``, ``rows_back``, and the rows (with multiplicity) found only
-    in the source or only in the copy.
+    in the source or only in the copy.  Pass ``source_rows``, the number of
+    rows in the source, if it is known; it sets the number of tasks only.
     """
     cols = list(columns or source.columns)
-    counts = multiset_counts(source, copy, cols, "n_in", "n_back")
+    counts = multiset_counts(source, copy, cols, "n_in", "n_back", source_rows)
     return counts.agg(
         F.coalesce(F.sum("n_in"), F.lit(0)).cast("bigint").alias("rows_in"),
         F.coalesce(F.sum("n_back"), F.lit(0)).cast("bigint").alias("rows_back"),

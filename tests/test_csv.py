@@ -8,6 +8,7 @@ import os
 import pytest
 
 from rosterflow.operators.checks import multiset_audit
+from rosterflow.plans.table_queries import csv_roundtrip_audit
 from rosterflow.sinks.csv import OutputOverlapsInput, read_csv, sink_csv
 from rosterflow.sinks.parquet import sink_parquet
 from tests.helpers import as_multiset
@@ -55,6 +56,16 @@ def test_a_large_partition_is_audited_by_several_tasks(spark, scratch):
     assert multiset_audit(df, back).collect() == [(600_000, 600_000, 0, 0)]
 
 
+@pytest.mark.parametrize("rows", [[], VALUES])
+def test_the_audit_counts_rows_as_it_writes_them(spark, scratch, monkeypatch, rows):
+    staff = spark.createDataFrame(rows, SCHEMA)
+    staff.write.parquet(f"{scratch}/staff.parquet")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(staff), "count", lambda self: pytest.fail("the rows were read again to count them"))
+        audit = csv_roundtrip_audit(spark, scratch)
+    assert audit.collect() == [(len(rows), len(rows), 0, 0)]
+
+
 def test_every_file_has_a_header_and_quotes_are_doubled(spark, scratch):
     df = spark.createDataFrame(VALUES, SCHEMA).repartition(3)
     sink_csv(df, f"{scratch}/o", lossless=True)
