@@ -57,8 +57,9 @@ def words_and_breaks(text: str) -> list[bytes]:
 
 
 def code(language: str, word: bytes) -> int:
-    """A 64-bit number for a word of a language, not 0."""
-    return (xxhash.xxh3_64_intdigest(word, xxhash.xxh3_64_intdigest(language)) or 1) - (1 << 63) or 1
+    """A 64-bit number for a word of a language, as ``xxhash64(language, word)`` gives it in Spark."""
+    value = xxhash.xxh64_intdigest(word, xxhash.xxh64_intdigest(language, 42))
+    return value - (1 << 64) if value >> 63 else value
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -69,10 +70,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
         def rows() -> pa.RecordBatch:
             keys = [(language, word, n) for language, counts in found.items() for word, n in counts.items()]
             words = [None if word is None else word.decode() for _, word, _ in keys]
-            codes = [None if word is None else code(language, word) for language, word, _ in keys]
             return pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in keys], pa.string()), pa.array(words, pa.string()), pa.array(codes, pa.int64()),
-                 pa.array([k[2] for k in keys], pa.int64())], ["language", "word", "code", "count"])
+                [pa.array([k[0] for k in keys], pa.string()), pa.array(words, pa.string()),
+                 pa.array([k[2] for k in keys], pa.int64())], ["language", "word", "count"])
 
         for batch in batches:
             for language, text in zip(batch["language"].to_pylist(), batch["text"].to_pylist()):
@@ -85,8 +85,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 found.clear()
         yield rows()
 
-    return (docs.mapInArrow(count, "language string, word string, code bigint, count bigint")
-            .groupBy("language", "word", "code").agg(F.sum("count").alias("count")))
+    # most words are rare, so their codes are worked out after the shuffle
+    return (docs.mapInArrow(count, "language string, word string, count bigint")
+            .groupBy("language", "word").agg(F.sum("count").alias("count"))
+            .select("language", "word", F.when(F.col("word").isNotNull(), F.xxhash64("language", "word")).alias("code"), "count"))
 
 
 def frequent_filter(words: DataFrame) -> np.ndarray:

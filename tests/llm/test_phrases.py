@@ -51,6 +51,17 @@ def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
 
+def test_words_are_shuffled_without_their_codes(spark):
+    words = ["a", "\u00e9" * 3, "\x00", "four", "of eight", *("x" * n for n in range(9, 80, 7))]
+    docs = spark.createDataFrame([(language, word.replace(" ", "_")) for word in words for language in ("", "en", "de")],
+                                 "language string, text string")
+    counted = phrases.word_counts(docs)
+    assert "code" not in re.search(r"Exchange hashpartitioning\((.*?)\)", counted._jdf.queryExecution().executedPlan().toString())[1]
+    rows = counted.collect()
+    assert [r["code"] for r in rows] == [None if r.word is None else phrases.code(r.language, r.word.encode()) for r in rows]
+    assert len(rows) == 3 * len(words) + 3
+
+
 def test_quicksort_counts_equal_partitions():
     rng = np.random.default_rng(1)
     columns = [rng.integers(1, 4, 2000) for _ in range(3)]
